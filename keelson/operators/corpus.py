@@ -69,18 +69,26 @@ def parse_stem_dictionary(stems: DataFrame) -> DataFrame:
         "file", "line_no", F.col("fields")[1].alias("term_id"), F.col("fields")[0].alias("stem"))
 
 
-def malformed_lines(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
-    """Corpus lines with fewer than two fields, with their table and the reason.
+def malformed_in(tables: dict[str, DataFrame]) -> DataFrame:
+    """Lines with fewer than two fields of each named line table, with the reason.
 
     reason is 'blank' for a line without fields and 'one_field' otherwise.
     """
     parts = []
-    for name, lines in ((TOPIC_QRELS, qrels), (TERM_VECTORS, vectors), (STEM_DICT, stems)):
+    for name, lines in tables.items():
         f = _fielded(lines).filter(F.size("fields") < 2)
         parts.append(f.select(
             F.lit(name).alias("source_table"), "file", "line_no", "line",
             F.when(F.size("fields") == 0, F.lit("blank")).otherwise(F.lit("one_field")).alias("reason")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def malformed_lines(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
+    """Corpus lines of the three inputs that have fewer than two fields."""
+    return malformed_in({TOPIC_QRELS: qrels, TERM_VECTORS: vectors, STEM_DICT: stems})
 
 
 def malformed_line_counts(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:

@@ -36,13 +36,14 @@ STATION_B = 10003
 
 # ---------------------------------------------------------------- typing
 
-def type_reports(raw: DataFrame) -> DataFrame:
+def type_reports(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed report per raw row; repeated rows stay repeated.
 
     timestamp, station, mmsi and status keep their raw text. ``date`` is the day
     written at the start of the timestamp, ``ts`` the full timestamp without a
     zone, and the five numeric fields are decimals (not-available codes such as
     102.3, 360 and 511 stay ordinary numbers). Untypeable text becomes NULL.
+    Columns named in ``keep`` are carried along unchanged after the typed ones.
     """
     return raw.select(
         F.col("timestamp"),
@@ -52,6 +53,7 @@ def type_reports(raw: DataFrame) -> DataFrame:
         F.col("mmsi"),
         *[to_decimal(c).alias(c) for c in DECIMAL_FIELDS],
         F.col("status"),
+        *[F.col(c) for c in keep or []],
     )
 
 

@@ -1,17 +1,8 @@
-"""Helpers for jobs that keep or produce files: existence checks, lineage cuts, stored tables.
-
-Stored tables here are plain Parquet folders. A table that is merged into
-is kept as numbered snapshots plus a small commit log naming, for each
-snapshot, the batch that produced it; readers take the latest committed
-snapshot, and a batch already in the log is never merged twice. A crash
-between writing a snapshot and committing it leaves an uncommitted folder
-that the next merge of that batch simply writes again.
-"""
+"""Helpers for jobs that produce files: existence checks and lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -52,58 +43,3 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
-
-
-class SnapshotTable:
-    """A Parquet table replaced batch by batch, with a log of merged batches.
-
-    Layout under ``root``: ``snapshots/v=<n>/`` holds version n and
-    ``commits/`` holds (version, batch_id) rows, one per merged batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    @property
-    def _commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/v={version}"
-
-    def commits(self) -> DataFrame:
-        """(version, batch_id) of every committed merge."""
-        if not path_exists(self.spark, self._commits_path):
-            return self.spark.createDataFrame([], "version bigint, batch_id string")
-        return self.spark.read.parquet(self._commits_path)
-
-    def current_version(self) -> int:
-        """Latest committed version, 0 when nothing was merged yet."""
-        row = self.commits().agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def has_batch(self, batch_id: str) -> bool:
-        """Whether the batch was already merged."""
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def read(self) -> DataFrame:
-        """The latest committed snapshot (empty with the table's schema before any merge)."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(version))
-
-    def commit(self, batch_id: str, new_snapshot: DataFrame) -> bool:
-        """Writes ``new_snapshot`` as the next version and logs the batch.
-
-        Returns False, writing nothing, when the batch was merged before.
-        """
-        if self.has_batch(batch_id):
-            return False
-        version = self.current_version() + 1
-        new_snapshot.write.mode("overwrite").parquet(self._snapshot_path(version))
-        log = self.spark.createDataFrame([(version, batch_id)], "version bigint, batch_id string")
-        log.coalesce(1).write.mode("append").parquet(self._commits_path)
-        return True
