@@ -94,3 +94,120 @@ def centroid_prediction_quality(qrels: DataFrame, vectors: DataFrame) -> DataFra
     c = F.coalesce("n_correct", F.lit(0))
     return out.select("category", a.alias("n_assigned"), p.alias("n_predicted"), c.alias("n_correct"),
                       F.when(p > 0, c / p).alias("precision"), F.when(a > 0, c / a).alias("recall"))
+
+
+# ------------------------------------------------- multi-label classifier
+
+def held_out(doc_id, folds: int = 5, fold: int = 0):
+    """True for documents in the held-out fold, chosen by a hash of the doc id."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(folds)) == fold
+
+
+def _unit_vectors(w: DataFrame) -> DataFrame:
+    """(doc_id, term_id, x): weights scaled to unit length; all-zero vectors dropped."""
+    norms = (w.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+             .filter(F.col("norm") > 0))
+    return w.join(norms, "doc_id").select("doc_id", "term_id", (F.col("w") / F.col("norm")).alias("x"))
+
+
+def _cosines(x: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
+    """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term."""
+    return (x.join(profiles, "term_id").groupBy("doc_id", key)
+            .agg(F.sum(F.col("x") * F.col("p")).alias("score")))
+
+
+def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-category unit centroid profiles and score thresholds from training documents.
+
+    Returns (profiles: category, term_id, p) and (thresholds: category,
+    threshold). A category's threshold is the mean minus one standard
+    deviation of the cosine scores of its own training documents, kept
+    above zero, so a document is predicted into a category when it scores
+    like that category's typical members.
+    """
+    dc = doc_categories(qrels).join(train_docs, "doc_id", "left_semi")
+    x = _unit_vectors(doc_term_weights(vectors)).join(train_docs, "doc_id", "left_semi")
+    sums = dc.join(x, "doc_id").groupBy("category", "term_id").agg(F.sum("x").alias("s"))
+    norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
+    profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
+    own = _cosines(x, profiles, "category").join(dc, ["doc_id", "category"], "right")
+    score = F.coalesce("score", F.lit(0.0))
+    thresholds = own.groupBy("category").agg(
+        F.greatest(F.avg(score) - F.coalesce(F.stddev_pop(score), F.lit(0.0)), F.lit(1e-6)).alias("threshold"))
+    return profiles, thresholds
+
+
+def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """(doc_id, category, score) for every category whose threshold the document reaches."""
+    x = _unit_vectors(doc_term_weights(vectors))
+    return (_cosines(x, profiles, "category").join(thresholds, "category")
+            .filter(F.col("score") >= F.col("threshold")).select("doc_id", "category", "score"))
+
+
+def category_classifier_training(qrels: DataFrame, vectors: DataFrame, folds: int = 5) -> DataFrame:
+    """Trains the multi-label classifier on four folds and scores it on the held-out fold.
+
+    One row per category: its threshold, training documents, and on held-out
+    documents (with a vector and at least one category) the numbers
+    assigned, predicted and both, with precision, recall and F1.
+    """
+    tdc, tdt = training_sets(qrels, vectors)
+    labelled = tdt.select("doc_id").distinct()
+    train = labelled.filter(~held_out("doc_id", folds))
+    test = labelled.filter(held_out("doc_id", folds))
+    profiles, thresholds = fit_rocchio(qrels, vectors, train)
+    predicted = predict_categories(vectors, profiles, thresholds).join(test, "doc_id", "left_semi")
+    truth = tdc.join(test, "doc_id", "left_semi")
+    n_train = tdc.join(train, "doc_id", "left_semi").groupBy("category").agg(F.count("*").alias("n_train"))
+    assigned = truth.groupBy("category").agg(F.count("*").alias("n_assigned"))
+    n_pred = predicted.groupBy("category").agg(F.count("*").alias("n_predicted"))
+    correct = (predicted.join(truth, ["doc_id", "category"]).groupBy("category")
+               .agg(F.count("*").alias("n_correct")))
+    out = (thresholds.join(n_train, "category", "left").join(assigned, "category", "left")
+           .join(n_pred, "category", "left").join(correct, "category", "left"))
+    a, p, c = (F.coalesce(n, F.lit(0)) for n in ("n_assigned", "n_predicted", "n_correct"))
+    precision = F.when(p > 0, c / p)
+    recall = F.when(a > 0, c / a)
+    return out.select("category", "threshold", F.coalesce("n_train", F.lit(0)).alias("n_train"),
+                      a.alias("n_assigned"), p.alias("n_predicted"), c.alias("n_correct"),
+                      precision.alias("precision"), recall.alias("recall"),
+                      F.when(p + a > 0, 2 * c / (p + a)).alias("f1"))
+
+
+# ---------------------------------------------------------------- k-means
+
+def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations: int = 10,
+                             seed: int = 42) -> DataFrame:
+    """Spherical k-means over unit document vectors, by iterative refinement.
+
+    Seeds are the k documents with the smallest seeded hash of their id (a
+    deterministic sample). Each round assigns every document to the most
+    cosine-similar centroid (ties to the smaller cluster; a document sharing
+    no term with any centroid goes to cluster 0), then recomputes each
+    centroid as the normalised sum of its members. Centroids are
+    checkpointed every round to keep the plan short. Returns (doc_id,
+    cluster, similarity).
+    """
+    from keelson.plans.storage import checkpointed
+
+    x = checkpointed(spark, _unit_vectors(doc_term_weights(vectors)))
+    docs = x.select("doc_id").distinct()
+    seeds = (docs.withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
+             .withColumn("cluster", F.row_number().over(Window.orderBy("h", "doc_id")).cast("int") - 1))
+    centroids = checkpointed(spark, x.join(seeds.select("doc_id", "cluster"), "doc_id")
+                             .select("cluster", "term_id", F.col("x").alias("p")))
+    assignment = None
+    for _ in range(iterations):
+        sims = _cosines(x, centroids, "cluster")
+        best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
+        chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
+                  .select("doc_id", "cluster", F.col("score").alias("similarity")))
+        assignment = checkpointed(spark, docs.join(chosen, "doc_id", "left").select(
+            "doc_id", F.coalesce("cluster", F.lit(0)).alias("cluster"),
+            F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
+        sums = (x.join(assignment.select("doc_id", "cluster"), "doc_id")
+                .groupBy("cluster", "term_id").agg(F.sum("x").alias("s")))
+        norm = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
+        centroids = checkpointed(spark, sums.join(norm, "cluster")
+                                 .select("cluster", "term_id", (F.col("s") / F.col("n")).alias("p")))
+    return assignment

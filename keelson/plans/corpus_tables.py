@@ -128,3 +128,11 @@ def centroid_category_prediction(spark: SparkSession, data_dir: str) -> DataFram
 
 def centroid_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.centroid_prediction_quality(_qrels(spark, data_dir), _vectors(spark, data_dir))
+
+
+def category_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.category_classifier_training(_qrels(spark, data_dir), _vectors(spark, data_dir))
+
+
+def document_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.document_kmeans_clusters(spark, _vectors(spark, data_dir))

@@ -14,6 +14,8 @@ REPORT_COLUMNS = [
     "timestamp", "station", "mmsi", "lon", "lat",
     "speedoverground", "courseoverground", "heading", "status",
 ]
+# Raw columns a position log may lack: positions are not used by the vessel questions.
+OPTIONAL_COLUMNS = ("lon", "lat")
 # Columns of a corpus line table: source file, 1-based line number and the line text.
 LINE_COLUMNS = ["file", "line_no", "line"]
 
@@ -46,13 +48,19 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_position_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads a comma-separated position log with a header, whatever its file extension.
 
-    Every field stays text; the nine used columns are selected by name, so
-    extra columns and any column order are accepted. A missing column fails
-    at analysis time with a clear message.
+    Every field stays text; columns are selected by name, so extra columns
+    and any column order are accepted. The position columns lon and lat,
+    which no vessel question reads, become NULL when absent; any other
+    missing column raises ValueError.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "PERMISSIVE").csv(path))
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])
+    present = set(raw.columns)
+    missing = [c for c in REPORT_COLUMNS if c not in present and c not in OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"position log {path} lacks columns {missing}")
+    return raw.select(*[(F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
+                        for c in REPORT_COLUMNS])
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
