@@ -32,42 +32,77 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+DIGITS = "0123456789"
+
+
 def trim_space(c: Column | str) -> Column:
     """Removes leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def _only(c: Column, allowed: str) -> Column:
+    """True when every character of ``c`` is one of ``allowed`` (empty text included)."""
+    return F.translate(c, allowed, "") == ""
 
 
 def to_decimal(c: Column | str) -> Column:
-    """Reads trimmed text as a decimal number; anything else ('n/a', '') is NULL."""
-    t = trim_space(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    """Reads trimmed text as a decimal number; anything else ('n/a', '', '1e5') is NULL.
+
+    Accepts exactly DECIMAL_PATTERN after trimming: the text may hold only
+    digits, signs, points and white space, and must then parse as a number
+    (Spark's cast trims surrounding white space and rejects misplaced signs,
+    points or inner spaces). Plain string functions are used instead of a
+    regular expression because they cost a fraction per row.
+    """
+    text = _col(c)
+    return F.when(_only(text, DIGITS + "+-." + WHITE_SPACE), text.try_cast("double"))
 
 
 def to_integer(c: Column | str) -> Column:
     """Reads trimmed text as a whole number (64-bit); '8006.7' and 'abc' are NULL."""
-    t = trim_space(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    text = _col(c)
+    return F.when(_only(text, DIGITS + "+-" + WHITE_SPACE), text.try_cast("bigint"))
 
 
-def to_report_date(c: Column | str) -> Column:
+def _day_prefix_ok(t: Column) -> Column:
+    """The first ten characters are yyyy-MM-dd in ASCII digits."""
+    day = F.substring(t, 1, 10)
+    return ((F.length(t) >= 10) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+            & (F.translate(day, DIGITS, "") == "--"))
+
+
+def to_report_date(c: Column | str, trimmed: bool = False) -> Column:
     """Calendar day written at the start of a timestamp text, or NULL.
 
-    The day is taken as written, with no time-zone shift; an impossible day such
-    as 2031-02-30 gives NULL.
+    The trimmed text must start with yyyy-MM-dd followed by the end, a space
+    or 'T' (DATE_PREFIX_PATTERN). The day is taken as written, with no
+    time-zone shift; an impossible day such as 2031-02-30 gives NULL. Pass
+    ``trimmed=True`` for text already trimmed.
+    """
+    t = _col(c) if trimmed else trim_space(c)
+    after = F.substring(t, 11, 1)
+    ok = _day_prefix_ok(t) & after.isin("", " ", "T")
+    return F.when(ok, F.substring(t, 1, 10).try_cast("date"))
+
+
+def to_report_ts(c: Column | str, trimmed: bool = False) -> Column:
+    """Timestamp without zone from 'yyyy-MM-dd HH:mm:ss[.f]' (or with 'T'), else NULL.
+
+    Accepts exactly TIMESTAMP_PATTERN; an impossible day or time gives NULL.
+    Pass ``trimmed=True`` for text already trimmed.
     """
-    t = trim_space(c)
-    return F.when(t.rlike(DATE_PREFIX_PATTERN), F.substring(t, 1, 10).try_cast("date"))
-
-
-def to_report_ts(c: Column | str) -> Column:
-    """Timestamp without zone from 'yyyy-MM-dd HH:mm:ss[.f]' (or with 'T'), else NULL."""
-    t = trim_space(c)
-    day = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN) & day.try_cast("date").isNotNull(),
-        F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"),
-    )
+    t = _col(c) if trimmed else trim_space(c)
+    clock = F.substring(t, 12, 8)
+    rest = F.substring(t, 20, 1 << 20)
+    fraction_ok = (rest == "") | ((F.substring(rest, 1, 1) == ".") & (F.length(rest) >= 2)
+                                  & _only(F.substring(rest, 2, 1 << 20), DIGITS))
+    ok = (_day_prefix_ok(t) & F.substring(t, 11, 1).isin(" ", "T") & (F.length(clock) == 8)
+          & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":")
+          & (F.translate(clock, DIGITS, "") == "::") & fraction_ok
+          & F.substring(t, 1, 10).try_cast("date").isNotNull())
+    return F.when(ok, F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 1 << 20))
+                  .try_cast("timestamp_ntz"))
 
 
 def wrap_angle(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.parsing import (
     COURSE_NOT_AVAILABLE, HEADING_NOT_AVAILABLE, SPEED_NOT_AVAILABLE,
-    to_decimal, to_integer, to_report_date, to_report_ts, wrap_angle,
+    to_decimal, to_integer, to_report_date, to_report_ts, trim_space, wrap_angle,
 )
 from keelson.sources.tables import REPORT_COLUMNS
 
@@ -45,10 +45,13 @@ def type_reports(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     102.3, 360 and 511 stay ordinary numbers). Untypeable text becomes NULL.
     Columns named in ``keep`` are carried along unchanged after the typed ones.
     """
-    return raw.select(
+    # The trimmed timestamp text is its own projection, computed once and
+    # shared by the day and the timestamp instead of trimmed in each.
+    texts = raw.select(*raw.columns, trim_space("timestamp").alias("_ts_text"))
+    return texts.select(
         F.col("timestamp"),
-        to_report_ts("timestamp").alias("ts"),
-        to_report_date("timestamp").alias("date"),
+        to_report_ts("_ts_text", trimmed=True).alias("ts"),
+        to_report_date("_ts_text", trimmed=True).alias("date"),
         F.col("station"),
         F.col("mmsi"),
         *[to_decimal(c).alias(c) for c in DECIMAL_FIELDS],
@@ -198,13 +201,22 @@ def same_day_station_pairs(raw: DataFrame, a: int = STATION_A, b: int = STATION_
     return left.join(right, ["mmsi", "date"]).select("mmsi", "date", "sog_a", "sog_b")
 
 
-def _station_side_sums(days: DataFrame, station: int, tag: str) -> list[Column]:
-    at = station_number() == F.lit(station)
+def speed_at_stations(days: DataFrame, a: int, b: int) -> DataFrame:
+    """(mmsi, date, sog_a, sog_b): the report's speed under the station it was heard at.
+
+    The station number is parsed once per row in this projection, so the
+    grouped sums that follow only read plain columns.
+    """
+    no = station_number()
     sog = F.col("speedoverground")
-    return [
-        F.count_if(at & sog.isNotNull()).alias(f"n_{tag}"),
-        F.sum(F.when(at, sog)).alias(f"s_{tag}"),
-    ]
+    return days.select("mmsi", "date", F.when(no == a, sog).alias("sog_a"),
+                       F.when(no == b, sog).alias("sog_b"))
+
+
+def station_side_sums() -> list[Column]:
+    """Count and sum of the speeds at each station of a vessel-day, from ``speed_at_stations``."""
+    return [F.count("sog_a").alias("n_a"), F.sum("sog_a").alias("s_a"),
+            F.count("sog_b").alias("n_b"), F.sum("sog_b").alias("s_b")]
 
 
 def pair_weighted_mean(n_a: Column, s_a: Column, n_b: Column, s_b: Column) -> tuple[Column, Column]:
@@ -223,9 +235,7 @@ def two_station_same_day_speed(raw: DataFrame, a: int = STATION_A, b: int = STAT
     No join: per vessel-day sums and counts of speeds at each station give the
     mean over all m x n pairs exactly. Always one row; NULL without pairs.
     """
-    days = _keyed_vessel_days(raw)
-    sums = days.groupBy("mmsi", "date").agg(*_station_side_sums(days, a, "a"),
-                                            *_station_side_sums(days, b, "b"))
+    sums = speed_at_stations(_keyed_vessel_days(raw), a, b).groupBy("mmsi", "date").agg(*station_side_sums())
     num, den = pair_weighted_mean(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
     return sums.agg((F.sum(num) / F.sum(F.when(den > 0, den))).alias("avg_sog"))
 
