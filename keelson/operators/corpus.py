@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.parsing import line_fields, token_term, token_weight
+from keelson.functions.parsing import WHITE_SPACE, line_fields, token_term, token_weight, trim_space
 
 TOPIC_QRELS = "topic_qrels"
 TERM_VECTORS = "term_vectors"
@@ -29,15 +29,37 @@ STEM_DICT = "stem_dict"
 
 # ----------------------------------------------------------------- parsing
 
-def _fielded(lines: DataFrame) -> DataFrame:
-    return lines.select("file", "line_no", "line", line_fields("line").alias("fields"))
+def has_two_fields(line) -> "F.Column":
+    """True when a line has at least two fields: its trimmed text contains white space.
+
+    A cheap character test on the raw line, so filtering never runs the
+    tokenizer (which the projection then runs once per valid line).
+    """
+    t = trim_space(line)
+    return F.length(F.translate(t, WHITE_SPACE, "")) < F.length(t)
+
+
+def _valid_fields(lines: DataFrame) -> DataFrame:
+    return (lines.filter(has_two_fields(F.col("line")))
+            .select("file", "line_no", line_fields("line").alias("fields")))
+
+
+def _field(i: int) -> "F.Column":
+    # Valid lines always have this field; coalescing marks the column non-nullable,
+    # so joins infer no extra NULL filters and branches over the same pairs stay
+    # identical (their shuffles are then computed once and reused).
+    return F.coalesce(F.col("fields")[i], F.lit(""))
 
 
 def parse_topic_assignments(qrels: DataFrame) -> DataFrame:
     """One (doc_id, category) row per line with two or more fields; the flag is ignored."""
-    f = _fielded(qrels)
-    return f.filter(F.size("fields") >= 2).select(
-        "file", "line_no", F.col("fields")[1].alias("doc_id"), F.col("fields")[0].alias("category"))
+    return _valid_fields(qrels).select("file", "line_no", _field(1).alias("doc_id"), _field(0).alias("category"))
+
+
+def _term_tokens(vectors: DataFrame, with_position: bool) -> DataFrame:
+    terms = F.slice("fields", 2, F.size("fields") - 1)
+    exploded = F.posexplode(terms).alias("pos", "token") if with_position else F.explode(terms).alias("token")
+    return _valid_fields(vectors).select("file", "line_no", _field(0).alias("doc_id"), exploded)
 
 
 def parse_term_vectors(vectors: DataFrame) -> DataFrame:
@@ -46,27 +68,27 @@ def parse_term_vectors(vectors: DataFrame) -> DataFrame:
     ``position`` numbers the line's term tokens from 1; the term id is the
     token's text before its first ':' and the weight is dropped.
     """
-    f = _fielded(vectors).filter(F.size("fields") >= 2)
-    return f.select("file", "line_no", F.col("fields")[0].alias("doc_id"),
-                    F.posexplode(F.slice("fields", 2, F.size("fields") - 1)).alias("pos", "token")
-                    ).select("file", "line_no", (F.col("pos") + 1).cast("int").alias("position"),
-                             "doc_id", token_term("token").alias("term_id"))
+    return _term_tokens(vectors, True).select(
+        "file", "line_no", (F.col("pos") + 1).cast("int").alias("position"), "doc_id",
+        F.coalesce(token_term("token"), F.lit("")).alias("term_id"))
 
 
 def weighted_term_tokens(vectors: DataFrame) -> DataFrame:
     """(doc_id, term_id, weight) per term token; a missing or unreadable weight is 0."""
-    f = _fielded(vectors).filter(F.size("fields") >= 2)
-    return f.select(F.col("fields")[0].alias("doc_id"),
-                    F.explode(F.slice("fields", 2, F.size("fields") - 1)).alias("token")
-                    ).select("doc_id", token_term("token").alias("term_id"),
-                             token_weight("token").alias("weight"))
+    return _term_tokens(vectors, False).select(
+        "doc_id", F.coalesce(token_term("token"), F.lit("")).alias("term_id"),
+        token_weight("token").alias("weight"))
 
 
 def parse_stem_dictionary(stems: DataFrame) -> DataFrame:
     """One (term_id, stem) row per dictionary line with two or more fields."""
-    f = _fielded(stems)
-    return f.filter(F.size("fields") >= 2).select(
-        "file", "line_no", F.col("fields")[1].alias("term_id"), F.col("fields")[0].alias("stem"))
+    return _valid_fields(stems).select("file", "line_no", _field(1).alias("term_id"), _field(0).alias("stem"))
+
+
+def vector_lines(vectors: DataFrame) -> DataFrame:
+    """(file, line_no, doc_id, n_tokens) per vector line with two or more fields."""
+    return _valid_fields(vectors).select("file", "line_no", _field(0).alias("doc_id"),
+                                         (F.size("fields") - 1).alias("n_tokens"))
 
 
 def malformed_in(tables: dict[str, DataFrame]) -> DataFrame:
@@ -76,10 +98,11 @@ def malformed_in(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, lines in tables.items():
-        f = _fielded(lines).filter(F.size("fields") < 2)
-        parts.append(f.select(
+        bad = lines.filter(~has_two_fields(F.col("line")))
+        parts.append(bad.select(
             F.lit(name).alias("source_table"), "file", "line_no", "line",
-            F.when(F.size("fields") == 0, F.lit("blank")).otherwise(F.lit("one_field")).alias("reason")))
+            F.when(F.length(trim_space("line")) == 0, F.lit("blank")).otherwise(F.lit("one_field"))
+            .alias("reason")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -260,9 +283,8 @@ def category_profile(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def document_term_counts(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per document with tokens: vector lines, tokens, distinct terms and categories."""
-    f = _fielded(vectors).filter(F.size("fields") >= 2)
-    per_doc_lines = f.groupBy(F.col("fields")[0].alias("doc_id")).agg(
-        F.count("*").alias("n_lines"), F.sum(F.size("fields") - 1).alias("n_tokens"))
+    per_doc_lines = vector_lines(vectors).groupBy("doc_id").agg(
+        F.count("*").alias("n_lines"), F.sum("n_tokens").alias("n_tokens"))
     n_terms = doc_terms(vectors).groupBy("doc_id").agg(F.count("*").alias("n_terms"))
     n_categories = doc_categories(qrels).groupBy("doc_id").agg(F.count("*").alias("n_categories"))
     return (per_doc_lines.join(n_terms, "doc_id").join(n_categories, "doc_id", "left")
@@ -296,8 +318,7 @@ def unknown_term_ids(vectors: DataFrame, stems: DataFrame) -> DataFrame:
 def orphan_documents(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """Documents with categories but no vector, or a vector but no category."""
     cats = parse_topic_assignments(qrels).groupBy("doc_id").agg(F.count("*").alias("n_cat_lines"))
-    vec = (_fielded(vectors).filter(F.size("fields") >= 2)
-           .groupBy(F.col("fields")[0].alias("doc_id")).agg(F.count("*").alias("n_vec_lines")))
+    vec = vector_lines(vectors).groupBy("doc_id").agg(F.count("*").alias("n_vec_lines"))
     both = cats.join(vec, "doc_id", "full_outer")
     return (both.filter(F.col("n_cat_lines").isNull() | F.col("n_vec_lines").isNull())
             .select("doc_id",

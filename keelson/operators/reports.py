@@ -408,11 +408,14 @@ def _with_previous(rows: DataFrame, order: list[str], carry: list[str]) -> DataF
     """Adds prev_<c> for each carried column: its value on the vessel's preceding row.
 
     Rows are ordered per vessel by ``order`` (whose first column is ts). Work
-    is split by (vessel, hour): a window orders each slice, and the first row
-    of a slice takes the last row of the vessel's previous non-empty slice,
-    found by a per-slice aggregate and a window over slices (few per vessel).
+    is split by (vessel, hour): rows are hash-partitioned once by that pair,
+    a window orders each slice, and the first row of a slice takes the last
+    row of the vessel's previous non-empty slice, found by a per-slice
+    aggregate and a window over slices (few per vessel). The window, the
+    aggregate and the join back all reuse the one partitioning, and the
+    result keeps it, so later per-slice steps need no further shuffle.
     """
-    sliced = rows.withColumn(SLICE, F.date_trunc("hour", "ts"))
+    sliced = rows.withColumn(SLICE, F.date_trunc("hour", "ts")).repartition("mmsi", SLICE)
     local = Window.partitionBy("mmsi", SLICE).orderBy(*order)
     last_of_slice = sliced.groupBy("mmsi", SLICE).agg(
         F.max(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in carry])).alias("last"))
