@@ -116,24 +116,37 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
             .agg(F.sum(F.col("x") * F.col("p")).alias("score")))
 
 
-def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-category unit centroid profiles and score thresholds from training documents.
+def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
+                buckets: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Per-category unit centroid profiles and F1-tuned score thresholds.
 
     Returns (profiles: category, term_id, p) and (thresholds: category,
-    threshold). A category's threshold is the mean minus one standard
-    deviation of the cosine scores of its own training documents, kept
-    above zero, so a document is predicted into a category when it scores
-    like that category's typical members.
+    threshold). Each category's threshold is the score cut, on a grid of
+    ``buckets`` steps, that maximises F1 over the training documents. The
+    search is an aggregate of (category, score bucket) counts plus a running
+    sum over at most ``buckets + 1`` rows per category, so no document list
+    is ever sorted.
     """
     dc = doc_categories(qrels).join(train_docs, "doc_id", "left_semi")
     x = _unit_vectors(doc_term_weights(vectors)).join(train_docs, "doc_id", "left_semi")
     sums = dc.join(x, "doc_id").groupBy("category", "term_id").agg(F.sum("x").alias("s"))
     norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
     profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
-    own = _cosines(x, profiles, "category").join(dc, ["doc_id", "category"], "right")
-    score = F.coalesce("score", F.lit(0.0))
-    thresholds = own.groupBy("category").agg(
-        F.greatest(F.avg(score) - F.coalesce(F.stddev_pop(score), F.lit(0.0)), F.lit(1e-6)).alias("threshold"))
+
+    scored = (_cosines(x, profiles, "category")
+              .join(dc.withColumn("pos", F.lit(1)), ["doc_id", "category"], "left")
+              .select("category", F.least(F.floor(F.col("score") * buckets), F.lit(buckets)).alias("bucket"),
+                      F.coalesce("pos", F.lit(0)).alias("pos")))
+    per_bucket = scored.groupBy("category", "bucket").agg(F.sum("pos").alias("tp"), F.count("*").alias("n"))
+    positives = dc.groupBy("category").agg(F.count("*").alias("n_pos"))
+    down = Window.partitionBy("category").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
+    curve = (per_bucket.filter(F.col("bucket") > 0)
+             .withColumn("tp_at", F.sum("tp").over(down)).withColumn("n_at", F.sum("n").over(down))
+             .join(positives, "category")
+             .withColumn("f1", 2 * F.col("tp_at") / (F.col("n_at") + F.col("n_pos"))))
+    best = Window.partitionBy("category").orderBy(F.desc("f1"), F.desc("bucket"))
+    thresholds = (curve.withColumn("r", F.row_number().over(best)).filter("r = 1")
+                  .select("category", (F.col("bucket") / buckets).alias("threshold")))
     return profiles, thresholds
 
 
