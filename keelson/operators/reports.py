@@ -404,69 +404,79 @@ def vessel_first_last_seen(raw: DataFrame) -> DataFrame:
 SLICE = "hour_slice"
 
 
-def _with_previous(rows: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
-    """Adds prev_<c> for each carried column: its value on the vessel's preceding row.
-
-    Rows are ordered per vessel by ``order`` (whose first column is ts). Work
-    is split by (vessel, hour): rows are hash-partitioned once by that pair,
-    a window orders each slice, and the first row of a slice takes the last
-    row of the vessel's previous non-empty slice, found by a per-slice
-    aggregate and a window over slices (few per vessel). The window, the
-    aggregate and the join back all reuse the one partitioning, and the
-    result keeps it, so later per-slice steps need no further shuffle.
+def _sliced(rows: DataFrame, order: list[str]) -> tuple[DataFrame, Window]:
+    """Rows hash-partitioned by (vessel, hour of ts), and the window ordering each slice.
+
+    A busy vessel's reports are spread over as many tasks as it has hours;
+    every per-slice window and the join back to per-slice facts reuse this
+    one partitioning.
     """
     sliced = rows.withColumn(SLICE, F.date_trunc("hour", "ts")).repartition("mmsi", SLICE)
-    local = Window.partitionBy("mmsi", SLICE).orderBy(*order)
-    last_of_slice = sliced.groupBy("mmsi", SLICE).agg(
-        F.max(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in carry])).alias("last"))
-    slices = Window.partitionBy("mmsi").orderBy(SLICE)
-    before = last_of_slice.select("mmsi", SLICE, F.lag("last").over(slices).alias("before"))
-    with_local = sliced.select("*", *[F.lag(c).over(local).alias(f"_lp_{c}") for c in carry],
-                               F.row_number().over(local).alias("_pos"))
-    joined = with_local.join(before, ["mmsi", SLICE])
-    return joined.select(
-        *[c for c in rows.columns], SLICE,
-        *[F.when(F.col("_pos") == 1, F.col(f"before.v_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")
-          for c in carry],
-    )
+    return sliced, Window.partitionBy("mmsi", SLICE).orderBy(*order)
+
+
+def _edge_window() -> Window:
+    """Orders the first and last rows of every slice of a vessel by time (few rows per vessel)."""
+    return Window.partitionBy("mmsi").orderBy(SLICE, "_pos")
 
 
 def vessel_station_transitions(raw: DataFrame) -> DataFrame:
     """How often vessels pass from one station to another between consecutive reports.
 
     Per vessel, rows are ordered by ts then station text; each consecutive pair
-    with different stations is one transition.
+    with different stations is one transition. Inside an hour slice the
+    predecessor comes from a window; the first row of a slice takes the last
+    row of the vessel's previous slice, found among slice edge rows only.
     """
     rows = (type_reports(raw)
             .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & F.col("station").isNotNull())
             .select("mmsi", "ts", "station"))
-    seq = _with_previous(rows, ["ts", "station"], ["station"])
-    moves = seq.filter(F.col("prev_station").isNotNull() & (F.col("prev_station") != F.col("station")))
-    return moves.groupBy(F.col("prev_station").alias("from_station"),
-                         F.col("station").alias("to_station")).agg(
+    sliced, w = _sliced(rows, ["ts", "station"])
+    local = sliced.select("mmsi", SLICE, "station", F.lag("station").over(w).alias("prev"),
+                          F.row_number().over(w).alias("_pos"),
+                          F.lead("station").over(w).isNull().alias("_is_last"))
+    inner = local.filter(F.col("_pos") > 1).select("mmsi", "prev", "station")
+    edges = local.filter((F.col("_pos") == 1) | F.col("_is_last"))
+    firsts = (edges.select("mmsi", "_pos", "station", F.lag("station").over(_edge_window()).alias("prev"))
+              .filter(F.col("_pos") == 1).select("mmsi", "prev", "station"))
+    moves = inner.unionByName(firsts).filter(F.col("prev").isNotNull() & (F.col("prev") != F.col("station")))
+    return moves.groupBy(F.col("prev").alias("from_station"), F.col("station").alias("to_station")).agg(
         F.count("*").alias("n_transitions"), F.count_distinct("mmsi").alias("n_vessels"))
 
 
 def vessel_track_segments(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Splits each vessel's reports into segments at reception gaps longer than the limit.
 
-    Segment numbers are a running count of segment starts: within an hour
-    slice by a window, plus the starts of the vessel's earlier slices.
+    A row starts a segment when it is the vessel's first or follows the
+    previous report by more than the limit. One window pass per hour slice
+    numbers the starts after the slice's first row; the slice edges (first
+    and last rows) decide whether each slice's first row starts a segment and
+    how many segments the earlier slices of the vessel hold, which gives
+    every row its segment number through a join with one row per slice.
     """
     rows = (type_reports(raw).filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull())
             .select("mmsi", "ts", "station"))
-    seq = _with_previous(rows, ["ts"], ["ts"])
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    starts = seq.withColumn("starts", (F.col("prev_ts").isNull()
-                                       | (F.col("ts") > F.col("prev_ts") + limit)).cast("int"))
-    per_slice = starts.groupBy("mmsi", SLICE).agg(F.sum("starts").alias("slice_starts"))
-    slices = Window.partitionBy("mmsi").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select("mmsi", SLICE, F.coalesce(F.sum("slice_starts").over(slices), F.lit(0))
-                               .alias("offset"))
-    local = Window.partitionBy("mmsi", SLICE).orderBy("ts", F.desc("starts")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    numbered = (starts.join(offsets, ["mmsi", SLICE])
-                .withColumn("segment_no", (F.col("offset") + F.sum("starts").over(local)).cast("int")))
+    sliced, w = _sliced(rows, ["ts"])
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap_start = ((F.col("_pos") > 1) & (F.col("ts") > F.col("_prev") + limit)).cast("int")
+    local = (sliced.select("mmsi", SLICE, "ts", "station", F.lag("ts").over(w).alias("_prev"),
+                           F.row_number().over(w).alias("_pos"),
+                           F.lead("ts").over(w).isNull().alias("_is_last"))
+             .withColumn("_starts", gap_start)
+             .withColumn("_run", F.sum("_starts").over(upto)))
+    edges = local.filter((F.col("_pos") == 1) | F.col("_is_last"))
+    before_edge = F.lag("ts").over(_edge_window())
+    first_starts = (before_edge.isNull() | (F.col("ts") > before_edge + limit)).cast("int")
+    per_slice = (edges.select("mmsi", SLICE, "_is_last", "_run",
+                              F.when(F.col("_pos") == 1, first_starts).alias("_first_starts"))
+                 .groupBy("mmsi", SLICE)
+                 .agg(F.max("_first_starts").alias("fs"), F.max(F.when(F.col("_is_last"), F.col("_run"))).alias("n")))
+    earlier = Window.partitionBy("mmsi").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_slice.select("mmsi", SLICE, (F.coalesce(F.sum(F.col("fs") + F.col("n")).over(earlier), F.lit(0))
+                                             + F.col("fs")).alias("_base"))
+    numbered = local.join(bases, ["mmsi", SLICE]).select(
+        "mmsi", (F.col("_base") + F.col("_run")).cast("int").alias("segment_no"), "ts", "station")
     return numbered.groupBy("mmsi", "segment_no").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
         F.count("*").alias("n_positions"), F.count_distinct("station").alias("n_stations"))
