@@ -128,5 +128,6 @@ def token_term(c: Column | str) -> Column:
 def token_weight(c: Column | str) -> Column:
     """Weight of a vector token: the decimal after the first ':'; missing or unreadable is 0."""
     tok = _col(c)
-    after_first_colon = F.when(F.instr(tok, ":") > 0, F.regexp_extract(tok, r"^[^:]*:(.*)$", 1))
+    colon = F.instr(tok, ":")
+    after_first_colon = F.when(colon > 0, F.substr(tok, colon + 1, F.lit(1 << 20)))
     return F.coalesce(to_decimal(after_first_colon), F.lit(0.0))

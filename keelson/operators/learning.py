@@ -55,24 +55,30 @@ def category_centroids(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     return sums.join(sizes, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("c"))
 
 
+def _unit_profiles(weights: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, term_id, p): each key's vector scaled to unit length; all-zero vectors dropped."""
+    norms = (weights.groupBy(key).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("_norm"))
+             .filter(F.col("_norm") > 0))
+    return weights.join(norms, key).select(key, "term_id", (F.col(value) / F.col("_norm")).alias("p"))
+
+
 def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """The most cosine-similar category centroid for every document with a non-zero vector.
 
-    Ties go to the smallest category; a document sharing no weighted term
-    with any centroid scores 0 everywhere and gets the smallest category.
+    Documents and centroids are scaled to unit length first, so a score is a
+    plain sum of products over shared terms. Ties go to the smallest
+    category; a document sharing no weighted term with any centroid scores 0
+    everywhere and gets the smallest category.
     """
-    centroids = category_centroids(qrels, vectors)
-    c_norm = (centroids.groupBy("category").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("c_norm"))
-              .filter(F.col("c_norm") > 0))
-    w = doc_term_weights(vectors)
-    d_norm = (w.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("d_norm"))
-              .filter(F.col("d_norm") > 0))
-    dots = (w.join(centroids, "term_id").groupBy("doc_id", "category")
-            .agg(F.sum(F.col("w") * F.col("c")).alias("dot")))
-    scored = (dots.join(c_norm, "category").join(d_norm, "doc_id")
-              .select("doc_id", "category", (F.col("dot") / (F.col("c_norm") * F.col("d_norm"))).alias("score")))
-    smallest = c_norm.agg(F.min("category")).scalar()
-    fallback = d_norm.select("doc_id", smallest.alias("category"), F.lit(0.0).alias("score"))
+    profiles = _unit_profiles(category_centroids(qrels, vectors), "category", "c")
+    x = _unit_vectors(doc_term_weights(vectors))
+    scored = _cosines(x, profiles, "category")
+    # Categories with a non-zero centroid: those of training documents with a positive weight.
+    tdc, _ = training_sets(qrels, vectors)
+    weighted = doc_term_weights(vectors).filter(F.col("w") > 0).select("doc_id").distinct()
+    smallest = tdc.join(weighted, "doc_id", "left_semi").agg(F.min("category")).scalar()
+    fallback = x.select("doc_id").distinct().select("doc_id", smallest.alias("category"),
+                                                    F.lit(0.0).alias("score"))
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("category"))
     return (scored.unionByName(fallback).filter(F.col("category").isNotNull())
             .withColumn("r", F.row_number().over(best)).filter("r = 1")
@@ -110,10 +116,35 @@ def _unit_vectors(w: DataFrame) -> DataFrame:
     return w.join(norms, "doc_id").select("doc_id", "term_id", (F.col("w") / F.col("norm")).alias("x"))
 
 
-def _cosines(x: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
-    """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term."""
-    return (x.join(profiles, "term_id").groupBy("doc_id", key)
-            .agg(F.sum(F.col("x") * F.col("p")).alias("score")))
+SALT_BUCKETS = 16
+# Largest profile table (rows of key x term) that is broadcast to every task.
+BROADCAST_PROFILE_ROWS = 4_000_000
+
+
+def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKETS,
+             broadcast_rows: int = BROADCAST_PROFILE_ROWS) -> DataFrame:
+    """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
+
+    The profile table (keys x vocabulary) is materialised once and counted.
+    Within ``broadcast_rows`` it is broadcast: the document side keeps its
+    partitioning by document, so the per-(document, key) sums complete in
+    the task that holds the document, with no shuffle of the joined rows.
+    Above the bound the join is shuffled on term id; because a few terms
+    occur in almost every document, document rows are then spread over
+    ``salt`` buckets by a hash of the document and each profile row is copied
+    into every bucket, so a hot term is joined by ``salt`` tasks.
+    """
+    from keelson.plans.storage import checkpointed
+
+    spark = profiles.sparkSession
+    profiles = checkpointed(spark, profiles)
+    if profiles.count() <= broadcast_rows:
+        joined = x.join(F.broadcast(profiles), "term_id")
+    else:
+        docs = x.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salt)))
+        copies = profiles.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        joined = docs.join(copies, ["term_id", "_salt"])
+    return joined.groupBy("doc_id", key).agg(F.sum(F.col("x") * F.col("p")).alias("score"))
 
 
 def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
