@@ -85,8 +85,9 @@ def quarantine_reports(raw: DataFrame) -> DataFrame:
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, untypeable values, not-available codes, distinct texts.
 
-    The log is unpivoted to (column, value) once, so the nine distinct counts
-    share one two-phase aggregation instead of nine.
+    One small aggregate per column, unioned: each branch reads only its own
+    column from the columnar input (so the total read equals one scan of the
+    table) and the nine branches run as independent tasks.
     """
     failed = dict(_failures(raw))
     not_available = {
@@ -94,20 +95,19 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         "courseoverground": to_decimal("courseoverground") == COURSE_NOT_AVAILABLE,
         "heading": to_decimal("heading") == HEADING_NOT_AVAILABLE,
     }
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"),
-                 failed.get(c, F.lit(False)).alias("invalid"),
-                 F.coalesce(not_available.get(c, F.lit(False)), F.lit(False)).alias("na"))
-        for c in REPORT_COLUMNS
-    ])
-    long = raw.select(F.inline(cells))
-    return long.groupBy("column").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("raw").isNull()).alias("n_null"),
-        F.count_if("invalid").alias("n_invalid"),
-        F.count_if("na").alias("n_not_available"),
-        F.count_distinct("raw").alias("n_distinct"),
-    )
+    parts = []
+    for c in REPORT_COLUMNS:
+        stats = raw.select(c).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(c).isNull()).alias("n_null"),
+            F.count_if(failed.get(c, F.lit(False))).alias("n_invalid"),
+            F.count_if(F.coalesce(not_available.get(c, F.lit(False)), F.lit(False))).alias("n_not_available"),
+            F.count_distinct(c).alias("n_distinct"))
+        parts.append(stats.select(F.lit(c).alias("column"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def dedupe_reports(raw: DataFrame) -> DataFrame:
