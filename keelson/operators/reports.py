@@ -448,38 +448,39 @@ def vessel_track_segments(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Splits each vessel's reports into segments at reception gaps longer than the limit.
 
     A row starts a segment when it is the vessel's first or follows the
-    previous report by more than the limit. One window pass per hour slice
-    numbers the starts after the slice's first row; the slice edges (first
-    and last rows) decide whether each slice's first row starts a segment and
-    how many segments the earlier slices of the vessel hold, which gives
-    every row its segment number through a join with one row per slice.
+    previous report by more than the limit. Rows are shuffled once by
+    (vessel, hour); in each hour slice a window counts the gaps inside the
+    slice, and the rows between gaps are folded, in the same stage, into
+    partial segments (first and last ts, rows, station set). Partial segments
+    (a few per vessel-hour) are then stitched in time order per vessel: one
+    starts a new segment unless it follows the previous one within the limit.
+    Distinct stations come from the partial station sets, which are bounded
+    by the number of stations.
     """
     rows = (type_reports(raw).filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull())
             .select("mmsi", "ts", "station"))
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     sliced, w = _sliced(rows, ["ts"])
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap_start = ((F.col("_pos") > 1) & (F.col("ts") > F.col("_prev") + limit)).cast("int")
-    local = (sliced.select("mmsi", SLICE, "ts", "station", F.lag("ts").over(w).alias("_prev"),
-                           F.row_number().over(w).alias("_pos"),
-                           F.lead("ts").over(w).isNull().alias("_is_last"))
-             .withColumn("_starts", gap_start)
-             .withColumn("_run", F.sum("_starts").over(upto)))
-    edges = local.filter((F.col("_pos") == 1) | F.col("_is_last"))
-    before_edge = F.lag("ts").over(_edge_window())
-    first_starts = (before_edge.isNull() | (F.col("ts") > before_edge + limit)).cast("int")
-    per_slice = (edges.select("mmsi", SLICE, "_is_last", "_run",
-                              F.when(F.col("_pos") == 1, first_starts).alias("_first_starts"))
-                 .groupBy("mmsi", SLICE)
-                 .agg(F.max("_first_starts").alias("fs"), F.max(F.when(F.col("_is_last"), F.col("_run"))).alias("n")))
-    earlier = Window.partitionBy("mmsi").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_slice.select("mmsi", SLICE, (F.coalesce(F.sum(F.col("fs") + F.col("n")).over(earlier), F.lit(0))
-                                             + F.col("fs")).alias("_base"))
-    numbered = local.join(bases, ["mmsi", SLICE]).select(
-        "mmsi", (F.col("_base") + F.col("_run")).cast("int").alias("segment_no"), "ts", "station")
-    return numbered.groupBy("mmsi", "segment_no").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-        F.count("*").alias("n_positions"), F.count_distinct("station").alias("n_stations"))
+    gap = (F.col("ts") > F.lag("ts").over(w) + limit).cast("int")
+    local = sliced.withColumn("_gap", F.coalesce(gap, F.lit(0))).withColumn(
+        "_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    partial = local.groupBy("mmsi", SLICE, "_run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"),
+        F.collect_set("station").alias("stations"))
+    in_time = Window.partitionBy("mmsi").orderBy(SLICE, "_run")
+    previous_end = F.lag("end_ts").over(in_time)
+    starts = (previous_end.isNull() | (F.col("start_ts") > previous_end + limit)).cast("int")
+    numbered = (partial.withColumn("_starts", starts)
+                .withColumn("segment_no", F.sum("_starts").over(
+                    in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
+    spans = numbered.groupBy("mmsi", "segment_no").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+        F.sum("n").alias("n_positions"))
+    stations = (numbered.select("mmsi", "segment_no", F.explode("stations").alias("station")).distinct()
+                .groupBy("mmsi", "segment_no").agg(F.count("*").alias("n_stations")))
+    return (spans.join(stations, ["mmsi", "segment_no"], "left")
+            .select("mmsi", "segment_no", "start_ts", "end_ts", "n_positions",
+                    F.coalesce("n_stations", F.lit(0)).alias("n_stations")))
 
 
 # ----------------------------------------------------------- estimations

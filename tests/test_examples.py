@@ -98,3 +98,30 @@ def test_wrap_angle_table(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(wrap_angle(to_decimal(F.col("v")))).collect()]
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_tracking_report_equals_single_queries(spark, request, folder):
+    from keelson.plans import vessel_log
+    data_dir = request.getfixturevalue(folder)
+    got = {}
+    for r in sorted(vessel_log.vessel_tracking_report(spark, data_dir).collect(), key=lambda r: (r[0], r[1])):
+        got.setdefault(r["question"], []).append(r["line"])
+    single = {
+        "Question1": _lines(vessel_log.station_daily_traffic(spark, data_dir), "station", "date", "n_positions"),
+        "Question2": _lines(vessel_log.most_tracked_vessel(spark, data_dir), "mmsi", "n_positions"),
+        "Question3": _lines(vessel_log.two_station_same_day_speed(spark, data_dir), "avg_sog"),
+        "Question4": _lines(vessel_log.heading_course_gap_by_station(spark, data_dir), "station", "avg_abs_diff"),
+        "Question5": _lines(vessel_log.top_navigational_statuses(spark, data_dir), "status", "n_positions"),
+    }
+    assert got.keys() == single.keys()
+    for q in single:
+        assert len(got[q]) == len(single[q])
+        for a, b in zip(got[q], single[q]):
+            # Averages may differ in the last digit (summation order); compare numbers by value.
+            fa, fb = a.strip("[]").split(","), b.strip("[]").split(",")
+            assert len(fa) == len(fb)
+            for x, y in zip(fa, fb):
+                if x == y:
+                    continue
+                assert float(x) == pytest.approx(float(y), rel=1e-9)
