@@ -7,12 +7,14 @@ sparse vectors ``<doc> <term>:<weight> ...`` and the stem dictionary
 with fewer than two fields are malformed and skipped (see
 ``malformed_lines``).
 
-Scale notes. Document sets are de-duplicated after hash-partitioning by
-document, so the de-duplication and the document join share one shuffle;
-the category x term fan-out is aggregated with map-side combine, which
-absorbs terms that occur in almost every document; the small size tables are
-joined after aggregation and left to AQE, which broadcasts them only when
-their measured size allows.
+Scale notes. Document sets are de-duplicated by grouped aggregates on the
+whole pair, so no single document, however large, lands in one task; the
+document joins are shuffle joins that AQE splits when a document is skewed,
+and both branches that read the same pairs reuse one shuffle. The category x
+term fan-out is aggregated with map-side combine, which absorbs terms that
+occur in almost every document; the small size tables are joined after
+aggregation and left to AQE, which broadcasts them only when their measured
+size allows.
 """
 
 from __future__ import annotations
@@ -123,15 +125,19 @@ def malformed_line_counts(qrels: DataFrame, vectors: DataFrame, stems: DataFrame
 # ----------------------------------------------------------- document sets
 
 def doc_categories(qrels: DataFrame) -> DataFrame:
-    """Distinct (doc_id, category) pairs, hash-partitioned by document."""
-    pairs = parse_topic_assignments(qrels).select("doc_id", "category")
-    return pairs.repartition("doc_id").dropDuplicates(["doc_id", "category"])
+    """Distinct (doc_id, category) pairs.
+
+    De-duplicated by a grouped aggregate on the whole pair (map-side combine,
+    shuffle on both fields), so even a document with a huge share of the rows
+    is spread over many tasks; the joins on doc_id that follow are ordinary
+    shuffle joins whose skewed partitions AQE splits.
+    """
+    return parse_topic_assignments(qrels).select("doc_id", "category").distinct()
 
 
 def doc_terms(vectors: DataFrame) -> DataFrame:
-    """Distinct (doc_id, term_id) pairs, hash-partitioned by document."""
-    pairs = parse_term_vectors(vectors).select("doc_id", "term_id")
-    return pairs.repartition("doc_id").dropDuplicates(["doc_id", "term_id"])
+    """Distinct (doc_id, term_id) pairs, de-duplicated like ``doc_categories``."""
+    return parse_term_vectors(vectors).select("doc_id", "term_id").distinct()
 
 
 def stem_pairs(stems: DataFrame) -> DataFrame:
@@ -254,8 +260,7 @@ def category_similarity(qrels: DataFrame) -> DataFrame:
 def category_stem_jaccard(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
     """Jaccard index of categories and stems, a stem's documents merged over its term ids."""
     dc = doc_categories(qrels)
-    ds = (doc_terms(vectors).join(stem_pairs(stems), "term_id").select("doc_id", "stem")
-          .repartition("doc_id").dropDuplicates(["doc_id", "stem"]))
+    ds = doc_terms(vectors).join(stem_pairs(stems), "term_id").select("doc_id", "stem").distinct()
     n_category = dc.groupBy("category").agg(F.count("*").alias("n_category"))
     n_stem = ds.groupBy("stem").agg(F.count("*").alias("n_stem"))
     both = dc.join(ds, "doc_id").groupBy("category", "stem").agg(F.count("*").alias("n_both"))
@@ -294,8 +299,7 @@ def document_term_counts(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def doc_term_weights(vectors: DataFrame) -> DataFrame:
     """w(d, T): the largest weight of term T over all tokens of document d."""
-    return (weighted_term_tokens(vectors).repartition("doc_id")
-            .groupBy("doc_id", "term_id").agg(F.max("weight").alias("w")))
+    return weighted_term_tokens(vectors).groupBy("doc_id", "term_id").agg(F.max("weight").alias("w"))
 
 
 def category_weighted_terms(qrels: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
