@@ -31,21 +31,25 @@ _STATUS = 0b1110
 
 
 def grouped_log(raw: DataFrame, a: int = STATION_A, b: int = STATION_B) -> DataFrame:
-    """The single aggregate behind all five answers."""
+    """The single aggregate behind all five answers.
+
+    Per-row inputs (station-matched speeds, the angle gap) are computed once
+    in a projection, so the grouping-sets aggregate only reads plain columns.
+    """
     typed = type_reports(raw)
     station_no = to_integer("station")
     sog = F.col("speedoverground")
     gap = F.abs(wrap_angle("heading") - wrap_angle("courseoverground"))
+    inputs = typed.select("station", "date", "mmsi", "status",
+                          F.when(station_no == a, sog).alias("sog_a"),
+                          F.when(station_no == b, sog).alias("sog_b"), gap.alias("gap"))
     sets = [["station", "date"], ["mmsi"], ["mmsi", "date"], ["station"], ["status"]]
-    return typed.groupingSets(sets, "station", "date", "mmsi", "status").agg(
+    return inputs.groupingSets(sets, "station", "date", "mmsi", "status").agg(
         F.grouping_id().alias("gid"),
         F.count("*").alias("n"),
-        F.count_if((station_no == a) & sog.isNotNull()).alias("n_a"),
-        F.sum(F.when(station_no == a, sog)).alias("s_a"),
-        F.count_if((station_no == b) & sog.isNotNull()).alias("n_b"),
-        F.sum(F.when(station_no == b, sog)).alias("s_b"),
-        F.sum(gap).alias("gap_sum"),
-        F.count(gap).alias("gap_n"),
+        F.count("sog_a").alias("n_a"), F.sum("sog_a").alias("s_a"),
+        F.count("sog_b").alias("n_b"), F.sum("sog_b").alias("s_b"),
+        F.sum("gap").alias("gap_sum"), F.count("gap").alias("gap_n"),
     )
 
 
@@ -98,8 +102,8 @@ def run_vessel_tracking_report(spark: SparkSession, log_path: str, out_dir: str,
     """Reads a CSV position log once and writes Question1..Question5 under ``out_dir``.
 
     Fails before writing anything if any of the five folders exists. The
-    grouped aggregate is materialised once (checkpointed to the session's
-    checkpoint folder when one is set) and each answer is written from it.
+    grouped aggregate is materialised once, as a reliable checkpoint in the
+    session's checkpoint folder, and each answer is written from it.
     """
     targets = {q: f"{out_dir.rstrip('/')}/{q}" for q in QUESTIONS}
     ensure_absent(spark, list(targets.values()))
