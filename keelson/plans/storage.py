@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,11 +25,17 @@ def ensure_absent(spark: SparkSession, paths: list[str]) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), if any."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    return root or None
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; stateful jobs cannot run without one."""
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
     return root
@@ -38,8 +45,15 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialises a DataFrame once and cuts its lineage.
 
     Uses a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor does not force the inputs to be read again.
+    executor does not force the inputs to be read again. Without a configured
+    folder the DataFrame is persisted (memory and disk) instead: results are
+    the same, but a lost executor recomputes its part from the inputs.
     """
+    root = configured_checkpoint_dir(spark)
+    if root is None:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
