@@ -483,6 +483,55 @@ def vessel_track_segments(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     F.coalesce("n_stations", F.lit(0)).alias("n_stations")))
 
 
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Haversine distance in kilometres between two positions given in decimal degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
+    """Per vessel and day: positioned reports, legs, track length and longest leg (km).
+
+    Reports with mmsi, ts, lon and lat are ordered per vessel by (ts, station,
+    lon, lat); a leg joins consecutive reports of the same day and its length
+    is the great-circle distance. Repeated receptions of one report add
+    zero-length legs; a very long leg points at a bad position. Processing
+    is split by (vessel, hour) as for station transitions: in-slice legs come
+    from a window, and the first report of a slice is linked to the last one
+    of the vessel's previous slice through slice edge rows only.
+    """
+    rows = (type_reports(raw)
+            .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
+                    & F.col("lon").isNotNull() & F.col("lat").isNotNull())
+            .select("mmsi", "date", "ts", "station", "lon", "lat"))
+    order = [F.col("ts"), F.asc_nulls_first("station"), F.col("lon"), F.col("lat")]
+    sliced, w = _sliced(rows, order)
+    local = sliced.select(
+        "mmsi", SLICE, "date", "lon", "lat",
+        F.lag("date").over(w).alias("p_date"), F.lag("lon").over(w).alias("p_lon"),
+        F.lag("lat").over(w).alias("p_lat"), F.row_number().over(w).alias("_pos"),
+        F.lead("ts").over(w).isNull().alias("_is_last"))
+    inner = local.filter(F.col("_pos") > 1)
+    edge = _edge_window()
+    firsts = (local.filter((F.col("_pos") == 1) | F.col("_is_last"))
+              .select("mmsi", "date", "lon", "lat", "_pos",
+                      F.lag("date").over(edge).alias("p_date"), F.lag("lon").over(edge).alias("p_lon"),
+                      F.lag("lat").over(edge).alias("p_lat"))
+              .filter(F.col("_pos") == 1))
+    cols = ["mmsi", "date", "lon", "lat", "p_date", "p_lon", "p_lat"]
+    steps = inner.select(*cols).unionByName(firsts.select(*cols))
+    leg = F.when(F.col("p_date") == F.col("date"),
+                 great_circle_km(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon")))
+    return steps.groupBy("mmsi", "date").agg(
+        F.count("*").alias("n_positions"), F.count(leg).alias("n_legs"),
+        F.coalesce(F.sum(leg), F.lit(0.0)).alias("track_km"), F.max(leg).alias("max_leg_km"))
+
+
 # ----------------------------------------------------------- estimations
 
 def approx_distinct_vessels_per_station_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -137,6 +137,10 @@ def vessel_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_track_segments(read_reports(spark, data_dir))
 
 
+def vessel_daily_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vessel_daily_track_length(read_reports(spark, data_dir))
+
+
 def approx_distinct_vessels_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_vessels_per_station_day(read_reports(spark, data_dir))
 

@@ -125,3 +125,42 @@ def test_tracking_report_equals_single_queries(spark, request, folder):
                 if x == y:
                     continue
                 assert float(x) == pytest.approx(float(y), rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_track_length_matches_brute_force(spark, request, folder):
+    import math
+
+    from keelson.plans import vessel_log
+    data_dir = request.getfixturevalue(folder)
+    typed = reports.type_reports(vessel_log.read_reports(spark, data_dir)).select(
+        "mmsi", "date", "ts", "station", "lon", "lat").collect()
+    rows = [r for r in typed if r["mmsi"] is not None and r["ts"] is not None
+            and r["lon"] is not None and r["lat"] is not None]
+    rows.sort(key=lambda r: (r["mmsi"], r["ts"], r["station"] is not None, r["station"] or "", r["lon"], r["lat"]))
+
+    def km(a, b):
+        p1, p2 = math.radians(a["lat"]), math.radians(b["lat"])
+        dp, dl = p2 - p1, math.radians(b["lon"]) - math.radians(a["lon"])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * reports.EARTH_RADIUS_KM * math.asin(math.sqrt(min(h, 1.0)))
+
+    expected = {}
+    for i, r in enumerate(rows):
+        e = expected.setdefault((r["mmsi"], r["date"]), [0, 0, 0.0, None])
+        e[0] += 1
+        prev = rows[i - 1] if i > 0 else None
+        if prev is not None and prev["mmsi"] == r["mmsi"] and prev["date"] == r["date"]:
+            d = km(prev, r)
+            e[1] += 1
+            e[2] += d
+            e[3] = d if e[3] is None else max(e[3], d)
+    got = {(r["mmsi"], r["date"]): r for r in vessel_log.vessel_daily_track_length(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, legs, total, longest) in expected.items():
+        g = got[k]
+        assert (g["n_positions"], g["n_legs"]) == (n, legs)
+        assert g["track_km"] == pytest.approx(total, rel=1e-9, abs=1e-9)
+        assert (g["max_leg_km"] is None) == (longest is None)
+        if longest is not None:
+            assert g["max_leg_km"] == pytest.approx(longest, rel=1e-9, abs=1e-9)
