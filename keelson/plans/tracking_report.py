@@ -85,12 +85,14 @@ def answers(grouped: DataFrame) -> dict[str, DataFrame]:
 
 
 def vessel_tracking_report(raw: DataFrame) -> DataFrame:
-    """All five answers as (question, seq, line) rows over one scan of the log.
+    """All five answers as (question, seq, line) rows from one scan of the log.
 
-    The five branches share the grouped aggregate; Spark reuses its shuffle,
-    so the log is scanned once.
+    The grouped aggregate is materialised once (a reliable checkpoint) and
+    the five answers are read from it; left lazy, column pruning would trim
+    each answer's branch differently and the log would be scanned five times.
     """
-    parts = list(answers(grouped_log(raw)).values())
+    grouped = checkpointed(raw.sparkSession, grouped_log(raw))
+    parts = list(answers(grouped).values())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
