@@ -105,6 +105,17 @@ def to_report_ts(c: Column | str, trimmed: bool = False) -> Column:
                   .try_cast("timestamp_ntz"))
 
 
+def truncate_to_hour(c: Column | str) -> Column:
+    """A timestamp without zone truncated to its hour, by its own wall-clock fields.
+
+    ``date_trunc`` passes through the session time zone, which moves hours
+    inside a daylight-saving gap; building the value from year, month, day
+    and hour does not depend on any zone.
+    """
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def wrap_angle(c: Column | str) -> Column:
     """Reduces an angle modulo 360 when it is 361 or more; other values stay.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.parsing import (
     COURSE_NOT_AVAILABLE, HEADING_NOT_AVAILABLE, SPEED_NOT_AVAILABLE,
-    to_decimal, to_integer, to_report_date, to_report_ts, trim_space, wrap_angle,
+    to_decimal, to_integer, to_report_date, to_report_ts, trim_space, truncate_to_hour, wrap_angle,
 )
 from keelson.sources.tables import REPORT_COLUMNS
 
@@ -368,7 +368,7 @@ def vessel_daily_activity(raw: DataFrame) -> DataFrame:
 def hourly_station_traffic(raw: DataFrame) -> DataFrame:
     """Reports and distinct vessels per (raw station text, hour); rows without ts left out."""
     return (type_reports(raw).filter(F.col("ts").isNotNull())
-            .groupBy("station", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
+            .groupBy("station", truncate_to_hour("ts").alias("hour"))
             .agg(F.count("*").alias("n_positions"), F.count_distinct("mmsi").alias("n_vessels")))
 
 
@@ -411,7 +411,7 @@ def _sliced(rows: DataFrame, order: list[str]) -> tuple[DataFrame, Window]:
     every per-slice window and the join back to per-slice facts reuse this
     one partitioning.
     """
-    sliced = rows.withColumn(SLICE, F.date_trunc("hour", "ts")).repartition("mmsi", SLICE)
+    sliced = rows.withColumn(SLICE, truncate_to_hour("ts")).repartition("mmsi", SLICE)
     return sliced, Window.partitionBy("mmsi", SLICE).orderBy(*order)
 
 

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.operators.reports import STATION_A, STATION_B, pair_weighted_mean, type_reports
+from keelson.functions.parsing import truncate_to_hour
+from keelson.operators.reports import (
+    STATION_A, STATION_B, pair_weighted_mean, speed_at_stations, station_side_sums, type_reports,
+)
 from keelson.plans.state import VersionedStore
 from keelson.sources.tables import REPORT_COLUMNS
 
@@ -116,7 +119,7 @@ def start_status_hourly_counts(spark: SparkSession, source: str, store_root: str
                                fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Reports per (hour window of ts, raw status); rows without ts are left out."""
     typed = type_reports(read_report_stream(spark, source, fmt)).filter(F.col("ts").isNotNull())
-    agg = (typed.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"), "status")
+    agg = (typed.groupBy(truncate_to_hour("ts").alias("window_start"), "status")
            .agg(F.count("*").alias("n_positions")))
     return _start_aggregate(agg, store_root, "status_hourly", ["window_start", "status"], checkpoint,
                             available_now)
@@ -130,14 +133,9 @@ def start_two_station_speed(spark: SparkSession, source: str, store_root: str, c
     A late report updates its vessel-day's sums, which pairs it with every
     report of that vessel-day at the other station.
     """
-    from keelson.functions.parsing import to_integer
     typed = (type_reports(read_report_stream(spark, source, fmt))
              .filter(F.col("mmsi").isNotNull() & F.col("date").isNotNull()))
-    no = to_integer("station")
-    sog = F.col("speedoverground")
-    agg = typed.groupBy("mmsi", "date").agg(
-        F.count_if((no == a) & sog.isNotNull()).alias("n_a"), F.sum(F.when(no == a, sog)).alias("s_a"),
-        F.count_if((no == b) & sog.isNotNull()).alias("n_b"), F.sum(F.when(no == b, sog)).alias("s_b"))
+    agg = speed_at_stations(typed, a, b).groupBy("mmsi", "date").agg(*station_side_sums())
     return _start_aggregate(agg, store_root, "vessel_day_speed", ["mmsi", "date"], checkpoint, available_now)
 
 

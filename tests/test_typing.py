@@ -44,3 +44,16 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in reports.REPORT_COLUMNS))
     got = [r["reasons"] for r in reports.quarantine_reports(df).collect()]
     assert sorted(got) == sorted([["timestamp", "station", "lon"], ["status"]])
+
+
+def test_hour_truncation_ignores_session_zone(spark):
+    from keelson.functions.parsing import truncate_to_hour
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # 02:30 on this day does not exist in New York (daylight-saving gap).
+            df = spark.sql("SELECT CAST('2031-03-09 02:30:00' AS TIMESTAMP_NTZ) AS t")
+            assert df.select(truncate_to_hour("t")).first()[0] == dt.datetime(2031, 3, 9, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
