@@ -26,3 +26,18 @@ def relevance_line(category: Column | str, stem: Column | str, score: Column | s
     """Renders '<category> ; <stem> ; <score>' with the score printed as a JVM float."""
     parts = [F.coalesce(_col(c).cast("string"), F.lit("null")) for c in (category, stem, score)]
     return F.concat_ws(sep, *parts)
+
+
+# Display labels of the vessel report columns, as printed in report headers.
+REPORT_LABELS = {
+    "mmsi": "Vessel id (mmsi)",
+    "n_positions": "Number of tracked positions",
+    "avg_sog": "Average SOG",
+    "avg_abs_diff": "Average Absolute Per Station",
+}
+
+
+def with_labels(df, labels: dict[str, str] | None = None):
+    """Renames result columns to display labels (only those present)."""
+    mapping = {k: v for k, v in (labels or REPORT_LABELS).items() if k in df.columns}
+    return df.withColumnsRenamed(mapping)

@@ -164,3 +164,10 @@ def test_track_length_matches_brute_force(spark, request, folder):
         assert (g["max_leg_km"] is None) == (longest is None)
         if longest is not None:
             assert g["max_leg_km"] == pytest.approx(longest, rel=1e-9, abs=1e-9)
+
+
+def test_display_labels(spark, scratch):
+    from keelson.functions.formatting import with_labels
+    raw, _ = positions(spark, scratch)
+    labelled = with_labels(reports.most_tracked_vessel(raw))
+    assert labelled.columns == ["Vessel id (mmsi)", "Number of tracked positions"]
