@@ -10,7 +10,8 @@ A merge writes all its folders for version n = last + 1 first and commits
 last, so readers (which only look at committed versions) never see a half
 merge; a crash before the commit leaves folders that the retry overwrites.
 A batch id or file that is already committed is never merged again, which
-makes reruns no-ops.
+makes reruns no-ops. One writer per store at a time: merges of the same store
+must not run concurrently (version numbers are taken from the commit log).
 """
 
 from __future__ import annotations
