@@ -473,14 +473,14 @@ def vessel_track_segments(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     numbered = (partial.withColumn("_starts", starts)
                 .withColumn("segment_no", F.sum("_starts").over(
                     in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
-    spans = numbered.groupBy("mmsi", "segment_no").agg(
+    # One row per (partial segment, station); the row count rides on the first one,
+    # so spans and distinct stations come from a single aggregate.
+    per_station = numbered.select("mmsi", "segment_no", "start_ts", "end_ts", "n",
+                                  F.posexplode_outer("stations").alias("_i", "station"))
+    counted = F.when(F.coalesce(F.col("_i"), F.lit(0)) == 0, F.col("n")).otherwise(F.lit(0))
+    return per_station.groupBy("mmsi", "segment_no").agg(
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-        F.sum("n").alias("n_positions"))
-    stations = (numbered.select("mmsi", "segment_no", F.explode("stations").alias("station")).distinct()
-                .groupBy("mmsi", "segment_no").agg(F.count("*").alias("n_stations")))
-    return (spans.join(stations, ["mmsi", "segment_no"], "left")
-            .select("mmsi", "segment_no", "start_ts", "end_ts", "n_positions",
-                    F.coalesce("n_stations", F.lit(0)).alias("n_stations")))
+        F.sum(counted).alias("n_positions"), F.count_distinct("station").alias("n_stations"))
 
 
 EARTH_RADIUS_KM = 6371.0088  # mean Earth radius
