@@ -1,29 +1,51 @@
 """Category models learned from the corpus, written as grouped aggregates and joins.
 
 Training documents are those with at least one vector token and at least one
-category. Models are tables of per-(category, term) statistics, so fitting
-is a handful of aggregations with map-side combine, and scoring is a join of
-document terms with the model on term id followed by a per-document
-aggregate; nothing is collected to the driver except single scalars, which
-are planned as scalar subqueries.
+category. Each query parses the corpus once: the distinct (document,
+category) pairs and the per-(document, term) weights are materialised with a
+reliable checkpoint, and every branch of the model reads those instead of
+re-tokenizing the lines. Models are tables of per-(category, term)
+statistics, so fitting is a handful of aggregations with map-side combine,
+and scoring is a join of document terms with the model on term id followed
+by a per-document aggregate; nothing is collected to the driver except
+single scalars, which are planned as scalar subqueries.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.corpus import doc_categories, doc_term_weights, doc_terms
+from keelson.operators.corpus import doc_categories, doc_term_weights
+from keelson.plans.storage import checkpointed
+
+
+class ParsedCorpus(NamedTuple):
+    """A corpus parsed once: distinct (doc_id, category) and (doc_id, term_id, w)."""
+
+    dc: DataFrame
+    w: DataFrame
+
+
+def parse_once(qrels: DataFrame, vectors: DataFrame) -> ParsedCorpus:
+    """Parses both line tables and materialises the pairs and weights once."""
+    spark = qrels.sparkSession
+    return ParsedCorpus(checkpointed(spark, doc_categories(qrels)),
+                        checkpointed(spark, doc_term_weights(vectors)))
+
+
+def _training(p: ParsedCorpus) -> tuple[DataFrame, DataFrame]:
+    with_vector = p.w.select("doc_id").distinct()
+    with_category = p.dc.select("doc_id").distinct()
+    return (p.dc.join(with_vector, "doc_id", "left_semi"),
+            p.w.select("doc_id", "term_id").join(with_category, "doc_id", "left_semi"))
 
 
 def training_sets(qrels: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc, category) and (doc, term) pairs restricted to training documents."""
-    dc = doc_categories(qrels)
-    dt = doc_terms(vectors)
-    with_vector = dt.select("doc_id").distinct()
-    with_category = dc.select("doc_id").distinct()
-    return (dc.join(with_vector, "doc_id", "left_semi"),
-            dt.join(with_category, "doc_id", "left_semi"))
+    return _training(parse_once(qrels, vectors))
 
 
 def naive_bayes_category_model(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -48,10 +70,13 @@ def naive_bayes_category_model(qrels: DataFrame, vectors: DataFrame) -> DataFram
 
 def category_centroids(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """(category, term_id, c): mean of w(d, T) over the category's training documents."""
-    tdc, _ = training_sets(qrels, vectors)
-    w = doc_term_weights(vectors)
+    return _centroids(parse_once(qrels, vectors))
+
+
+def _centroids(p: ParsedCorpus) -> DataFrame:
+    tdc, _ = _training(p)
     sizes = tdc.groupBy("category").agg(F.count("*").alias("n"))
-    sums = tdc.join(w, "doc_id").groupBy("category", "term_id").agg(F.sum("w").alias("s"))
+    sums = tdc.join(p.w, "doc_id").groupBy("category", "term_id").agg(F.sum("w").alias("s"))
     return sums.join(sizes, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("c"))
 
 
@@ -70,12 +95,16 @@ def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFr
     category; a document sharing no weighted term with any centroid scores 0
     everywhere and gets the smallest category.
     """
-    profiles = _unit_profiles(category_centroids(qrels, vectors), "category", "c")
-    x = _unit_vectors(doc_term_weights(vectors))
+    return _centroid_predictions(parse_once(qrels, vectors))
+
+
+def _centroid_predictions(p: ParsedCorpus) -> DataFrame:
+    profiles = _unit_profiles(_centroids(p), "category", "c")
+    x = _unit_vectors(p.w)
     scored = _cosines(x, profiles, "category")
     # Categories with a non-zero centroid: those of training documents with a positive weight.
-    tdc, _ = training_sets(qrels, vectors)
-    weighted = doc_term_weights(vectors).filter(F.col("w") > 0).select("doc_id").distinct()
+    tdc, _ = _training(p)
+    weighted = p.w.filter(F.col("w") > 0).select("doc_id").distinct()
     smallest = tdc.join(weighted, "doc_id", "left_semi").agg(F.min("category")).scalar()
     fallback = x.select("doc_id").distinct().select("doc_id", smallest.alias("category"),
                                                     F.lit(0.0).alias("score"))
@@ -87,9 +116,10 @@ def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFr
 
 def centroid_prediction_quality(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per category: training documents assigned, predicted, both; precision and recall."""
-    tdc, tdt = training_sets(qrels, vectors)
+    parsed = parse_once(qrels, vectors)
+    tdc, tdt = _training(parsed)
     training = tdt.select("doc_id").distinct()
-    predicted = centroid_category_prediction(qrels, vectors).join(training, "doc_id", "left_semi")
+    predicted = _centroid_predictions(parsed).join(training, "doc_id", "left_semi")
     n_assigned = tdc.groupBy("category").agg(F.count("*").alias("n_assigned"))
     n_predicted = predicted.groupBy("category").agg(F.count("*").alias("n_predicted"))
     n_correct = (predicted.join(tdc, ["doc_id", "category"]).groupBy("category")
@@ -119,6 +149,8 @@ def _unit_vectors(w: DataFrame) -> DataFrame:
 SALT_BUCKETS = 16
 # Largest profile table (rows of key x term) that is broadcast to every task.
 BROADCAST_PROFILE_ROWS = 4_000_000
+# Target number of joined (document term, key) rows per scoring task.
+JOINED_ROWS_PER_TASK = 400_000
 
 
 def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKETS,
@@ -134,11 +166,19 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKE
     ``salt`` buckets by a hash of the document and each profile row is copied
     into every bucket, so a hot term is joined by ``salt`` tasks.
     """
-    from keelson.plans.storage import checkpointed
-
     spark = profiles.sparkSession
     profiles = checkpointed(spark, profiles)
-    if profiles.count() <= broadcast_rows:
+    stats = profiles.agg(F.count("*").alias("rows"), F.count_distinct("term_id").alias("terms")).first()
+    # The join multiplies each document row by the keys sharing its term, so the
+    # document side is spread by the expected join output, not by its own size
+    # (which is what AQE would go by): about JOINED_ROWS_PER_TASK joined rows
+    # per task, and never fewer tasks than the configured shuffle partitions.
+    x = checkpointed(spark, x)
+    keys_per_term = stats["rows"] / max(stats["terms"], 1)
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(base, min(100 * base, int(x.count() * keys_per_term / JOINED_ROWS_PER_TASK) + 1))
+    x = x.repartition(tasks, "doc_id")
+    if stats["rows"] <= broadcast_rows:
         joined = x.join(F.broadcast(profiles), "term_id")
     else:
         docs = x.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salt)))
@@ -149,6 +189,12 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKE
 
 def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
                 buckets: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Per-category unit centroid profiles and F1-tuned score thresholds (see ``_fit_rocchio``)."""
+    return _fit_rocchio(parse_once(qrels, vectors), train_docs, buckets)
+
+
+def _fit_rocchio(parsed: ParsedCorpus, train_docs: DataFrame,
+                 buckets: int = 100) -> tuple[DataFrame, DataFrame]:
     """Per-category unit centroid profiles and F1-tuned score thresholds.
 
     Returns (profiles: category, term_id, p) and (thresholds: category,
@@ -158,8 +204,8 @@ def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
     sum over at most ``buckets + 1`` rows per category, so no document list
     is ever sorted.
     """
-    dc = doc_categories(qrels).join(train_docs, "doc_id", "left_semi")
-    x = _unit_vectors(doc_term_weights(vectors)).join(train_docs, "doc_id", "left_semi")
+    dc = parsed.dc.join(train_docs, "doc_id", "left_semi")
+    x = _unit_vectors(parsed.w).join(train_docs, "doc_id", "left_semi")
     sums = dc.join(x, "doc_id").groupBy("category", "term_id").agg(F.sum("x").alias("s"))
     norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
     profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
@@ -183,7 +229,11 @@ def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
 
 def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
     """(doc_id, category, score) for every category whose threshold the document reaches."""
-    x = _unit_vectors(doc_term_weights(vectors))
+    return _predict(doc_term_weights(vectors), profiles, thresholds)
+
+
+def _predict(w: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
+    x = _unit_vectors(w)
     return (_cosines(x, profiles, "category").join(thresholds, "category")
             .filter(F.col("score") >= F.col("threshold")).select("doc_id", "category", "score"))
 
@@ -195,12 +245,13 @@ def category_classifier_training(qrels: DataFrame, vectors: DataFrame, folds: in
     documents (with a vector and at least one category) the numbers
     assigned, predicted and both, with precision, recall and F1.
     """
-    tdc, tdt = training_sets(qrels, vectors)
+    parsed = parse_once(qrels, vectors)
+    tdc, tdt = _training(parsed)
     labelled = tdt.select("doc_id").distinct()
     train = labelled.filter(~held_out("doc_id", folds))
     test = labelled.filter(held_out("doc_id", folds))
-    profiles, thresholds = fit_rocchio(qrels, vectors, train)
-    predicted = predict_categories(vectors, profiles, thresholds).join(test, "doc_id", "left_semi")
+    profiles, thresholds = _fit_rocchio(parsed, train)
+    predicted = _predict(parsed.w, profiles, thresholds).join(test, "doc_id", "left_semi")
     truth = tdc.join(test, "doc_id", "left_semi")
     n_train = tdc.join(train, "doc_id", "left_semi").groupBy("category").agg(F.count("*").alias("n_train"))
     assigned = truth.groupBy("category").agg(F.count("*").alias("n_assigned"))
@@ -232,8 +283,6 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
     checkpointed every round to keep the plan short. Returns (doc_id,
     cluster, similarity).
     """
-    from keelson.plans.storage import checkpointed
-
     x = checkpointed(spark, _unit_vectors(doc_term_weights(vectors)))
     docs = x.select("doc_id").distinct()
     seeds = (docs.withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
