@@ -154,7 +154,7 @@ JOINED_ROWS_PER_TASK = 400_000
 
 
 def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKETS,
-             broadcast_rows: int = BROADCAST_PROFILE_ROWS) -> DataFrame:
+             broadcast_rows: int = BROADCAST_PROFILE_ROWS, x_rows: int | None = None) -> DataFrame:
     """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
 
     The profile table (keys x vocabulary) is materialised once and counted.
@@ -164,7 +164,8 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKE
     Above the bound the join is shuffled on term id; because a few terms
     occur in almost every document, document rows are then spread over
     ``salt`` buckets by a hash of the document and each profile row is copied
-    into every bucket, so a hot term is joined by ``salt`` tasks.
+    into every bucket, so a hot term is joined by ``salt`` tasks. Callers
+    holding already materialised documents pass their row count as ``x_rows``.
     """
     spark = profiles.sparkSession
     profiles = checkpointed(spark, profiles)
@@ -173,10 +174,12 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKE
     # document side is spread by the expected join output, not by its own size
     # (which is what AQE would go by): about JOINED_ROWS_PER_TASK joined rows
     # per task, and never fewer tasks than the configured shuffle partitions.
-    x = checkpointed(spark, x)
+    if x_rows is None:
+        x = checkpointed(spark, x)
+        x_rows = x.count()
     keys_per_term = stats["rows"] / max(stats["terms"], 1)
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(base, min(100 * base, int(x.count() * keys_per_term / JOINED_ROWS_PER_TASK) + 1))
+    tasks = max(base, min(100 * base, int(x_rows * keys_per_term / JOINED_ROWS_PER_TASK) + 1))
     x = x.repartition(tasks, "doc_id")
     if stats["rows"] <= broadcast_rows:
         joined = x.join(F.broadcast(profiles), "term_id")
@@ -284,6 +287,7 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
     cluster, similarity).
     """
     x = checkpointed(spark, _unit_vectors(doc_term_weights(vectors)))
+    x_rows = x.count()
     docs = x.select("doc_id").distinct()
     seeds = (docs.withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
              .withColumn("cluster", F.row_number().over(Window.orderBy("h", "doc_id")).cast("int") - 1))
@@ -291,7 +295,7 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
                              .select("cluster", "term_id", F.col("x").alias("p")))
     assignment = None
     for _ in range(iterations):
-        sims = _cosines(x, centroids, "cluster")
+        sims = _cosines(x, centroids, "cluster", x_rows=x_rows)
         best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
         chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
                   .select("doc_id", "cluster", F.col("score").alias("similarity")))
