@@ -154,7 +154,8 @@ JOINED_ROWS_PER_TASK = 400_000
 
 
 def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKETS,
-             broadcast_rows: int = BROADCAST_PROFILE_ROWS, x_rows: int | None = None) -> DataFrame:
+             broadcast_rows: int = BROADCAST_PROFILE_ROWS, x_rows: int | None = None,
+             profiles_ready: bool = False) -> DataFrame:
     """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
 
     The profile table (keys x vocabulary) is materialised once and counted.
@@ -165,10 +166,12 @@ def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKE
     occur in almost every document, document rows are then spread over
     ``salt`` buckets by a hash of the document and each profile row is copied
     into every bucket, so a hot term is joined by ``salt`` tasks. Callers
-    holding already materialised documents pass their row count as ``x_rows``.
+    holding already materialised documents pass their row count as ``x_rows``,
+    and ``profiles_ready=True`` for an already materialised profile table.
     """
     spark = profiles.sparkSession
-    profiles = checkpointed(spark, profiles)
+    if not profiles_ready:
+        profiles = checkpointed(spark, profiles)
     stats = profiles.agg(F.count("*").alias("rows"), F.count_distinct("term_id").alias("terms")).first()
     # The join multiplies each document row by the keys sharing its term, so the
     # document side is spread by the expected join output, not by its own size
@@ -295,7 +298,7 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
                              .select("cluster", "term_id", F.col("x").alias("p")))
     assignment = None
     for _ in range(iterations):
-        sims = _cosines(x, centroids, "cluster", x_rows=x_rows)
+        sims = _cosines(x, centroids, "cluster", x_rows=x_rows, profiles_ready=True)
         best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
         chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
                   .select("doc_id", "cluster", F.col("score").alias("similarity")))
