@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,35 +26,25 @@ def ensure_absent(spark: SparkSession, paths: list[str]) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
-def configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``), if any."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; stateful jobs cannot run without one."""
-    root = configured_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
-    return root
+    """The shared folder for intermediate tables and streaming state.
+
+    ``spark.checkpoint.dir`` names it. Where that is unset, a folder under the
+    session's warehouse is used, which all executors share as well.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialises a DataFrame once and cuts its lineage.
+    """Materialises a DataFrame once, as Parquet in the shared folder, and cuts its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor does not force the inputs to be read again. Without a configured
-    folder the DataFrame is persisted (memory and disk) instead: results are
-    the same, but a lost executor recomputes its part from the inputs.
+    A lost executor never forces the inputs to be read again, and Spark knows
+    the true size of the table when it plans the joins that follow. The files
+    go when the application ends.
     """
-    root = configured_checkpoint_dir(spark)
-    if root is None:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    fs, p = _fs_path(spark, path)
+    fs.deleteOnExit(p)
+    return spark.read.schema(df.schema).parquet(path)
