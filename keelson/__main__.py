@@ -4,6 +4,7 @@ Examples:
     python -m keelson tracking-report --log reports.csv --out answers/
     python -m keelson relevance --qrels topics/ --vectors vectors/ --stems stems.txt --out relevance/
     python -m keelson ingest --log reports.csv --reports typed/ --quarantine bad/
+    python -m keelson most-tracked-vessel --log reports.csv --out answer/
 """
 
 from __future__ import annotations
@@ -17,6 +18,14 @@ from keelson.plans import jobs
 from keelson.plans.tracking_report import run_vessel_tracking_report
 
 
+#: Jobs that read one position log and write one folder.
+LOG_JOBS = {
+    "station-daily-traffic": jobs.run_station_daily_traffic, "most-tracked-vessel": jobs.run_most_tracked_vessel,
+    "two-station-speed": jobs.run_two_station_same_day_speed, "heading-course-gap": jobs.run_heading_course_gap,
+    "top-statuses": jobs.run_top_navigational_statuses, "dedupe": jobs.run_dedupe,
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keelson")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -35,6 +44,21 @@ def main(argv: list[str] | None = None) -> None:
         ingest.add_argument(f"--{name}", required=True)
     ingest.add_argument("--format", default="csv", help="csv (with header) or parquet")
 
+    for name, job in LOG_JOBS.items():
+        single = sub.add_parser(name, help=(job.__doc__ or "").splitlines()[0])
+        single.add_argument("--log", required=True)
+        single.add_argument("--out", required=True)
+        single.add_argument("--format", default="csv", help="csv (with header) or parquet")
+
+    quarantine = sub.add_parser("corpus-quarantine", help="corpus lines that can't be parsed, as a table")
+    for name in ("qrels", "vectors", "stems", "out"):
+        quarantine.add_argument(f"--{name}", required=True)
+    model = sub.add_parser("category-model", help="the naive Bayes category model, as a table")
+    for name in ("qrels", "vectors", "out"):
+        model.add_argument(f"--{name}", required=True)
+    for corpus_job in (quarantine, model):
+        corpus_job.add_argument("--format", default="text", help="text (line files) or parquet (line tables)")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keelson-{args.job}").getOrCreate()
     if args.job == "tracking-report":
@@ -45,6 +69,12 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"skipped_lines": skipped}))
     elif args.job == "ingest":
         jobs.run_ingest(spark, args.log, args.reports, args.quarantine, args.format)
+    elif args.job == "corpus-quarantine":
+        jobs.run_corpus_quarantine(spark, args.qrels, args.vectors, args.stems, args.out, args.format)
+    elif args.job == "category-model":
+        jobs.run_naive_bayes_model(spark, args.qrels, args.vectors, args.out, args.format)
+    else:
+        LOG_JOBS[args.job](spark, args.log, args.out, args.format)
 
 
 if __name__ == "__main__":

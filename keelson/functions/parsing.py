@@ -94,14 +94,14 @@ def to_report_ts(c: Column | str, trimmed: bool = False) -> Column:
     """
     t = _col(c) if trimmed else trim_space(c)
     clock = F.substring(t, 12, 8)
-    rest = F.substring(t, 20, 1 << 20)
+    rest = F.substr(t, F.lit(20))
     fraction_ok = (rest == "") | ((F.substring(rest, 1, 1) == ".") & (F.length(rest) >= 2)
-                                  & _only(F.substring(rest, 2, 1 << 20), DIGITS))
+                                  & _only(F.substr(rest, F.lit(2)), DIGITS))
     ok = (_day_prefix_ok(t) & F.substring(t, 11, 1).isin(" ", "T") & (F.length(clock) == 8)
           & (F.substring(t, 14, 1) == ":") & (F.substring(t, 17, 1) == ":")
           & (F.translate(clock, DIGITS, "") == "::") & fraction_ok
           & F.substring(t, 1, 10).try_cast("date").isNotNull())
-    return F.when(ok, F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 1 << 20))
+    return F.when(ok, F.concat(F.substring(t, 1, 10), F.lit(" "), F.substr(t, F.lit(12)))
                   .try_cast("timestamp_ntz"))
 
 
@@ -140,5 +140,5 @@ def token_weight(c: Column | str) -> Column:
     """Weight of a vector token: the decimal after the first ':'; missing or unreadable is 0."""
     tok = _col(c)
     colon = F.instr(tok, ":")
-    after_first_colon = F.when(colon > 0, F.substr(tok, colon + 1, F.lit(1 << 20)))
+    after_first_colon = F.when(colon > 0, F.substr(tok, colon + 1))
     return F.coalesce(to_decimal(after_first_colon), F.lit(0.0))

@@ -146,51 +146,19 @@ def _unit_vectors(w: DataFrame) -> DataFrame:
     return w.join(norms, "doc_id").select("doc_id", "term_id", (F.col("w") / F.col("norm")).alias("x"))
 
 
-SALT_BUCKETS = 16
-# Largest profile table (rows of key x term) that is broadcast to every task.
-BROADCAST_PROFILE_ROWS = 4_000_000
-# Target number of joined (document term, key) rows per scoring task.
-JOINED_ROWS_PER_TASK = 400_000
-
-
-def _cosines(x: DataFrame, profiles: DataFrame, key: str, salt: int = SALT_BUCKETS,
-             broadcast_rows: int = BROADCAST_PROFILE_ROWS, x_rows: int | None = None,
-             profiles_ready: bool = False) -> DataFrame:
+def _cosines(x: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
     """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
 
-    The profile table (keys x vocabulary) is materialised once and counted.
-    Within ``broadcast_rows`` it is broadcast: the document side keeps its
-    partitioning by document, so the per-(document, key) sums complete in
-    the task that holds the document, with no shuffle of the joined rows.
-    Above the bound the join is shuffled on term id; because a few terms
-    occur in almost every document, document rows are then spread over
-    ``salt`` buckets by a hash of the document and each profile row is copied
-    into every bucket, so a hot term is joined by ``salt`` tasks. Callers
-    holding already materialised documents pass their row count as ``x_rows``,
-    and ``profiles_ready=True`` for an already materialised profile table.
+    Profiles are packed into one row per term and stored, so Spark knows their
+    true size: it sends a small table to every task, and else joins by term,
+    splitting the documents of a term that occurs almost everywhere. The products
+    of a document are summed where they arise before anything is shuffled.
     """
     spark = profiles.sparkSession
-    if not profiles_ready:
-        profiles = checkpointed(spark, profiles)
-    stats = profiles.agg(F.count("*").alias("rows"), F.count_distinct("term_id").alias("terms")).first()
-    # The join multiplies each document row by the keys sharing its term, so the
-    # document side is spread by the expected join output, not by its own size
-    # (which is what AQE would go by): about JOINED_ROWS_PER_TASK joined rows
-    # per task, and never fewer tasks than the configured shuffle partitions.
-    if x_rows is None:
-        x = checkpointed(spark, x)
-        x_rows = x.count()
-    keys_per_term = stats["rows"] / max(stats["terms"], 1)
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(base, min(100 * base, int(x_rows * keys_per_term / JOINED_ROWS_PER_TASK) + 1))
-    x = x.repartition(tasks, "doc_id")
-    if stats["rows"] <= broadcast_rows:
-        joined = x.join(F.broadcast(profiles), "term_id")
-    else:
-        docs = x.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salt)))
-        copies = profiles.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        joined = docs.join(copies, ["term_id", "_salt"])
-    return joined.groupBy("doc_id", key).agg(F.sum(F.col("x") * F.col("p")).alias("score"))
+    packed = checkpointed(spark, profiles.groupBy("term_id").agg(F.collect_list(F.struct(key, "p")).alias("profiles")))
+    docs = x.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    return (docs.join(packed, "term_id").select("doc_id", "x", F.explode("profiles").alias("other"))
+            .groupBy("doc_id", F.col(f"other.{key}").alias(key)).agg(F.sum(F.col("x") * F.col("other.p")).alias("score")))
 
 
 def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
@@ -247,7 +215,8 @@ def _predict(w: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFr
 def category_classifier_training(qrels: DataFrame, vectors: DataFrame, folds: int = 5) -> DataFrame:
     """Trains the multi-label classifier on four folds and scores it on the held-out fold.
 
-    One row per category: its threshold, training documents, and on held-out
+    One row per category, also for those that no training document has (no
+    threshold, so never predicted): its threshold, training documents, and on held-out
     documents (with a vector and at least one category) the numbers
     assigned, predicted and both, with precision, recall and F1.
     """
@@ -257,14 +226,15 @@ def category_classifier_training(qrels: DataFrame, vectors: DataFrame, folds: in
     train = labelled.filter(~held_out("doc_id", folds))
     test = labelled.filter(held_out("doc_id", folds))
     profiles, thresholds = _fit_rocchio(parsed, train)
-    predicted = _predict(parsed.w, profiles, thresholds).join(test, "doc_id", "left_semi")
+    predicted = _predict(parsed.w.join(test, "doc_id", "left_semi"), profiles, thresholds)
     truth = tdc.join(test, "doc_id", "left_semi")
     n_train = tdc.join(train, "doc_id", "left_semi").groupBy("category").agg(F.count("*").alias("n_train"))
     assigned = truth.groupBy("category").agg(F.count("*").alias("n_assigned"))
     n_pred = predicted.groupBy("category").agg(F.count("*").alias("n_predicted"))
     correct = (predicted.join(truth, ["doc_id", "category"]).groupBy("category")
                .agg(F.count("*").alias("n_correct")))
-    out = (thresholds.join(n_train, "category", "left").join(assigned, "category", "left")
+    out = (tdc.select("category").distinct().join(thresholds, "category", "left")
+           .join(n_train, "category", "left").join(assigned, "category", "left")
            .join(n_pred, "category", "left").join(correct, "category", "left"))
     a, p, c = (F.coalesce(n, F.lit(0)) for n in ("n_assigned", "n_predicted", "n_correct"))
     precision = F.when(p > 0, c / p)
@@ -290,7 +260,6 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
     cluster, similarity).
     """
     x = checkpointed(spark, _unit_vectors(doc_term_weights(vectors)))
-    x_rows = x.count()
     docs = x.select("doc_id").distinct()
     seeds = (docs.withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
              .withColumn("cluster", F.row_number().over(Window.orderBy("h", "doc_id")).cast("int") - 1))
@@ -298,7 +267,7 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
                              .select("cluster", "term_id", F.col("x").alias("p")))
     assignment = None
     for _ in range(iterations):
-        sims = _cosines(x, centroids, "cluster", x_rows=x_rows, profiles_ready=True)
+        sims = _cosines(x, centroids, "cluster")
         best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
         chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
                   .select("doc_id", "cluster", F.col("score").alias("similarity")))

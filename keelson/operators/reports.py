@@ -21,6 +21,7 @@ from keelson.functions.parsing import (
     COURSE_NOT_AVAILABLE, HEADING_NOT_AVAILABLE, SPEED_NOT_AVAILABLE,
     to_decimal, to_integer, to_report_date, to_report_ts, trim_space, truncate_to_hour, wrap_angle,
 )
+from keelson.plans.storage import checkpointed
 from keelson.sources.tables import REPORT_COLUMNS
 
 TYPED_COLUMNS = [
@@ -191,9 +192,11 @@ def same_day_station_pairs(raw: DataFrame, a: int = STATION_A, b: int = STATION_
     """Every (report at a, report at b) pair of one vessel on one day.
 
     The output is m x n rows per vessel-day by definition; AQE splits a skewed
-    vessel-day across tasks.
+    vessel-day across tasks. The reports of both stations are stored once, so
+    the log is read and typed once for the two sides.
     """
-    days = _keyed_vessel_days(raw)
+    days = _keyed_vessel_days(raw).filter(station_number().isin(a, b))
+    days = checkpointed(raw.sparkSession, days.select("mmsi", "date", "station", "speedoverground"))
     left = days.filter(station_number() == F.lit(a)).select(
         "mmsi", "date", F.col("speedoverground").alias("sog_a"))
     right = days.filter(station_number() == F.lit(b)).select(
@@ -235,7 +238,8 @@ def two_station_same_day_speed(raw: DataFrame, a: int = STATION_A, b: int = STAT
     No join: per vessel-day sums and counts of speeds at each station give the
     mean over all m x n pairs exactly. Always one row; NULL without pairs.
     """
-    sums = speed_at_stations(_keyed_vessel_days(raw), a, b).groupBy("mmsi", "date").agg(*station_side_sums())
+    days = _keyed_vessel_days(raw).filter(station_number().isin(a, b))
+    sums = speed_at_stations(days, a, b).groupBy("mmsi", "date").agg(*station_side_sums())
     num, den = pair_weighted_mean(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
     return sums.agg((F.sum(num) / F.sum(F.when(den > 0, den))).alias("avg_sog"))
 
@@ -407,7 +411,9 @@ SLICE = "hour_slice"
 def _sliced(rows: DataFrame, order: list[str]) -> tuple[DataFrame, Window]:
     """Rows hash-partitioned by (vessel, hour of ts), and the window ordering each slice.
 
-    A busy vessel's reports are spread over as many tasks as it has hours;
+    A busy vessel's reports are spread over as many tasks as it has hours.
+    Callers collapse repeated rows first, so that a slice has no more rows than
+    an hour has different times at different stations.
     every per-slice window and the join back to per-slice facts reuse this
     one partitioning.
     """
@@ -430,7 +436,7 @@ def vessel_station_transitions(raw: DataFrame) -> DataFrame:
     """
     rows = (type_reports(raw)
             .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & F.col("station").isNotNull())
-            .select("mmsi", "ts", "station"))
+            .select("mmsi", "ts", "station").distinct())  # repeats are no transitions, but could fill a slice
     sliced, w = _sliced(rows, ["ts", "station"])
     local = sliced.select("mmsi", SLICE, "station", F.lag("station").over(w).alias("prev"),
                           F.row_number().over(w).alias("_pos"),
@@ -458,14 +464,14 @@ def vessel_track_segments(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     by the number of stations.
     """
     rows = (type_reports(raw).filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull())
-            .select("mmsi", "ts", "station"))
+            .groupBy("mmsi", "ts", "station").agg(F.count("*").alias("_same")))
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     sliced, w = _sliced(rows, ["ts"])
     gap = (F.col("ts") > F.lag("ts").over(w) + limit).cast("int")
     local = sliced.withColumn("_gap", F.coalesce(gap, F.lit(0))).withColumn(
         "_run", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     partial = local.groupBy("mmsi", SLICE, "_run").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"),
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("_same").alias("n"),
         F.collect_set("station").alias("stations"))
     in_time = Window.partitionBy("mmsi").orderBy(SLICE, "_run")
     previous_end = F.lag("end_ts").over(in_time)
@@ -508,28 +514,29 @@ def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
     rows = (type_reports(raw)
             .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
                     & F.col("lon").isNotNull() & F.col("lat").isNotNull())
-            .select("mmsi", "date", "ts", "station", "lon", "lat"))
+            .groupBy("mmsi", "date", "ts", "station", "lon", "lat").agg(F.count("*").alias("_same")))
     order = [F.col("ts"), F.asc_nulls_first("station"), F.col("lon"), F.col("lat")]
     sliced, w = _sliced(rows, order)
     local = sliced.select(
-        "mmsi", SLICE, "date", "lon", "lat",
+        "mmsi", SLICE, "date", "lon", "lat", "_same",
         F.lag("date").over(w).alias("p_date"), F.lag("lon").over(w).alias("p_lon"),
         F.lag("lat").over(w).alias("p_lat"), F.row_number().over(w).alias("_pos"),
         F.lead("ts").over(w).isNull().alias("_is_last"))
     inner = local.filter(F.col("_pos") > 1)
     edge = _edge_window()
     firsts = (local.filter((F.col("_pos") == 1) | F.col("_is_last"))
-              .select("mmsi", "date", "lon", "lat", "_pos",
+              .select("mmsi", "date", "lon", "lat", "_same", "_pos",
                       F.lag("date").over(edge).alias("p_date"), F.lag("lon").over(edge).alias("p_lon"),
                       F.lag("lat").over(edge).alias("p_lat"))
               .filter(F.col("_pos") == 1))
-    cols = ["mmsi", "date", "lon", "lat", "p_date", "p_lon", "p_lat"]
+    cols = ["mmsi", "date", "lon", "lat", "_same", "p_date", "p_lon", "p_lat"]
     steps = inner.select(*cols).unionByName(firsts.select(*cols))
     leg = F.when(F.col("p_date") == F.col("date"),
                  great_circle_km(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon")))
     return steps.groupBy("mmsi", "date").agg(
-        F.count("*").alias("n_positions"), F.count(leg).alias("n_legs"),
-        F.coalesce(F.sum(leg), F.lit(0.0)).alias("track_km"), F.max(leg).alias("max_leg_km"))
+        F.sum("_same").alias("n_positions"), (F.count(leg) + F.sum(F.col("_same") - 1)).alias("n_legs"),
+        F.coalesce(F.sum(leg), F.lit(0.0)).alias("track_km"),
+        F.max(F.greatest(leg, F.when(F.col("_same") > 1, 0.0))).alias("max_leg_km"))
 
 
 # ----------------------------------------------------------- estimations

@@ -80,10 +80,11 @@ def merge_corpus_lines(spark: SparkSession, root: str, batch_id: str, qrels: Dat
     Lines may belong to documents seen before, in either input and in any
     order; only pairs not yet stored are added. Malformed lines of the batch
     are kept in the store's ``malformed`` table. Returns False, changing
-    nothing, when the batch id was merged before.
+    nothing, when the batch id was merged before; with ``files``, which the
+    caller knows to be new, the id doesn't matter.
     """
     store = VersionedStore(spark, root)
-    if store.has_batch(batch_id):
+    if files is None and store.has_batch(batch_id):
         return False
     version = store.last_version() + 1
     new_dc = doc_categories(qrels).join(store.deltas("doc_categories", DC_SCHEMA), ["doc_id", "category"],

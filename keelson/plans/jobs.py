@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import corpus, learning, reports
 from keelson.plans.storage import ensure_absent
-from keelson.sources.tables import LINE_COLUMNS, REPORT_COLUMNS, read_line_files, read_position_csv
+from keelson.sources.tables import LINE_COLUMNS, REPORT_COLUMNS, read_line_files, read_plain_lines, read_position_csv
 from keelson.sources.writers import write_bracketed, write_lines, write_table
 
 
@@ -25,10 +25,14 @@ def read_log(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return spark.read.format(fmt).load(path).select(*REPORT_COLUMNS)
 
 
-def read_corpus(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """A corpus input at ``path`` as a line table (file, line_no, line)."""
+def read_corpus(spark: SparkSession, path: str, fmt: str = "text", numbered: bool = False) -> DataFrame:
+    """A corpus input at ``path`` as a line table (file, line_no, line).
+
+    Numbering the lines of text files shuffles them, so only jobs that report
+    line numbers ask for it; others get NULL.
+    """
     if fmt == "text":
-        return read_line_files(spark, path)
+        return read_line_files(spark, path) if numbered else read_plain_lines(spark, path)
     return spark.read.format(fmt).load(path).select(*LINE_COLUMNS)
 
 
@@ -107,8 +111,8 @@ def run_corpus_quarantine(spark: SparkSession, qrels_path: str, vectors_path: st
                           out: str, fmt: str = "text") -> None:
     """Writes the corpus lines that cannot be parsed, with the reason, into a new folder."""
     ensure_absent(spark, [out])
-    bad = corpus.malformed_lines(read_corpus(spark, qrels_path, fmt), read_corpus(spark, vectors_path, fmt),
-                                 read_corpus(spark, stems_path, fmt))
+    bad = corpus.malformed_lines(*(read_corpus(spark, path, fmt, numbered=True)
+                                   for path in (qrels_path, vectors_path, stems_path)))
     write_table(bad, out)
 
 

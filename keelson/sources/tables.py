@@ -63,6 +63,12 @@ def read_position_csv(spark: SparkSession, path: str) -> DataFrame:
                         for c in REPORT_COLUMNS])
 
 
+def read_plain_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Reads text files as (file, line_no, line) with line_no NULL, for jobs that only need the lines."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"),
+                                        F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Reads text files (a file, folder or glob) as (file, line_no, line).
 

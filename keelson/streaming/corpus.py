@@ -3,8 +3,8 @@
 Both inputs are folders of arriving line files (file, line_no, line) read
 with an explicit schema; the dictionary is a static table. Each micro-batch
 of lines, from either input, is merged into the stored per-document pair
-state and counts by ``keelson.plans.incremental_relevance``, under the
-micro-batch id, so a document's categories and vector can arrive in any
+state and counts by ``keelson.plans.incremental_relevance``, under the ids of
+stream and micro-batch, so a document's categories and vector can arrive in any
 order and a replayed micro-batch changes nothing. Malformed lines are
 quarantined in the same store.
 """
@@ -37,8 +37,9 @@ def start_term_category_relevance(spark: SparkSession, qrels_source: str, vector
         try:
             qrels = batch.filter(F.col("input") == "qrels").drop("input")
             vectors = batch.filter(F.col("input") == "vectors").drop("input")
-            merge_corpus_lines(batch.sparkSession, store_root, f"microbatch-{batch_id}", qrels, vectors,
-                               stem_lines)
+            # Another stream on the same store counts its micro-batches from 0 as well.
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            merge_corpus_lines(batch.sparkSession, store_root, f"{stream}-{batch_id}", qrels, vectors, stem_lines)
         finally:
             batch.unpersist()
 

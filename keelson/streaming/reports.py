@@ -6,8 +6,8 @@ checkpoint and run without a watermark, so no report is dropped however late
 it arrives; their state is one row per key (station-day, vessel, hour and
 status, vessel-day), which grows with the key space, not with the rows.
 Each micro-batch's updated rows are published into a versioned table
-(``keelson.plans.state``) under the micro-batch id, so a replayed
-micro-batch after a restart changes nothing.
+(``keelson.plans.state``). They are totals, so a micro-batch that is replayed
+after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.parsing import truncate_to_hour
 from keelson.operators.reports import (
-    STATION_A, STATION_B, pair_weighted_mean, speed_at_stations, station_side_sums, type_reports,
+    STATION_A, STATION_B, pair_weighted_mean, speed_at_stations, station_number,
+    station_side_sums, type_reports,
 )
 from keelson.plans.state import VersionedStore
-from keelson.sources.tables import REPORT_COLUMNS
+from keelson.plans.storage import path_exists
+from keelson.sources.tables import OPTIONAL_COLUMNS, REPORT_COLUMNS
 
-RAW_SCHEMA = ", ".join(f"{c} string" for c in REPORT_COLUMNS)
 STATION_DAY_SCHEMA = "station string, date date, n_positions bigint"
 VESSEL_COUNTS_SCHEMA = "mmsi string, n_positions bigint"
 STATUS_HOURLY_SCHEMA = "window_start timestamp_ntz, status string, n_positions bigint"
@@ -34,12 +35,25 @@ VESSEL_DAY_SPEED_SCHEMA = "mmsi string, date date, n_a bigint, s_a double, n_b b
 
 def read_report_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw reports from files arriving in ``source`` (Parquet, or CSV with a header)."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """Raw reports from files arriving in ``source`` (Parquet, or CSV with a header).
+
+    CSV columns are bound by name. Their order is taken from the files that are there at the
+    start, and a later file with another header fails the stream instead of being misread.
+    In an empty folder the log's own column order is expected.
+    """
+    columns = REPORT_COLUMNS
+    if fmt == "csv" and path_exists(spark, source):
+        columns = spark.read.option("header", True).csv(source).columns or REPORT_COLUMNS
+        missing = [c for c in REPORT_COLUMNS if c not in columns and c not in OPTIONAL_COLUMNS]
+        if missing:
+            raise ValueError(f"position log {source} lacks columns {missing}")
+    reader = spark.readStream.schema(", ".join(f"`{c}` string" for c in columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).csv(source).select(*REPORT_COLUMNS)
+        raw = reader.option("header", True).option("enforceSchema", False).csv(source)
+        return raw.select(*[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c)
+                            for c in REPORT_COLUMNS])
     return reader.format(fmt).load(source).select(*REPORT_COLUMNS)
 
 
@@ -65,15 +79,12 @@ def publish_updates(store_root: str, table: str, keys: list[str]):
 
     In update mode each micro-batch holds the new totals of the keys it
     touched; the stored snapshot keeps its other keys (NULL keys match NULL
-    keys) and takes the new rows. The micro-batch id is committed with the
-    snapshot, so a replayed micro-batch is skipped.
+    keys) and takes the new rows. A micro-batch that is replayed after a crash
+    publishes its totals again: they replace themselves.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = VersionedStore(spark, store_root)
-        tag = f"microbatch-{batch_id}"
-        if store.has_batch(tag):
-            return
         batch = batch.persist()
         try:
             version = store.last_version() + 1
@@ -81,7 +92,7 @@ def publish_updates(store_root: str, table: str, keys: list[str]):
             same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
             kept = current.join(batch, same_key, "left_anti")
             store.write(table, version, kept.unionByName(batch))
-            store.commit(version, tag)
+            store.commit(version, f"microbatch-{batch_id}")
         finally:
             batch.unpersist()
     return publish
@@ -135,7 +146,7 @@ def start_two_station_speed(spark: SparkSession, source: str, store_root: str, c
     """
     typed = (type_reports(read_report_stream(spark, source, fmt))
              .filter(F.col("mmsi").isNotNull() & F.col("date").isNotNull()))
-    agg = speed_at_stations(typed, a, b).groupBy("mmsi", "date").agg(*station_side_sums())
+    agg = speed_at_stations(typed.filter(station_number().isin(a, b)), a, b).groupBy("mmsi", "date").agg(*station_side_sums())
     return _start_aggregate(agg, store_root, "vessel_day_speed", ["mmsi", "date"], checkpoint, available_now)
 
 

@@ -12,6 +12,7 @@ from keelson.plans.batches import (
 from keelson.plans.incremental_relevance import merge_corpus_files, stored_malformed_lines, stored_relevance
 from keelson.plans.state import VersionedStore
 from keelson.streaming import reports as report_stream
+from keelson.streaming.corpus import start_term_category_relevance
 
 
 def _rows(df):
@@ -87,3 +88,52 @@ def test_stream_counts_survive_restart(spark, scratch):
     report_stream.start_two_station_speed(spark, landing, speed, os.path.join(scratch, "ck2")).awaitTermination()
     expected = reports.two_station_same_day_speed(raw).first()[0]
     assert abs(report_stream.two_station_speed_result(spark, speed).first()[0] - expected) < 1e-9
+
+
+def test_new_files_under_a_used_batch_id_are_merged(spark, scratch):
+    qrels = line_table(spark, CATEGORY_LINES, "topics.qrels")
+    v1, v2 = line_table(spark, VECTOR_LINES[:3], "a.dat"), line_table(spark, VECTOR_LINES[3:], "b.dat")
+    stems, root = line_table(spark, STEM_LINES, "stems.txt"), os.path.join(scratch, "relevance")
+    assert merge_corpus_files(spark, root, "daily", qrels, v1, stems)
+    assert merge_corpus_files(spark, root, "daily", qrels, v2, stems)
+    assert not merge_corpus_files(spark, root, "daily", qrels, v2, stems)
+    assert {r[0] for r in corpus.relevance_lines(stored_relevance(spark, root)).collect()} == RELEVANCE_LINES
+
+
+def test_stream_resumes_after_a_crash_before_the_commit(spark, scratch):
+    raw, _ = positions(spark, scratch)
+    landing, ckpt, store = (os.path.join(scratch, n) for n in ("landing", "ckpt", "store"))
+    raw.write.parquet(landing)
+    report_stream.start_station_day_counts(spark, landing, store, ckpt).awaitTermination()
+    # As if the run had died after storing its totals: Spark doesn't know yet that batch 0 is done.
+    for name in os.listdir(os.path.join(ckpt, "commits")):
+        os.remove(os.path.join(ckpt, "commits", name))
+    report_stream.start_station_day_counts(spark, landing, store, ckpt).awaitTermination()
+    # A new checkpoint on the old store starts from the first file again.
+    report_stream.start_station_day_counts(spark, landing, store, ckpt + "-2").awaitTermination()
+    got = report_stream.published(spark, store, "station_day_counts", report_stream.STATION_DAY_SCHEMA)
+    assert _rows(got) == _counts(raw)
+
+
+def test_new_corpus_stream_on_an_old_store_loses_nothing(spark, scratch):
+    stems, store = line_table(spark, STEM_LINES, "stems.txt"), os.path.join(scratch, "store")
+    for i, part in enumerate((VECTOR_LINES[:3], VECTOR_LINES[3:])):
+        q, v = (os.path.join(scratch, f"{n}{i}") for n in ("qrels", "vectors"))
+        line_table(spark, CATEGORY_LINES, f"topics{i}.qrels").write.parquet(q)
+        line_table(spark, part, f"{i}.dat").write.parquet(v)
+        start_term_category_relevance(spark, q, v, stems, store, os.path.join(scratch, f"c{i}")).awaitTermination()
+    assert {r[0] for r in corpus.relevance_lines(stored_relevance(spark, store)).collect()} == RELEVANCE_LINES
+
+
+def test_streamed_csv_is_read_by_column_name(spark, scratch):
+    raw, path = positions(spark, scratch)
+    expected = _rows(reports.type_reports(raw))
+    landing = os.path.join(scratch, "reordered")
+    raw.select(*reversed(raw.columns)).write.option("header", True).csv(landing)
+    seven = os.path.join(scratch, "seven")
+    os.mkdir(seven)
+    os.link(path, os.path.join(seven, "log.csv"))
+    for i, source in enumerate((landing, seven)):
+        out = os.path.join(scratch, f"typed{i}")
+        report_stream.start_ingest(spark, source, out, os.path.join(scratch, f"k{i}"), "csv").awaitTermination()
+        assert _rows(spark.read.parquet(out).select(*reports.type_reports(raw).columns)) == expected

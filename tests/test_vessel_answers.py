@@ -1,0 +1,81 @@
+"""Vessel queries with answers worked out by hand. All reports are invented for the tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from keelson.__main__ import main
+from keelson.operators import learning, reports
+from keelson.sources.tables import REPORT_COLUMNS
+
+from examples import CATEGORY_LINES, STEM_LINES, VECTOR_LINES, line_table, positions
+
+
+def _log(spark, rows):
+    """Reports given as (time on 2024-04-15, station, mmsi, speed)."""
+    values = [(f"2024-04-15 {t}", s, m, "1.0", "50.0", v, "90.0", "90", "0") for t, s, m, v in rows]
+    return spark.createDataFrame(values, ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.fixture()
+def busy(spark):
+    # One vessel sends most rows, repeated many times within one hour.
+    repeats = [("08:00:00", "8006", "1", "5.0")] * 200 + [("08:10:00", "10003", "1", "7.0")] * 100
+    return _log(spark, repeats + [("09:30:00", "8006", "1", "9.0"), ("08:00:00", "8006", "2", "3.0")])
+
+
+def test_transitions(busy):
+    assert _rows(reports.vessel_station_transitions(busy)) == [("10003", "8006", 1, 1), ("8006", "10003", 1, 1)]
+
+
+def test_segments(busy):
+    got = [(r["mmsi"], r["segment_no"], r["n_positions"], r["n_stations"])
+           for r in reports.vessel_track_segments(busy).collect()]
+    assert sorted(got) == [("1", 1, 300, 2), ("1", 2, 1, 1), ("2", 1, 1, 1)]
+
+
+def test_track_length_counts_repeats(busy):
+    got = {r["mmsi"]: (r["n_positions"], r["n_legs"], r["track_km"], r["max_leg_km"])
+           for r in reports.vessel_daily_track_length(busy).collect()}
+    assert got == {"1": (301, 300, 0.0, 0.0), "2": (1, 0, 0.0, None)}
+
+
+def test_station_pairs(spark):
+    log = _log(spark, [("08:00:00", "8006", "1", "2.0"), ("09:00:00", "08006", "1", "4.0"), ("10:00:00", "10003", "1", "6.0"),
+                       ("10:00:00", "10001", "1", "99.0"), ("10:00:00", "10003", "2", "50.0")])
+    pairs = [(r["mmsi"], r["sog_a"], r["sog_b"]) for r in reports.same_day_station_pairs(log).collect()]
+    assert sorted(pairs) == [("1", 2.0, 6.0), ("1", 4.0, 6.0)]
+    assert reports.two_station_same_day_speed(log).first()[0] == pytest.approx(4.5)
+    overlap = {tuple(r)[:2]: tuple(r)[2:] for r in reports.station_pair_overlap(log).collect()}
+    assert overlap == {(8006, 10001): (1, 1), (8006, 10003): (1, 1), (10001, 10003): (1, 1)}
+
+
+def test_classifier_reports_categories_found_only_in_held_out_documents(spark):
+    ids = [str(i) for i in range(40)]
+    held = {r[0] for r in spark.createDataFrame([(i,) for i in ids], "d string").where(learning.held_out("d")).collect()}
+    # Every document has the term 10, so its profile row meets all of them.
+    vectors = line_table(spark, [f"{i} 10:0.5 {20 + int(i) % 3}:0.4" for i in ids])
+    qrels = line_table(spark, [f"{'RARE' if i in held else 'MAIN'} {i} 1" for i in ids])
+    got = {r["category"]: r for r in learning.category_classifier_training(qrels, vectors).collect()}
+    assert held and got.keys() == {"MAIN", "RARE"}
+    assert got["RARE"]["threshold"] is None and got["RARE"]["n_assigned"] == len(held)
+
+
+def test_command_line(spark, scratch):
+    _, log = positions(spark, scratch)
+    main(["most-tracked-vessel", "--log", log, "--out", f"{scratch}/vessel"])
+    assert [r[0] for r in spark.read.text(f"{scratch}/vessel").collect()] == ["[111,4]"]
+    main(["dedupe", "--log", log, "--out", f"{scratch}/deduped"])
+    assert spark.read.parquet(f"{scratch}/deduped").count() == 9
+    for name, lines in (("qrels", CATEGORY_LINES + ["ALONE"]), ("vectors", VECTOR_LINES), ("stems", STEM_LINES)):
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.write("\n".join(lines))
+    inputs = [x for n in ("qrels", "vectors", "stems") for x in (f"--{n}", f"{scratch}/{n}.txt")]
+    main(["corpus-quarantine", *inputs, "--out", f"{scratch}/bad"])
+    assert [(r["line"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("ALONE", 8)]
+    main(["category-model", *inputs[:4], "--out", f"{scratch}/model"])
+    assert spark.read.parquet(f"{scratch}/model").count() > 0
