@@ -4,8 +4,8 @@ A source with a target of 1.4 times its size gives each of its documents once, a
 four in ten a second time. Which ones, the cube method decides: every document starts
 with the probability 0.4, and probabilities are moved in directions that keep the
 expected numbers of tokens and of documents as they are, until each is 0 or 1. The
-few that no such move can settle meet those of other tasks in a next pass; the
-last two or so of a source then land where its tokens stay nearest to the target.
+few that no such move can settle meet those of other tasks in a next pass, with some that were kept
+back for the end. There the last ones land where a source's tokens stay nearest to its target.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from keelson.plans.storage import checkpointed
 MOST_COPIES = 3
 #: Documents that one task settles together.
 ROWS_PER_TASK = 50_000
+#: Documents that each task leaves for the last pass.
+RESERVE = 64
 
 
 def word_count(text: Column) -> Column:
@@ -82,11 +84,11 @@ def settle(chances: np.ndarray, sizes: np.ndarray, seed: int, eps: float = 1e-9)
     return np.round(chances, 12)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, flips: int = 4) -> np.ndarray:
-    """Rounds the last few, then turns over up to ``flips`` documents, each if that brings the tokens nearer."""
+def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rounds the last few, then turns over one document after another while that brings the tokens nearer."""
     out = np.round(chances)
     missing = (chances - out) @ sizes
-    for _ in range(flips):
+    for _ in range(len(out)):
         gains = sizes * (1 - 2 * out)
         best = np.argmin(np.abs(missing - gains))
         if abs(missing - gains[best]) >= abs(missing):
@@ -95,13 +97,15 @@ def land(chances: np.ndarray, sizes: np.ndarray, flips: int = 4) -> np.ndarray:
     return out
 
 
-def _pass(rows: DataFrame, last: bool) -> DataFrame:
-    """Settles the rows of each (source, part) together, in the order of ``draw``."""
+def _pass(rows: DataFrame, last: bool, reserve: int) -> DataFrame:
+    """Settles the rows of each (source, part) together, in the order of ``draw``; all but the last pass spare the first."""
     def run(groups: pa.Table) -> pa.Table:
         order = groups.sort_by([("draw", "ascending"), ("row", "ascending"), ("size", "ascending")])
         sizes = order["size"].to_numpy()
-        chances = settle(order["chance"].to_numpy(), sizes, order["draw"][0].as_py() & 0xFFFFFFFF)
-        chances = land(chances, sizes) if last else chances
+        chances, seed = order["chance"].to_numpy().copy(), order["draw"][0].as_py() & 0xFFFFFFFF
+        spared = 0 if last else reserve
+        chances[spared:] = settle(chances[spared:], sizes[spared:], seed)
+        chances = land(chances, sizes + 0.0) if last else chances
         return order.set_column(order.schema.get_field_index("chance"), "chance", pa.array(chances))
 
     return rows.groupBy("source", "part").applyInArrow(run, rows.schema)
@@ -113,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPI
 
     size counts words; ``row`` is a hash of the document's id, text and source, by which the input can be
     joined. Targets are those of ``source_targets``. copies is 0 to ``most``; a source's copies times
-    sizes add up to its target but for about one document. Equal input gives equal copies, in
+    sizes add up to its target as nearly as whole documents allow. Equal input gives equal copies, in
     any order of rows; of wholly equal rows each is drawn for itself. Null texts have size 0, and a null source is a
     source. Sources of size 0 have target 0, and their documents are taken once, as they cost nothing.
     """
@@ -132,14 +136,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPI
             .select("doc_id", "row", "size", "source", "source_size", "target", draw.alias("draw"),
                     F.floor("ratio").alias("whole"), (F.col("ratio") - F.floor("ratio")).alias("chance"),
                     F.pmod(F.xxhash64("draw", "doc_id"), F.col("parts")).alias("part")))
+    reserve = min(RESERVE, rows_per_task // 10)
     between, settled, parts = "chance > 0 and chance < 1", [], (plan.agg(F.max("rows")).first()[0] or 0) / rows_per_task
     while True:
-        rows = checkpointed(spark, _pass(rows, last=parts <= 1))
+        rows = checkpointed(spark, _pass(rows, parts <= 1, reserve))
         if parts <= 1:
             settled.append(rows)
             break
         settled.append(rows.where(f"not ({between})"))
-        parts /= rows_per_task / 2  # at most two of a part are left
+        parts *= (reserve + 2) / rows_per_task  # so many of a part are left at most
         rows = rows.where(between).withColumn("part", F.pmod(F.col("draw"), F.lit(int(np.ceil(parts)))))
     out = settled[0]
     for more in settled[1:]:
