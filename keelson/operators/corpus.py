@@ -243,9 +243,8 @@ def top_categories_per_stem(relevance: DataFrame, k: int = 3) -> DataFrame:
 
 # ----------------------------------------------------------- related sets
 
-def category_similarity(qrels: DataFrame) -> DataFrame:
-    """Jaccard index of the document sets of every two categories sharing a document."""
-    dc = doc_categories(qrels)
+def _category_pairs(dc: DataFrame) -> DataFrame:
+    """(category_a, category_b, n_both, n_a, n_b) of every two categories sharing a document."""
     sizes = dc.groupBy("category").agg(F.count("*").alias("n"))
     a = dc.withColumnRenamed("category", "category_a")
     b = dc.withColumnRenamed("category", "category_b")
@@ -253,8 +252,26 @@ def category_similarity(qrels: DataFrame) -> DataFrame:
             .groupBy("category_a", "category_b").agg(F.count("*").alias("n_both")))
     sa = sizes.select(F.col("category").alias("category_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("category").alias("category_b"), F.col("n").alias("n_b"))
-    return (both.join(sa, "category_a").join(sb, "category_b")
-            .select("category_a", "category_b", "n_both", jaccard("n_both", "n_a", "n_b").alias("jaccard")))
+    return both.join(sa, "category_a").join(sb, "category_b")
+
+
+def category_similarity(qrels: DataFrame) -> DataFrame:
+    """Jaccard index of the document sets of every two categories sharing a document."""
+    return _category_pairs(doc_categories(qrels)).select(
+        "category_a", "category_b", "n_both", jaccard("n_both", "n_a", "n_b").alias("jaccard"))
+
+
+def category_pair_lift(qrels: DataFrame) -> DataFrame:
+    """How much more often two categories are assigned together than if they were independent.
+
+    expected_both is the number of shared documents under independence, and
+    lift the actual number over it; 1 means independence.
+    """
+    dc = doc_categories(qrels)
+    documents = dc.select("doc_id").distinct().agg(F.count("*")).scalar()
+    pairs = _category_pairs(dc).withColumn("expected_both", F.col("n_a") * F.col("n_b") / documents)
+    return pairs.select("category_a", "category_b", "n_both", "expected_both",
+                        (F.col("n_both") / F.col("expected_both")).alias("lift"))
 
 
 def category_stem_jaccard(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:

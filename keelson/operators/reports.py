@@ -500,6 +500,30 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def station_reception_range(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """How far each station of ``stations`` (station, lon, lat as text) hears.
+
+    n_positions counts the station's reports with a valid position, repeats
+    included; the distances are percentiles and the maximum in kilometres, NULL
+    without such reports or without a valid place of the station. Percentiles are
+    estimated with a rank error of at most 1/10000.
+    """
+    def valid(df: DataFrame) -> Column:
+        return df["lon"].between(-180, 180) & df["lat"].between(-90, 90)
+
+    typed = type_reports(raw)
+    heard = typed.filter(valid(typed)).select(station_number().alias("no"), "lon", "lat")
+    places = stations.select("station", station_number().alias("no"), to_decimal("lon").alias("lon"),
+                             to_decimal("lat").alias("lat"))
+    places = places.select("station", "no", F.when(valid(places), F.struct("lat", "lon")).alias("at"))
+    km = F.when(F.col("at").isNotNull(), great_circle_km(F.col("at.lat"), F.col("at.lon"), F.col("lat"), F.col("lon")))
+    ranges = heard.join(places, "no").groupBy("station").agg(
+        F.count("*").alias("n"), F.percentile_approx(km, [0.5, 0.95], 10000).alias("q"), F.max(km).alias("max_km"))
+    return places.join(ranges, "station", "left").select(
+        "station", F.coalesce("n", F.lit(0)).alias("n_positions"), F.col("q")[0].alias("p50_km"),
+        F.col("q")[1].alias("p95_km"), "max_km")
+
+
 def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
     """Per vessel and day: positioned reports, legs, track length and longest leg (km).
 

@@ -30,6 +30,10 @@ def _all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
     return _qrels(spark, data_dir), _vectors(spark, data_dir), _stems(spark, data_dir)
 
 
+def category_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.category_pair_lift(_qrels(spark, data_dir))
+
+
 def parse_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_topic_assignments(_qrels(spark, data_dir))
 

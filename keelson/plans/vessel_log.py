@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import reports as ops
 from keelson.plans.tracking_report import vessel_tracking_report as _tracking_report
-from keelson.sources.tables import read_reports
+from keelson.sources.tables import AIS_STATIONS, read_reports, read_table
 
 
 def ingest_ais_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +137,10 @@ def vessel_track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_track_segments(read_reports(spark, data_dir))
 
 
+def station_reception_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.station_reception_range(read_reports(spark, data_dir), read_table(spark, data_dir, AIS_STATIONS))
+
+
 def vessel_daily_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_daily_track_length(read_reports(spark, data_dir))
 

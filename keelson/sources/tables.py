@@ -20,6 +20,7 @@ OPTIONAL_COLUMNS = ("lon", "lat")
 LINE_COLUMNS = ["file", "line_no", "line"]
 
 AIS_REPORTS = "ais_reports"
+AIS_STATIONS = "ais_stations"
 TOPIC_QRELS = "topic_qrels"
 TERM_VECTORS = "term_vectors"
 STEM_DICT = "stem_dict"

@@ -1,11 +1,11 @@
-"""Vessel queries with answers worked out by hand. All reports are invented for the tests."""
+"""Queries and jobs with answers worked out by hand. All reports are invented for the tests."""
 
 from __future__ import annotations
 
 import pytest
 
 from keelson.__main__ import main
-from keelson.operators import learning, reports
+from keelson.operators import corpus, learning, reports
 from keelson.sources.tables import REPORT_COLUMNS
 
 from examples import CATEGORY_LINES, STEM_LINES, VECTOR_LINES, line_table, positions
@@ -79,3 +79,17 @@ def test_command_line(spark, scratch):
     assert [(r["line"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("ALONE", 8)]
     main(["category-model", *inputs[:4], "--out", f"{scratch}/model"])
     assert spark.read.parquet(f"{scratch}/model").count() > 0
+
+
+def test_reception_range(spark):
+    log = _log(spark, [("08:00:00", "8006", "1", "2.0"), ("08:00:00", "08006", "2", "2.0"), ("08:00:00", "7", "2", "2.0")])
+    places = spark.createDataFrame([("8006", "2.0", "50.0"), ("7", None, None), ("9", "1", "1")],
+                                   "station string, lon string, lat string")
+    got = {r["station"]: tuple(r)[1:] for r in reports.station_reception_range(log, places).collect()}
+    assert got["7"] == (1, None, None, None) and got["9"] == (0, None, None, None)
+    assert got["8006"][0] == 2 and got["8006"][1:] == pytest.approx([71.475] * 3, abs=0.01)  # a degree at 50 north
+
+
+def test_category_pair_lift(spark):
+    lines = ["A 1 1", "A 2 1", "B 1 1", "B 1 1", "B 3 1", "C 4 1"]
+    assert _rows(corpus.category_pair_lift(line_table(spark, lines))) == [("A", "B", 1, 1.0, 1.0)]
