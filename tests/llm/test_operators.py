@@ -10,7 +10,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from keelson.llm import (decontaminate, language, mixture, neighbours, quality, repeats, shards, simhash,
                          tokens, urls)
