@@ -45,7 +45,10 @@ def type_reports(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     zone, and the five numeric fields are decimals (not-available codes such as
     102.3, 360 and 511 stay ordinary numbers). Untypeable text becomes NULL.
     Columns named in ``keep`` are carried along unchanged after the typed ones.
+    Reports that are typed already, as in a stored table, are taken as they are.
     """
+    if "ts" in raw.columns:
+        return raw.select(*TYPED_COLUMNS, *(keep or []))
     # The trimmed timestamp text is its own projection, computed once and
     # shared by the day and the timestamp instead of trimmed in each.
     texts = raw.select(*raw.columns, trim_space("timestamp").alias("_ts_text"))
@@ -278,14 +281,17 @@ def station_pair_overlap(raw: DataFrame) -> DataFrame:
 
 
 def cross_station_receptions(raw: DataFrame) -> DataFrame:
-    """Distinct reports (mmsi, ts) heard by both stations of each raw station-text pair."""
-    heard = (type_reports(raw)
-             .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & F.col("station").isNotNull())
-             .select("mmsi", "ts", "station").distinct())
-    a = heard.withColumnRenamed("station", "station_a")
-    b = heard.withColumnRenamed("station", "station_b")
-    return (a.join(b, ["mmsi", "ts"]).filter(F.col("station_a") < F.col("station_b"))
-            .groupBy("station_a", "station_b").agg(F.count("*").alias("n_shared")))
+    """Distinct reports (mmsi, ts) heard by both stations of each raw station-text pair.
+
+    Reports are counted by the set of stations that heard them. There are few
+    such sets, so pairs are only built for those, and the log is shuffled once.
+    """
+    heard = type_reports(raw).filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & F.col("station").isNotNull())
+    sets = (heard.groupBy("mmsi", "ts").agg(F.array_sort(F.collect_set("station")).alias("stations"))
+            .filter(F.size("stations") > 1).groupBy("stations").agg(F.count("*").alias("n")))
+    firsts = sets.select("stations", "n", F.posexplode("stations").alias("i", "station_a"))
+    pairs = firsts.select("station_a", "n", F.explode(F.slice("stations", F.col("i") + 2, F.size("stations"))).alias("station_b"))
+    return pairs.groupBy("station_a", "station_b").agg(F.sum("n").alias("n_shared"))
 
 
 # ----------------------------------------------------------------- angles
@@ -524,6 +530,60 @@ def station_reception_range(raw: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("q")[1].alias("p95_km"), "max_km")
 
 
+def station_outages(raw: DataFrame) -> DataFrame:
+    """When each station heard nothing for over an hour, and how many reports others heard meanwhile.
+
+    The log runs from its first to its last ts, and so does the watch on each
+    station. No gap of over an hour fits within one clock hour, so gaps are
+    looked for between the first and last ts of a station's hours, however many
+    reports these have. ``n_elsewhere`` counts repeated rows too.
+    """
+    heard = (type_reports(raw).select(station_number().alias("station"), "ts")
+             .filter(F.col("station").isNotNull() & F.col("ts").isNotNull())
+             .groupBy("station", "ts").agg(F.count("*").alias("n")))
+    heard = checkpointed(raw.sparkSession, heard.withColumn("hour", truncate_to_hour("ts")))
+    hours = heard.groupBy("station", "hour").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    begin, end = heard.agg(F.min("ts")).scalar(), heard.agg(F.max("ts")).scalar()
+    previous = F.lag("last").over(Window.partitionBy("station").orderBy("hour"))
+    between = (hours.select("station", previous.alias("previous"), "first")
+               .select("station", F.coalesce("previous", begin).alias("start_ts"), F.col("first").alias("end_ts")))
+    tails = hours.groupBy("station").agg(F.max("last").alias("start_ts")).withColumn("end_ts", end)
+    an_hour = F.make_dt_interval(F.lit(0), F.lit(1))
+    outages = between.unionByName(tails).filter(F.col("end_ts") > F.col("start_ts") + an_hour)
+    # Each outage meets the reports of its own hours only.
+    span = F.sequence(truncate_to_hour("start_ts"), truncate_to_hour("end_ts"), an_hour)
+    others = heard.select(F.col("station").alias("other"), "ts", "n", "hour")
+    meanwhile = ((F.col("other") != F.col("station")) & (F.col("ts") > F.col("start_ts")) & (F.col("ts") < F.col("end_ts")))
+    return (outages.withColumn("hour", F.explode(span)).join(others, "hour", "left")
+            .groupBy("station", "start_ts", "end_ts")
+            .agg(F.coalesce(F.sum(F.when(meanwhile, F.col("n"))), F.lit(0)).alias("n_elsewhere")))
+
+
+def vessel_density_map(raw: DataFrame) -> DataFrame:
+    """Distinct reports and vessels per cell of a hundredth of a degree.
+
+    A cell is named by its lower corner in hundredths of a degree. Positions
+    are cut as the decimals they are written as, so '37.05' is in cell 3705. A
+    report repeated or heard by several stations counts once in a cell.
+    """
+    def cell(name: str) -> Column:
+        return F.floor(F.col(name).cast("decimal(24,18)") * 100).cast("int").alias(f"{name}_cell")
+
+    placed = type_reports(raw).filter(
+        F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
+        & F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+    distinct = placed.select(cell("lon"), cell("lat"), "mmsi", "ts").distinct()
+    per_vessel = distinct.groupBy("lon_cell", "lat_cell", "mmsi").agg(F.count("*").alias("n"))
+    return per_vessel.groupBy("lon_cell", "lat_cell").agg(
+        F.sum("n").alias("n_reports"), F.count("*").alias("n_vessels"))
+
+
+def stored_days(stored: DataFrame) -> DataFrame:
+    """Per day of a typed report table: its rows, and its first and last ts; rows without a day are one."""
+    return stored.groupBy("date").agg(F.count("*").alias("n_positions"), F.min("ts").alias("first_ts"),
+                                      F.max("ts").alias("last_ts"))
+
+
 def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
     """Per vessel and day: positioned reports, legs, track length and longest leg (km).
 

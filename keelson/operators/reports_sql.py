@@ -253,3 +253,24 @@ VESSEL_TRACK_SEGMENTS_SQL = WITH_TYPED + (
     "SELECT mmsi, CAST(segment_no AS INTEGER) AS segment_no, min(ts) AS start_ts, max(ts) AS end_ts, "
     "count(*) AS n_positions, count(DISTINCT station) AS n_stations FROM g GROUP BY 1, 2"
 )
+
+STATION_OUTAGES_SQL = WITH_TYPED + (
+    ", h AS (SELECT station_no AS station, ts FROM typed WHERE station_no IS NOT NULL AND ts IS NOT NULL), "
+    "marks AS (SELECT DISTINCT station, ts FROM h UNION SELECT station, (SELECT min(ts) FROM h) FROM h "
+    "UNION SELECT station, (SELECT max(ts) FROM h) FROM h), "
+    "gaps AS (SELECT station, lag(ts) OVER (PARTITION BY station ORDER BY ts) AS start_ts, ts AS end_ts FROM marks) "
+    "SELECT station, start_ts, end_ts, (SELECT count(*) FROM h WHERE h.station <> gaps.station "
+    "AND h.ts > gaps.start_ts AND h.ts < gaps.end_ts) AS n_elsewhere "
+    "FROM gaps WHERE end_ts > start_ts + INTERVAL 60 MINUTE"
+)
+
+VESSEL_DENSITY_MAP_SQL = WITH_TYPED + (
+    "SELECT CAST(floor(CAST(" + _trim("lon_raw") + " AS DECIMAL(24, 18)) * 100) AS INTEGER) AS lon_cell, "
+    "CAST(floor(CAST(" + _trim("lat_raw") + " AS DECIMAL(24, 18)) * 100) AS INTEGER) AS lat_cell, "
+    "count(DISTINCT (mmsi, ts)) AS n_reports, count(DISTINCT mmsi) AS n_vessels FROM typed "
+    "WHERE mmsi IS NOT NULL AND ts IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 GROUP BY 1, 2"
+)
+
+STORE_REPORTS_BY_DAY_SQL = WITH_TYPED + (
+    "SELECT date, count(*) AS n_positions, min(ts) AS first_ts, max(ts) AS last_ts FROM typed GROUP BY date"
+)

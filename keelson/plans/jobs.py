@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keelson.operators import corpus, learning, reports
 from keelson.plans.storage import ensure_absent
 from keelson.sources.tables import LINE_COLUMNS, REPORT_COLUMNS, read_line_files, read_plain_lines, read_position_csv
-from keelson.sources.writers import write_bracketed, write_lines, write_table
+from keelson.sources.writers import write_bracketed, write_by_day, write_lines, write_table
 
 
 def read_log(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -40,10 +40,10 @@ def read_corpus(spark: SparkSession, path: str, fmt: str = "text", numbered: boo
 
 def run_ingest(spark: SparkSession, log_path: str, reports_out: str, quarantine_out: str,
                fmt: str = "csv") -> None:
-    """Writes the typed reports and, apart from them, the quarantined rows."""
+    """Writes the typed reports, split by day, and, apart from them, the quarantined rows."""
     ensure_absent(spark, [reports_out, quarantine_out])
     raw = read_log(spark, log_path, fmt)
-    write_table(reports.type_reports(raw), reports_out)
+    write_by_day(reports.type_reports(raw), reports_out)
     write_table(reports.quarantine_reports(raw), quarantine_out)
 
 

@@ -36,6 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Lets a table that was written to a ``new_table_path`` go when the application ends."""
+    fs, p = _fs_path(spark, path)
+    fs.deleteOnExit(p)
+
+
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialises a DataFrame once, as Parquet in the shared folder, and cuts its lineage.
 
@@ -43,8 +54,7 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     the true size of the table when it plans the joins that follow. The files
     go when the application ends.
     """
-    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    path = new_table_path(spark)
     df.write.parquet(path)
-    fs, p = _fs_path(spark, path)
-    fs.deleteOnExit(p)
+    delete_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

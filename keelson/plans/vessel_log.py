@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import reports as ops
+from keelson.plans.storage import delete_on_exit, new_table_path
 from keelson.plans.tracking_report import vessel_tracking_report as _tracking_report
-from keelson.sources.tables import AIS_STATIONS, read_reports, read_table
+from keelson.sources.tables import AIS_STATIONS, read_reports, read_stored_reports, read_table
+from keelson.sources.writers import write_by_day
 
 
 def ingest_ais_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,22 @@ def station_reception_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_reception_range(read_reports(spark, data_dir), read_table(spark, data_dir, AIS_STATIONS))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.station_outages(read_reports(spark, data_dir))
+
+
+def vessel_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vessel_density_map(read_reports(spark, data_dir))
+
+
+def store_reports_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the typed log split by day in the shared folder, and tells what each day holds."""
+    path = new_table_path(spark)
+    write_by_day(ops.type_reports(read_reports(spark, data_dir)), path)
+    delete_on_exit(spark, path)
+    return ops.stored_days(read_stored_reports(spark, path))
+
+
 def vessel_daily_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_daily_track_length(read_reports(spark, data_dir))
 

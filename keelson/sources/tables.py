@@ -6,6 +6,9 @@ happens in the operators, so a bad value never fails a scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ REPORT_COLUMNS = [
     "timestamp", "station", "mmsi", "lon", "lat",
     "speedoverground", "courseoverground", "heading", "status",
 ]
+# Typed reports as a table split by day holds them.
+STORED_REPORT_SCHEMA = ("timestamp string, ts timestamp_ntz, station string, mmsi string, lon double, lat double, "
+                        "speedoverground double, courseoverground double, heading double, status string, date date")
 # Raw columns a position log may lack: positions are not used by the vessel questions.
 OPTIONAL_COLUMNS = ("lon", "lat")
 # Columns of a corpus line table: source file, 1-based line number and the line text.
@@ -94,3 +100,12 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
                     (F.col("_before") + F.col("_row_id") - F.col("_first_id") + 1)
                     .cast("bigint").alias("line_no"),
                     "line"))
+
+
+def read_stored_reports(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Typed reports from a table split by day; with ``days``, the files of other days are not read.
+
+    Every vessel query takes the result in place of the raw log.
+    """
+    stored = spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
+    return stored if days is None else stored.filter(F.col("date").isin(list(days)))

@@ -35,3 +35,12 @@ def write_bracketed(rows: DataFrame, path: str, columns: Sequence[str],
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes a DataFrame as a Parquet table."""
     df.write.mode(mode).parquet(path)
+
+
+def write_by_day(reports: DataFrame, path: str) -> None:
+    """Writes typed reports as a Parquet table split by ``date``.
+
+    Rows of a day are brought together first, a busy day into several tasks, so
+    that a day has few files of even size.
+    """
+    reports.hint("rebalance", F.col("date")).write.mode("errorifexists").partitionBy("date").parquet(path)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.__main__ import main
 from keelson.operators import corpus, learning, reports
-from keelson.sources.tables import REPORT_COLUMNS
+from keelson.sources.tables import REPORT_COLUMNS, read_reports, read_stored_reports
+from keelson.sources.writers import write_by_day
 
 from examples import CATEGORY_LINES, STEM_LINES, VECTOR_LINES, line_table, positions
 
@@ -93,3 +97,32 @@ def test_reception_range(spark):
 def test_category_pair_lift(spark):
     lines = ["A 1 1", "A 2 1", "B 1 1", "B 1 1", "B 3 1", "C 4 1"]
     assert _rows(corpus.category_pair_lift(line_table(spark, lines))) == [("A", "B", 1, 1.0, 1.0)]
+
+
+def test_outages(spark):
+    log = _log(spark, [("08:00:00", "8006", "1", "1"), ("09:00:00", "08006", "1", "1"), ("10:00:01", "8006 ", "1", "1"),
+                       ("09:00:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1")])
+    got = [(r["station"], f"{r['start_ts']:%T}", f"{r['end_ts']:%T}", r["n_elsewhere"])
+           for r in reports.station_outages(log).collect()]
+    assert got == [(8006, "09:00:00", "10:00:01", 2)]  # an hour sharp is no outage
+    assert reports.station_outages(log.limit(0)).count() == 0
+
+
+def test_density_cuts_decimals_as_written(spark):
+    at = [("37.05", "-0.5", "1"), ("37.05", "-0.5", "1"), ("37.059", "-0.495", "2"), ("181", "0", "1"), ("-0.005", "0.29", "1")]
+    log = spark.createDataFrame([("2024-04-15 08:00:00", "8006", m, x, y, "1", "1", "1", "0") for x, y, m in at],
+                                ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+    assert _rows(reports.vessel_density_map(log)) == [(-1, 29, 1, 1), (3705, -50, 2, 2)]
+
+
+def test_vessel_queries_read_the_stored_table(spark, scratch, odd):
+    raw, path = read_reports(spark, odd), f"{scratch}/reports"
+    write_by_day(reports.type_reports(raw), path)
+    stored = read_stored_reports(spark, path)
+    for query in (reports.type_reports, reports.vessel_track_segments, reports.same_day_station_pairs,
+                  reports.station_daily_traffic, reports.reports_per_vessel):
+        assert sorted(map(str, query(stored).collect())) == sorted(map(str, query(raw).collect()))
+    day = date(2031, 5, 10)
+    one = read_stored_reports(spark, path, [day])
+    assert one.count() == reports.type_reports(raw).where(F.col("date") == day).count() > 0
+    assert all("date=2031-05-10" in r[0] for r in one.select("_metadata.file_path").distinct().collect())
