@@ -159,9 +159,41 @@ def _cooccurrence(dc: DataFrame, dt: DataFrame) -> DataFrame:
     return dc.join(dt, "doc_id").groupBy("category", "term_id").agg(F.count("*").alias("n_both"))
 
 
+def doc_term_lists(vectors: DataFrame) -> DataFrame:
+    """(doc_id, terms): every term of a document is in exactly one of its rows.
+
+    Nearly all documents have one line, which gives one row, so documents are shuffled
+    and not their tokens. Only the terms of documents with several lines are
+    de-duplicated one by one, however many lines such a document has.
+    """
+    # The id alone is cheap to read, so each line is split into fields just once.
+    spaced = F.translate(trim_space("line"), WHITE_SPACE, " " * len(WHITE_SPACE))
+    lines = vectors.filter(has_two_fields(F.col("line"))).select(F.substring_index(spaced, " ", 1).alias("doc_id"), "line")
+    several = lines.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    tokens = F.slice(line_fields("line"), 2, F.lit(2**31 - 1))
+    terms = F.array_distinct(F.transform(tokens, lambda t: F.coalesce(token_term(t), F.lit(""))))
+    single = lines.join(several, "doc_id", "left_anti").select("doc_id", terms.alias("terms"))
+    merged = (lines.join(several, "doc_id", "left_semi").select("doc_id", F.explode(tokens).alias("token"))
+              .select("doc_id", F.coalesce(token_term("token"), F.lit("")).alias("term")).distinct())
+    return single.unionByName(merged.select("doc_id", F.array("term").alias("terms")))
+
+
+def _pair_counts(dc: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(category, term_id, n): documents with both; a NULL category stands for all documents."""
+    categories = dc.groupBy("doc_id").agg(F.collect_list("category").alias("categories"))
+    everything = F.array(F.lit(None).cast("string"))
+    return (doc_term_lists(vectors).join(categories, "doc_id", "left")
+            .select("terms", F.explode(F.concat(F.coalesce("categories", F.array().cast("array<string>")), everything))
+                    .alias("category"))
+            .select("category", F.explode("terms").alias("term_id"))
+            .groupBy("category", "term_id").agg(F.count("*").alias("n")))
+
+
 def category_term_cooccurrence(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """Documents having both the category and a token of the term, per pair sharing one."""
-    return _cooccurrence(doc_categories(qrels), doc_terms(vectors))
+    return (doc_term_lists(vectors).join(doc_categories(qrels), "doc_id")
+            .select("category", F.explode("terms").alias("term_id"))
+            .groupBy("category", "term_id").agg(F.count("*").alias("n_both")))
 
 
 def jaccard(n_both: str = "n_both", n_a: str = "n_category", n_b: str = "n_term"):
@@ -169,27 +201,24 @@ def jaccard(n_both: str = "n_both", n_a: str = "n_category", n_b: str = "n_term"
     return F.try_divide(F.col(n_both), F.col(n_a) + F.col(n_b) - F.col(n_both))
 
 
-def relevance_from_sets(dc: DataFrame, dt: DataFrame, stems: DataFrame) -> DataFrame:
-    """Jaccard relevance of every (category, term, stem) sharing a document.
+def term_category_relevance(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
+    """Jaccard index of the document sets of each category and term, labelled by stem.
 
     Sizes come from the whole inputs, so a document missing from the other
     input still enlarges the union. Ids without a stem give no row; an id
-    with two stems gives two.
+    with two stems gives two. One pass over the documents counts the pairs and
+    the terms; a term then has one row per category at most, and one for its size.
     """
+    dc = doc_categories(qrels)
     n_category = dc.groupBy("category").agg(F.count("*").alias("n_category"))
-    n_term = dt.groupBy("term_id").agg(F.count("*").alias("n_term"))
-    term_side = n_term.join(stems, "term_id")
-    both = _cooccurrence(dc, dt)
-    return (both.join(n_category, "category").join(term_side, "term_id")
+    size = F.max(F.when(F.col("category").isNull(), F.col("n"))).over(Window.partitionBy("term_id"))
+    both = (_pair_counts(dc, vectors).withColumn("n_term", size).filter(F.col("category").isNotNull())
+            .withColumnRenamed("n", "n_both"))
+    return (both.join(n_category, "category").join(stem_pairs(stems), "term_id")
             .select("category", "term_id", "stem", "n_both", "n_category", "n_term",
                     jaccard().cast("float").alias("jaccard")))
 
 
-def term_category_relevance(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
-    """Jaccard index of the document sets of each category and term, labelled by stem."""
-    return relevance_from_sets(doc_categories(qrels), doc_terms(vectors), stem_pairs(stems))
-
-
 def relevance_lines(relevance: DataFrame, sep: str = " ; ") -> DataFrame:
     """'<category> ; <stem> ; <score>' per relevance row, the score printed as a JVM float."""
     from keelson.functions.formatting import relevance_line

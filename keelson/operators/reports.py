@@ -420,8 +420,6 @@ def _sliced(rows: DataFrame, order: list[str]) -> tuple[DataFrame, Window]:
     A busy vessel's reports are spread over as many tasks as it has hours.
     Callers collapse repeated rows first, so that a slice has no more rows than
     an hour has different times at different stations.
-    every per-slice window and the join back to per-slice facts reuse this
-    one partitioning.
     """
     sliced = rows.withColumn(SLICE, truncate_to_hour("ts")).repartition("mmsi", SLICE)
     return sliced, Window.partitionBy("mmsi", SLICE).orderBy(*order)
@@ -623,6 +621,85 @@ def vessel_daily_track_length(raw: DataFrame) -> DataFrame:
         F.max(F.greatest(leg, F.when(F.col("_same") > 1, 0.0))).alias("max_leg_km"))
 
 
+STILL_BELOW = 0.5  # knots
+
+
+def vessel_voyages(raw: DataFrame, rest_minutes: int = 30) -> DataFrame:
+    """Each vessel's voyages between stops: when and where it left and arrived, and its top speed.
+
+    A moment (all rows of a vessel at one ts) is still if every speed is below
+    half a knot. A stop is a run of still moments that lasts ``rest_minutes`` or
+    longer; shorter rests belong to the voyage. Places are mean positions of the
+    stops, NULL without a valid one. Speeds that are not available don't count as reports.
+
+    Moments are folded into runs within each (vessel, hour) slice first, so only a few
+    rows of a slice take part in putting a vessel's runs in order.
+    """
+    speed, placed = F.col("speedoverground"), F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
+    sums = [F.sum(F.when(placed, F.col(c))).alias(c) for c in ("lon", "lat")] + [F.count_if(placed).alias("n")]
+    moments = (type_reports(raw)
+               .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & (speed != SPEED_NOT_AVAILABLE))
+               .groupBy("mmsi", "ts").agg(F.max(speed).alias("sog"), *sums)
+               .select("mmsi", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "sog", "lon", "lat", "n",
+                       (F.col("sog") < STILL_BELOW).alias("still"), truncate_to_hour("ts").alias(SLICE)))
+
+    def folded(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Joins consecutive rows of a key that are all still, or all moving."""
+        in_time = Window.partitionBy(*keys).orderBy("first_ts")
+        turned = (F.col("still") != F.lag("still").over(in_time)).cast("int")
+        runs = rows.withColumn("_turned", F.coalesce(turned, F.lit(0))).withColumn("_run", F.sum("_turned").over(in_time))
+        return runs.groupBy(*keys, "_run", "still").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("sog").alias("sog"),
+            F.sum("lon").alias("lon"), F.sum("lat").alias("lat"), F.sum("n").alias("n")).drop("_run")
+
+    runs = folded(folded(moments, ["mmsi", SLICE]).drop(SLICE), ["mmsi"])
+    rest = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(rest_minutes))
+    stop = F.col("still") & (F.col("last_ts") >= F.col("first_ts") + rest)
+    in_time = Window.partitionBy("mmsi").orderBy("first_ts")
+    after = runs.withColumn("stop", stop).withColumn("voyage_no", F.count_if("stop").over(in_time).cast("int"))
+    place = F.struct("first_ts", "last_ts", (F.col("lon") / F.col("n")).alias("lon"), (F.col("lat") / F.col("n")).alias("lat"))
+    legs = after.filter("voyage_no > 0").groupBy("mmsi", "voyage_no").agg(
+        F.max(F.when(F.col("stop"), place)).alias("a"), F.max(F.when(~F.col("stop"), F.col("sog"))).alias("max_sog"))
+    following = F.lead("a").over(Window.partitionBy("mmsi").orderBy("voyage_no"))
+    return (legs.withColumn("b", following).filter(F.col("b").isNotNull())
+            .select("mmsi", "voyage_no", F.col("a.last_ts").alias("depart_ts"), F.col("b.first_ts").alias("arrive_ts"),
+                    F.col("a.lon").alias("from_lon"), F.col("a.lat").alias("from_lat"),
+                    F.col("b.lon").alias("to_lon"), F.col("b.lat").alias("to_lat"), "max_sog"))
+
+
+def vessel_close_encounters(raw: DataFrame, metres: float = 1852.0, seconds: int = 60) -> DataFrame:
+    """Per day and pair of vessels under way that came close: first and last time, and smallest distance.
+
+    Two reports are a contact if they are at most ``metres`` and ``seconds`` apart; its
+    time is that of the earlier one. Reports are filed in cells of time and of space, as
+    points of a globe, so that neither the poles nor the date line are special. One side is
+    filed in every cell that its surroundings touch, and pairs are looked for within cells only.
+    """
+    speed = F.col("speedoverground")
+    p, q = F.radians("lat"), F.radians("lon")
+    radius, edge, span = EARTH_RADIUS_KM * 1000, 4 * metres, 4 * seconds
+    clock = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    axes = {"t": F.unix_date(F.to_date("ts")) * 86400.0 + clock, "x": F.cos(p) * F.cos(q) * radius,
+            "y": F.cos(p) * F.sin(q) * radius, "z": F.sin(p) * radius}
+    moving = (type_reports(raw)
+              .filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & (speed >= STILL_BELOW)
+                      & (speed != SPEED_NOT_AVAILABLE) & F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+              .select("mmsi", "ts", "lon", "lat").distinct().withColumns(axes))
+    size, reach = {"t": span, "x": edge, "y": edge, "z": edge}, {"t": seconds + 1, "x": metres, "y": metres, "z": metres}  # t is cut to whole seconds
+    a = moving.select(F.struct("mmsi", "ts", "lon", "lat").alias("a"), *(F.floor(F.col(c) / size[c]).alias(c) for c in axes))
+    b = moving.select(F.struct("mmsi", "ts", "lon", "lat").alias("b"), *axes)
+    for c in axes:  # a little more than the reach, as cells are cut with rounding errors
+        around = [F.floor((F.col(c) + side * (reach[c] + 0.01)) / size[c]) for side in (-1, 1)]
+        b = b.withColumn(c, F.explode(F.sequence(*around)))
+    limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
+    earlier, later = F.least("a.ts", "b.ts"), F.greatest("a.ts", "b.ts")
+    contacts = (a.join(b, [*axes]).filter((F.col("a.mmsi") < F.col("b.mmsi")) & (later <= earlier + limit))
+                .withColumn("m", 1000 * great_circle_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")))
+                .filter(F.col("m") <= metres))
+    return contacts.groupBy(F.col("a.mmsi").alias("mmsi_a"), F.col("b.mmsi").alias("mmsi_b"), F.to_date(earlier).alias("date")).agg(
+        F.min(earlier).alias("first_ts"), F.max(earlier).alias("last_ts"), F.min("m").alias("min_distance_m"))
+
+
 # ----------------------------------------------------------- estimations
 
 def approx_distinct_vessels_per_station_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -163,6 +163,14 @@ def vessel_daily_track_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_daily_track_length(read_reports(spark, data_dir))
 
 
+def vessel_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vessel_voyages(read_reports(spark, data_dir))
+
+
+def vessel_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.vessel_close_encounters(read_reports(spark, data_dir))
+
+
 def approx_distinct_vessels_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_vessels_per_station_day(read_reports(spark, data_dir))
 

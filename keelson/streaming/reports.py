@@ -30,6 +30,8 @@ from keelson.sources.tables import OPTIONAL_COLUMNS, REPORT_COLUMNS
 STATION_DAY_SCHEMA = "station string, date date, n_positions bigint"
 VESSEL_COUNTS_SCHEMA = "mmsi string, n_positions bigint"
 STATUS_HOURLY_SCHEMA = "window_start timestamp_ntz, status string, n_positions bigint"
+LATEST_POSITIONS_SCHEMA = ("mmsi string, ts timestamp_ntz, station string, lon double, lat double, speedoverground double, "
+                           "courseoverground double, heading double, status string")
 VESSEL_DAY_SPEED_SCHEMA = "mmsi string, date date, n_a bigint, s_a double, n_b bigint, s_b double"
 
 
@@ -85,7 +87,8 @@ def publish_updates(store_root: str, table: str, keys: list[str]):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = VersionedStore(spark, store_root)
-        batch = batch.persist()
+        # Spark fails to plan with the sort order that some cached aggregates have; dealing the rows anew drops it.
+        batch = batch.repartition(*keys).persist()
         try:
             version = store.last_version() + 1
             current = store.snapshot(table, _schema_of(batch))
@@ -150,6 +153,26 @@ def start_two_station_speed(spark: SparkSession, source: str, store_root: str, c
     return _start_aggregate(agg, store_root, "vessel_day_speed", ["mmsi", "date"], checkpoint, available_now)
 
 
+def start_latest_positions(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                           fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Each vessel's newest report with a valid position, kept current.
+
+    Of several reports at that ts the first by raw text is taken, field by field, NULL last;
+    so neither the order of arrival nor repeats matter.
+    """
+    raw = read_report_stream(spark, source, fmt)
+    fields = ["station", "lon", "lat", "speedoverground", "courseoverground", "heading", "status"]
+    texts = F.struct(*(x for c in fields for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c)))).alias("texts")
+    typed = type_reports(raw.withColumn("texts", texts), ["texts"]).filter(
+        F.col("mmsi").isNotNull() & F.col("ts").isNotNull()
+        & F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+    # The smallest of (time up to a fixed day, texts) is the newest report, and the first by text among equals.
+    age = F.lit("2100-01-01").cast("timestamp_ntz") - F.col("ts")
+    newest = F.min(F.struct(age.alias("age"), "texts", "ts", *fields))
+    latest = typed.groupBy("mmsi").agg(*(newest[c].alias(c) for c in ["ts", *fields]))
+    return _start_aggregate(latest, store_root, "latest_positions", ["mmsi"], checkpoint, available_now)
+
+
 def published(spark: SparkSession, store_root: str, table: str, schema: str) -> DataFrame:
     """The latest published snapshot of a streaming aggregate."""
     return VersionedStore(spark, store_root).snapshot(table, schema)

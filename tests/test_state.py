@@ -11,6 +11,7 @@ from keelson.plans.batches import (
 )
 from keelson.plans.incremental_relevance import merge_corpus_files, stored_malformed_lines, stored_relevance
 from keelson.plans.state import VersionedStore
+from keelson.sources.tables import REPORT_COLUMNS
 from keelson.streaming import reports as report_stream
 from keelson.streaming.corpus import start_term_category_relevance
 
@@ -137,3 +138,22 @@ def test_streamed_csv_is_read_by_column_name(spark, scratch):
         out = os.path.join(scratch, f"typed{i}")
         report_stream.start_ingest(spark, source, out, os.path.join(scratch, f"k{i}"), "csv").awaitTermination()
         assert _rows(spark.read.parquet(out).select(*reports.type_reports(raw).columns)) == expected
+
+
+def test_latest_positions_do_not_depend_on_arrival(spark, scratch):
+    """Invented reports: a newer one arrives first, then an older one, and two of the same time."""
+    def rows(*given):
+        return spark.createDataFrame([(f"2024-04-15 {t}", s, m, x, "50.0", "1", "1", "1", "0") for t, s, m, x in given],
+                                     ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+
+    def start():
+        report_stream.start_latest_positions(spark, f"{scratch}/in", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+        found = report_stream.published(spark, f"{scratch}/store", "latest_positions", report_stream.LATEST_POSITIONS_SCHEMA)
+        return sorted((r["mmsi"], f"{r['ts']:%T}", r["station"], r["lon"]) for r in found.collect())
+
+    rows(("09:00:00", "8", "1", "2.0"), ("09:00:00", None, "1", "1.0"), ("09:30:00", "8", "1", "181")).write.parquet(f"{scratch}/in")
+    assert start() == [("1", "09:00:00", "8", 2.0)]
+    rows(("08:00:00", "7", "1", "3.0"), ("07:00:00", "7", "2", "3.0")).write.mode("append").parquet(f"{scratch}/in")
+    assert start() == [("1", "09:00:00", "8", 2.0), ("2", "07:00:00", "7", 3.0)]
+    rows(("09:00:00", "10", "1", "4.0")).write.mode("append").parquet(f"{scratch}/in")
+    assert start() == [("1", "09:00:00", "10", 4.0), ("2", "07:00:00", "7", 3.0)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
+from math import asin, cos, radians, sin, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +128,75 @@ def test_vessel_queries_read_the_stored_table(spark, scratch, odd):
     one = read_stored_reports(spark, path, [day])
     assert one.count() == reports.type_reports(raw).where(F.col("date") == day).count() > 0
     assert all("date=2031-05-10" in r[0] for r in one.select("_metadata.file_path").distinct().collect())
+
+
+def _brute_force_rows(typed):
+    return [r.asDict() for r in typed.select("mmsi", "ts", "lon", "lat", "speedoverground").collect()
+            if r["mmsi"] is not None and r["ts"] and r["speedoverground"] not in (None, 102.3)]
+
+
+def _valid(r):
+    return r["lon"] is not None and r["lat"] is not None and abs(r["lon"]) <= 180 and abs(r["lat"]) <= 90
+
+
+def _voyages(rows):
+    """The voyages of a log, moment by moment."""
+    out, vessels = [], {}
+    for r in rows:
+        vessels.setdefault(r["mmsi"], {}).setdefault(r["ts"], []).append(r)
+    for mmsi, moments in vessels.items():
+        runs = [(still, [t for t in ts]) for still, ts in groupby(
+            sorted(moments), lambda t: all(r["speedoverground"] < 0.5 for r in moments[t]))]
+        stops = [i for i, (still, ts) in enumerate(runs) if still and ts[-1] - ts[0] >= timedelta(minutes=30)]
+
+        def place(i):
+            at = [r for t in runs[i][1] for r in moments[t] if _valid(r)]
+            return tuple(sum(r[c] for r in at) / len(at) if at else None for c in ("lon", "lat"))
+
+        for no, (i, j) in enumerate(zip(stops, stops[1:]), 1):
+            top = max(r["speedoverground"] for _, ts in runs[i + 1:j] for t in ts for r in moments[t])
+            out.append((mmsi, no, runs[i][1][-1], runs[j][1][0], *place(i), *place(j), top))
+    return sorted(out)
+
+
+def test_voyages(spark, odd, sf0001):
+    # An invented vessel rests for 40 minutes, sails with a short rest, and rests across the hour again.
+    times = [("08:00:00", 0.1), ("08:40:00", 0.2), ("08:50:00", 9.0), ("09:00:00", 0.0), ("09:10:00", 0.0), ("09:20:00", 12.0),
+             ("09:50:00", 0.3), ("10:20:00", 0.4), ("10:20:00", 0.4), ("10:30:00", 8.0)]
+    made = _log(spark, [(t, "8006", "1", str(v)) for t, v in times])
+    got = reports.vessel_voyages(made).first()
+    assert (f"{got['depart_ts']:%T}", f"{got['arrive_ts']:%T}", got["max_sog"]) == ("08:40:00", "09:50:00", 12.0)
+    for log in (made, read_reports(spark, odd), read_reports(spark, sf0001)):
+        expected = _voyages(_brute_force_rows(reports.type_reports(log)))
+        found = _rows(reports.vessel_voyages(log))
+        assert [r[:4] for r in found] == [r[:4] for r in expected]
+        assert [x for r in found for x in r[4:]] == [x if x is None else pytest.approx(x) for r in expected for x in r[4:]]
+
+
+def _encounters(rows):
+    """Close encounters by comparing every report with those of the next minute."""
+    moving = sorted({(r["ts"], r["mmsi"], r["lon"], r["lat"]) for r in rows if _valid(r) and r["speedoverground"] >= 0.5})
+    days = {}
+    for i, (t, m, x, y) in enumerate(moving):
+        for u, n, v, w in moving[i + 1:]:
+            if u - t > timedelta(seconds=60):
+                break
+            a, b = radians(y), radians(w)
+            h = sin((b - a) / 2) ** 2 + cos(a) * cos(b) * sin(radians(v - x) / 2) ** 2
+            if m != n and (far := 2 * 6371008.8 * asin(sqrt(h))) <= 1852:
+                days.setdefault((min(m, n), max(m, n), t.date()), []).append((t, far))
+    return sorted((*k, min(v)[0], max(v)[0], min(d for _, d in v)) for k, v in days.items())
+
+
+def test_close_encounters(spark, odd, sf0001):
+    # Invented reports on both sides of the date line, near a pole, and a minute apart.
+    at = [("08:00:00", "1", "179.995", "0"), ("08:01:00", "2", "-179.995", "0"), ("08:01:01", "3", "179.995", "0"),
+          ("09:00:00", "1", "0", "89.995"), ("09:00:00", "2", "180", "89.995"), ("09:00:00", "2", "180", "89.995")]
+    made = spark.createDataFrame([(f"2024-04-15 {t}", "8006", m, x, y, "5", "1", "1", "0") for t, m, x, y in at],
+                                 ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+    assert [r[:2] for r in _rows(reports.vessel_close_encounters(made))] == [("1", "2"), ("2", "3")]
+    for log in (made, read_reports(spark, odd), read_reports(spark, sf0001)):
+        expected = _encounters(_brute_force_rows(reports.type_reports(log)))
+        found = _rows(reports.vessel_close_encounters(log))
+        assert [r[:5] for r in found] == [r[:5] for r in expected]
+        assert [r[5] for r in found] == pytest.approx([r[5] for r in expected], abs=0.01)
