@@ -170,7 +170,8 @@ def doc_term_lists(vectors: DataFrame) -> DataFrame:
     spaced = F.translate(trim_space("line"), WHITE_SPACE, " " * len(WHITE_SPACE))
     lines = vectors.filter(has_two_fields(F.col("line"))).select(F.substring_index(spaced, " ", 1).alias("doc_id"), "line")
     several = lines.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    tokens = F.slice(line_fields("line"), 2, F.lit(2**31 - 1))
+    fields = line_fields("line")
+    tokens = F.slice(fields, 2, F.size(fields))
     terms = F.array_distinct(F.transform(tokens, lambda t: F.coalesce(token_term(t), F.lit(""))))
     single = lines.join(several, "doc_id", "left_anti").select("doc_id", terms.alias("terms"))
     merged = (lines.join(several, "doc_id", "left_semi").select("doc_id", F.explode(tokens).alias("token"))
