@@ -90,8 +90,9 @@ def shard_documents(docs: DataFrame, shards: int, rows_per_task: int = ROWS_PER_
     rest = (groups.where(part <= LARGE).withColumn("task", F.pmod(F.xxhash64("group"), F.lit(tasks)))
             .groupBy("task").applyInArrow(fill, "group long, shards array<int>"))
     piece = F.pmod(F.xxhash64("doc_id"), F.size("shards")) + 1
+    # Copies make groups few and rows many, so the parts that are numbered go by rows.
     return _numbered(rows.join(first.unionByName(rest), "group")
-                     .withColumn("shard", F.element_at("shards", piece.cast("int"))), -(-total["groups"] // rows_per_task))
+                     .withColumn("shard", F.element_at("shards", piece.cast("int"))), -(-int(total["rows"]) // rows_per_task))
 
 
 def _numbered(rows: DataFrame, parts: int) -> DataFrame:
