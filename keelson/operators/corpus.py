@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.parsing import WHITE_SPACE, line_fields, token_term, token_weight, trim_space
+from keelson.plans.storage import checkpointed
 
 TOPIC_QRELS = "topic_qrels"
 TERM_VECTORS = "term_vectors"
 STEM_DICT = "stem_dict"
+#: Terms of a document that are paired with its others in one go, and pairs that one task sums up.
+PART_TERMS, PAIRS_PER_TASK = 256, 1 << 23
 
 
 # ----------------------------------------------------------------- parsing
@@ -304,6 +307,50 @@ def category_pair_lift(qrels: DataFrame) -> DataFrame:
                         (F.col("n_both") / F.col("expected_both")).alias("lift"))
 
 
+def _term_pair_counts(tokens: DataFrame) -> DataFrame:
+    """(a, b, n_both), a < b: documents of ``tokens`` (doc_id, term), distinct rows, that have both terms.
+
+    A document's terms are paired in parts, dealt out evenly, so documents of many
+    terms keep no task busy for long. Each task sums its own pairs before the shuffle.
+    """
+    spark = tokens.sparkSession
+    lists = checkpointed(spark, tokens.groupBy("doc_id").agg(F.array_sort(F.collect_list("term")).alias("terms")))
+    size = F.size("terms").cast("long")
+    pairs = lists.agg(F.sum(size * size)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+    parts = (lists.select("terms", F.explode(F.sequence(F.lit(1), F.size("terms"), F.lit(PART_TERMS))).alias("start"))
+             .select(F.slice("terms", F.col("start"), PART_TERMS).alias("part"),
+                     F.slice("terms", F.col("start"), F.size("terms")).alias("rest")))
+    return (parts.repartition(tasks).select(F.explode("part").alias("a"), "rest")
+            .select("a", F.explode("rest").alias("b")).filter(F.col("a") < F.col("b"))
+            .groupBy("a", "b").agg(F.count("*").alias("n_both")))
+
+
+def related_terms(vectors: DataFrame, stems: DataFrame, k: int = 10) -> DataFrame:
+    """Per term, the k terms whose document sets have the highest Jaccard index with its own.
+
+    Ties go to the smaller term id. Each term is labelled with its smallest stem, NULL if it has none.
+    """
+    spark = vectors.sparkSession
+    found = checkpointed(spark, doc_terms(vectors))
+    # Numbers in the order of the ids are cheaper to pair than texts, and break ties alike.
+    terms = checkpointed(spark, found.groupBy("term_id").agg(F.count("*").alias("n")).orderBy("term_id")
+                         .select(F.monotonically_increasing_id().alias("term"), "term_id", "n"))
+    both = _term_pair_counts(found.join(terms, "term_id").select("doc_id", "term"))
+    scored = (both.join(terms.select(F.col("term").alias("a"), F.col("n").alias("n_a")), "a")
+              .join(terms.select(F.col("term").alias("b"), F.col("n").alias("n_b")), "b")
+              .select("a", "b", "n_both", jaccard("n_both", "n_a", "n_b").alias("jaccard")))
+    ways = F.array(F.struct(F.col("a").alias("term"), F.col("b").alias("related")),
+                   F.struct(F.col("b").alias("term"), F.col("a").alias("related")))
+    top = _top_per_group(scored.select(F.inline(ways), "n_both", "jaccard"), ["term"],
+                         [F.desc("jaccard"), F.asc("related")], k)
+    smallest = parse_stem_dictionary(stems).groupBy("term_id").agg(F.min("stem").alias("stem"))
+    named = terms.join(smallest, "term_id", "left").select("term", "term_id", "stem")
+    return (top.join(named, "term")
+            .join(named.toDF("related", "related_term_id", "related_stem"), "related")
+            .select("term_id", "rank", "stem", "related_term_id", "related_stem", "n_both", "jaccard"))
+
+
 def category_stem_jaccard(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
     """Jaccard index of categories and stems, a stem's documents merged over its term ids."""
     dc = doc_categories(qrels)

@@ -97,6 +97,17 @@ CATEGORY_SIMILARITY_SQL = WITH_CORPUS + (
     "JOIN nc na ON na.category = a.category JOIN nc nb ON nb.category = b.category GROUP BY 1, 2"
 )
 
+RELATED_TERMS_SQL = WITH_CORPUS + (
+    ", tb AS (SELECT a.term_id AS t, b.term_id AS u, count(*) AS n_both "
+    "FROM dt a JOIN dt b ON a.doc_id = b.doc_id AND a.term_id <> b.term_id GROUP BY 1, 2), "
+    "tj AS (SELECT t, u, n_both, n_both / (a.n_term + b.n_term - n_both) AS jaccard "
+    "FROM tb JOIN nt a ON a.term_id = t JOIN nt b ON b.term_id = u), "
+    "tr AS (SELECT *, CAST(row_number() OVER (PARTITION BY t ORDER BY jaccard DESC, u) AS INTEGER) AS rank FROM tj), "
+    "ms AS (SELECT term_id, min(stem) AS stem FROM sp GROUP BY term_id) "
+    "SELECT t AS term_id, rank, a.stem AS stem, u AS related_term_id, b.stem AS related_stem, n_both, jaccard "
+    "FROM tr LEFT JOIN ms a ON a.term_id = t LEFT JOIN ms b ON b.term_id = u WHERE rank <= 10"
+)
+
 CATEGORY_STEM_JACCARD_SQL = WITH_CORPUS + (
     ", ds AS (SELECT DISTINCT doc_id, stem FROM dt JOIN sp USING (term_id)), "
     "ns AS (SELECT stem, count(*) AS n_stem FROM ds GROUP BY stem), "

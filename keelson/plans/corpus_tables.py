@@ -86,6 +86,10 @@ def category_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_similarity(_qrels(spark, data_dir))
 
 
+def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.related_terms(_vectors(spark, data_dir), _stems(spark, data_dir))
+
+
 def category_stem_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_stem_jaccard(*_all(spark, data_dir))
 

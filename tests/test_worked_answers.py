@@ -101,6 +101,18 @@ def test_category_pair_lift(spark):
     assert _rows(corpus.category_pair_lift(line_table(spark, lines))) == [("A", "B", 1, 1.0, 1.0)]
 
 
+def test_related_terms(spark):
+    vectors = line_table(spark, ["1 10:0.5 9:0.1 8:0.1 9:0.3", "2 10:0.1 9:0.2", "2 9:0.2", "3 7:0.1"])
+    stems = line_table(spark, ["trade 10 1", "market 10 1", "bank 9 1"])
+    rows = [("10", 1, "market", "9", "bank", 2, 1.0), ("10", 2, "market", "8", None, 1, 0.5),
+            ("8", 1, None, "10", "market", 1, 0.5), ("8", 2, None, "9", "bank", 1, 0.5),
+            ("9", 1, "bank", "10", "market", 2, 1.0), ("9", 2, "bank", "8", None, 1, 0.5)]
+    got = corpus.related_terms(vectors, stems).collect()
+    assert sorted((tuple(r) for r in got), key=lambda r: r[:2]) == rows
+    assert sorted(tuple(r)[:2] for r in corpus.related_terms(vectors, stems, 1).collect()) == [("10", 1), ("8", 1), ("9", 1)]
+    assert corpus.related_terms(vectors.limit(0), stems).count() == 0
+
+
 def test_outages(spark):
     log = _log(spark, [("08:00:00", "8006", "1", "1"), ("09:00:00", "08006", "1", "1"), ("10:00:01", "8006 ", "1", "1"),
                        ("09:00:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1")])
