@@ -85,12 +85,12 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
 
 def nearest_in_shard(vectors: pa.Table, queries: pa.Table, longest: float, k: int, factor: float) -> pa.Table:
     """The ``k`` nearest found in one shard for each query, by exact inner product, ties to smaller ids."""
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+    schema = pa.schema([("query_id", pa.int64()), ("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
     if not len(vectors) or not len(queries):
         return schema.empty_table()
     vectors = vectors.sort_by("vec_id")
     ids, points = vectors["vec_id"].to_numpy(), _vectors(vectors["embedding"])
-    wanted, own_ids = _vectors(queries["embedding"]), queries["vec_id"].to_numpy()
+    wanted, own_ids, names = _vectors(queries["embedding"]), queries["vec_id"].to_numpy(), queries["query"].to_numpy()
     # Of equal vectors, only the k + 1 smallest ids can be among the nearest k besides the query's own.
     _, first, same = np.unique(points.view(f"V{points.shape[1] * 8}")[:, 0], return_index=True, return_inverse=True)
     by_value = np.argsort(same, kind="stable")
@@ -101,7 +101,7 @@ def nearest_in_shard(vectors: pa.Table, queries: pa.Table, longest: float, k: in
     tree = VantageTree(np.column_stack([distinct, lift]) / longest)
     found = tree.search(np.column_stack([wanted / scale, np.zeros(len(wanted))]), k + 1, factor)
     out: list[tuple[np.ndarray, ...]] = []
-    for query, own_id, near in zip(wanted, own_ids, found):
+    for query, own_id, name, near in zip(wanted, own_ids, names, found):
         scores = (distinct[near] * query).sum(axis=1)
         members = [by_value[starts[i]:min(starts[i + 1], starts[i] + k + 1)] for i in near]
         rows = np.concatenate(members)
@@ -109,7 +109,7 @@ def nearest_in_shard(vectors: pa.Table, queries: pa.Table, longest: float, k: in
         others = ids[rows] != own_id
         rows, scores = rows[others], scores[others]
         best = np.lexsort((ids[rows], -scores))[:k]
-        out.append((np.full(len(best), own_id), ids[rows[best]], scores[best]))
+        out.append((np.full(len(best), own_id), np.full(len(best), name), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(x) for x in zip(*out)], schema=schema)
 
 
@@ -120,7 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
     Both tables have vec_id and embedding. A query's own vec_id is no neighbour of it; ties go
     to the smaller vec_id, and a query with fewer than ``k`` others gets them all. Rows whose vec_id or vector is null,
     or whose vector is all zero or holds a null or non-finite component, take no part. All vectors need one length.
-    ``factor`` over 1 makes the search faster and inexact. Of repeated rows each counts.
+    ``factor`` over 1 makes the search faster and inexact. Of repeated vectors each counts; a repeated query is
+    answered once, and different queries of one vec_id are ranked apart.
 
     Every shard of vectors meets every block of queries in a task of bounded size.
     """
@@ -131,7 +132,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
                 .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
                 .where(~bad & F.exists("embedding", lambda c: c != 0)))
 
-    vectors, queries = usable(vectors), usable(queries)
+    vectors = usable(vectors)
+    queries = usable(queries).distinct().withColumn("query", F.xxhash64("embedding"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, c: a + c * c))
     known = vectors.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
     shards, blocks = -(-known["n"] // shard_rows) or 1, -(-queries.count() // query_rows) or 1
@@ -146,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
         return nearest_in_shard(own, asked, longest, k, factor)
 
     found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        search, "query_id long, query long, vec_id long, score double")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

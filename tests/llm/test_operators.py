@@ -131,6 +131,14 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_queries_are_answered_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 10)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([rows[0], rows[0], (2, [1.0, 0.0]), (2, [-1.0, 0.0])], vectors.schema)
+    got = sorted(tuple(r)[:3] for r in neighbours.nearest_neighbours(vectors, asked, 3, shard_rows=4).collect())
+    assert got == [(1, 1, 9), (1, 2, 8), (1, 3, 7), (2, 1, 1), (2, 1, 9), (2, 2, 3), (2, 2, 8), (2, 3, 4), (2, 3, 7)]
+
+
 def test_shards_are_whole_and_even(spark, texts):
     many = texts + [_words(i, 30) for i in range(400)] + ["copied text"] * 150
     rows = shards.shard_documents(_docs(spark, many), 5, rows_per_task=60).collect()
