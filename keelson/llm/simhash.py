@@ -210,13 +210,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that of the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays. Rows without a doc_id can't be
-    told apart from others of their group and stay.
+    Of different texts with that doc_id the one of the smallest hash stays, and of repeated rows one. Rows
+    without a doc_id can't be told apart from others of their group and stay.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, radius)
-    first = checkpointed(docs.sparkSession, groups.where("doc_id = component_id").groupBy("doc_id").count())
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
-    repeated = first.where("count > 1").select("doc_id")
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    # A doc_id may have texts in several groups, so the text's hash is part of a document's name.
+    row = F.xxhash64("doc_id", "text")
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", row.alias("row")))
+    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, radius)
+    first = checkpointed(docs.sparkSession, groups.where("doc_id = component_id").groupBy("doc_id").count()
+                         .select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.row").alias("_row"), "count"))
+    this = (F.col("doc_id") == F.col("_id")) & (row == F.col("_row"))
+    kept = docs.join(first.select("_id", "_row"), this, "left_semi")
+    repeated = first.where("count > 1").select("_id", "_row")
+    return (kept.join(repeated, this, "left_anti")
+            .unionByName(kept.join(repeated, this, "left_semi").dropDuplicates(["doc_id", "text"]))
             .unionByName(docs.where("doc_id is null")).select(docs.columns))

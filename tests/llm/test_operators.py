@@ -56,6 +56,13 @@ def test_fingerprints_and_groups(spark, texts):
     assert simhash.near_duplicate_groups(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_one_doc_id_in_several_groups(spark):
+    a, b, c = (_words(i, 60) for i in range(3))
+    rows = [(1, a), (1, b), (2, a), (3, b), (3, b), (0, c), (3, c), (4, None), (4, None), (None, a)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in kept) == Counter([(1, a), (1, b), (0, c), (4, None), (None, a)])
+
+
 @pytest.mark.parametrize("part_rows", [7, 4096])
 def test_close_pairs_connect_what_is_close(spark, part_rows):
     random = np.random.default_rng(5)
