@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.plans.storage import checkpointed
+
 WINDOW_WORDS = 10
 #: Benchmark text, in bytes, that one pass over the documents searches for.
 BYTES_PER_PASS = 16 << 20
@@ -103,8 +106,11 @@ def _search(tables: list[WindowSearch], text: bytes | None, spans: list, items:
 def _passes(benchmark: DataFrame, bytes_per_pass: int) -> Iterator[list[tuple]]:
     """The benchmark's (item_id as text, text) rows in groups of bounded size, one on the driver at a time."""
     rows, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where(
-            "text is not null").toLocalIterator():
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text is not null")
+    whole = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    if whole > bytes_per_pass:  # the driver takes a partition at a time
+        items = items.repartition(-(-whole // bytes_per_pass))
+    for item_id, text in items.toLocalIterator():
         if rows and size + len(text) > bytes_per_pass:
             yield rows
             rows, size = [], 0
@@ -113,6 +119,17 @@ def _passes(benchmark: DataFrame, bytes_per_pass: int) -> Iterator[list[tuple]]:
     yield rows  # an empty last pass still counts the words
 
 
+def _stored_hits(docs: DataFrame, items: list[tuple], size: int) -> DataFrame:
+    """(_text, found): passages of ``items`` by the hash of the text that has them, as a stored table."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+    text = F.col("text").cast("binary")
+    found = _searcher(shared, size)(text, F.lit(None).cast(_PASSAGES))
+    hits = checkpointed(docs.sparkSession, docs.select(F.md5(text).alias("_text"), found.alias("found"))
+                        .where("size(found.spans) > 0"))
+    shared.destroy()
+    return hits
+
+
 def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
                             bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
     """``docs`` with a column ``passages``: {n_words, spans of [start, end) word positions, items}.
@@ -120,15 +137,23 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
     spans covers every word inside an occurrence of a window of ``benchmark``
     (item_id, text), without overlaps; items has the ids, as text, of items with such windows.
     Null texts have no words. A benchmark row without an id marks words but
-    names no item. Documents are never shuffled: a benchmark of more than
-    ``bytes_per_pass`` is searched for in further passes over the same rows. A column
-    of ``docs`` that is called passages is replaced.
+    names no item. A benchmark of more than ``bytes_per_pass`` is searched for in several passes over the
+    same rows. Each stores its hits and frees its search tables before the next starts, and the last
+    adds up the hits of all. A column of ``docs`` that is called passages is replaced.
     """
-    out = docs.withColumn("passages", F.lit(None).cast(_PASSAGES))
-    for items in _passes(benchmark, bytes_per_pass):
-        search = _searcher(docs.sparkSession.sparkContext.broadcast(items), size)
-        out = out.withColumn("passages", search(F.col("text").cast("binary"), F.col("passages")))
-    return out
+    passes = _passes(benchmark, bytes_per_pass)
+    last, hits = next(passes), []
+    for items in passes:
+        hits.append(_stored_hits(docs, last, size))
+        last = items
+    search, text = _searcher(docs.sparkSession.sparkContext.broadcast(last), size), F.col("text").cast("binary")
+    if not hits:
+        return docs.withColumn("passages", search(text, F.lit(None).cast(_PASSAGES)))
+    known = reduce(DataFrame.unionByName, hits).groupBy("_text").agg(F.struct(
+        F.lit(None).cast("long").alias("n_words"), F.flatten(F.collect_set("found.spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("found.items"))).alias("items")).alias("_known"))
+    return (docs.withColumn("_text", F.md5(text)).join(known, "_text", "left")
+            .withColumn("passages", search(text, F.col("_known"))).drop("_text", "_known"))
 
 
 _PASSAGES = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"

@@ -123,6 +123,13 @@ def test_benchmark_passages(spark, texts):
         assert decontaminate.drop_contaminated(_docs(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_large_benchmark_leaves_one_search_in_the_plan(spark, texts):
+    benchmark = spark.createDataFrame([(i, _words(i, 60)) for i in range(4)], "item_id long, text string")
+    marked = decontaminate.mark_benchmark_passages(_docs(spark, texts), benchmark, 10, 300)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {i for r in marked.collect() for i in r["passages"]["items"]} == {"0", "1", "2", "3"}
+
+
 def test_nearest_neighbours(spark):
     x = np.random.default_rng(1).normal(size=(300, 6)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300 + i, x[5].tolist()) for i in range(30)]
