@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (decontaminate, language, mixture, neighbours, quality, repeats, shards, simhash,
-                         tokens, urls)
+from keelson.llm import (chats, decontaminate, language, mixture, neighbours, periods, quality, repeats, search, shards,
+                         simhash, tokens, urls)
 
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -90,3 +90,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.cut_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to see where its wording may come from."""
+    return search.rank_documents(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """How often the words of each text go round in circles, the run of most rounds, and digests of all runs and of what is left.
+
+    exponent_milli is the number of rounds in thousandths, rounded down.
+    """
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    best = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n"))))
+    found = periods.periodic_runs(docs.select("doc_id", "text")).withColumn("best", best)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def chat_sequences(conversations: DataFrame) -> DataFrame:
+    """Digests of what each conversation says once it is formatted for training, and of what the model learns of it."""
+    pieces = tokens.read_vocabulary(tokens.default_vocabulary())
+    return chats.chat_digests(chats.format_chats(conversations, pieces), pieces)
