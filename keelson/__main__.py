@@ -5,12 +5,14 @@ Examples:
     python -m keelson relevance --qrels topics/ --vectors vectors/ --stems stems.txt --out relevance/
     python -m keelson ingest --log reports.csv --reports typed/ --quarantine bad/
     python -m keelson most-tracked-vessel --log reports.csv --out answer/
+    python -m keelson most-tracked-vessel --log typed/ --format stored --days 2031-05-08 --out answer/
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,11 @@ LOG_JOBS = {
 }
 
 
+def _add_log_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", default="csv", help="csv (with header), parquet, or stored (reports that ingest wrote)")
+    parser.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD", help="only reports of these days")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="keelson")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -33,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("tracking-report", help="the five vessel questions, one folder each")
     report.add_argument("--log", required=True)
     report.add_argument("--out", required=True)
+    _add_log_options(report)
 
     relevance = sub.add_parser("relevance", help="term/category Jaccard relevance as text lines")
     for name in ("qrels", "vectors", "stems", "out"):
@@ -48,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         single = sub.add_parser(name, help=(job.__doc__ or "").splitlines()[0])
         single.add_argument("--log", required=True)
         single.add_argument("--out", required=True)
-        single.add_argument("--format", default="csv", help="csv (with header) or parquet")
+        _add_log_options(single)
 
     quarantine = sub.add_parser("corpus-quarantine", help="corpus lines that can't be parsed, as a table")
     for name in ("qrels", "vectors", "stems", "out"):
@@ -62,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keelson-{args.job}").getOrCreate()
     if args.job == "tracking-report":
-        run_vessel_tracking_report(spark, args.log, args.out)
+        run_vessel_tracking_report(spark, args.log, args.out, jobs.read_log(spark, args.log, args.format, args.days))
     elif args.job == "relevance":
         skipped = jobs.run_term_category_relevance(spark, args.qrels, args.vectors, args.stems, args.out,
                                                    args.format)
@@ -74,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "category-model":
         jobs.run_naive_bayes_model(spark, args.qrels, args.vectors, args.out, args.format)
     else:
-        LOG_JOBS[args.job](spark, args.log, args.out, args.format)
+        LOG_JOBS[args.job](spark, args.log, args.out, args.format, args.days)
 
 
 if __name__ == "__main__":

@@ -21,6 +21,8 @@ DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
 TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)$"
 # Maximal runs of non-white-space characters: the fields of a corpus line.
 FIELD_PATTERN = r"\S+"
+# The same runs, with the part before the first ':' as a group.
+TERM_PATTERN = r"(?=\S)([^\s:]*)\S*"
 
 # Not-available codes of the position report fields.
 SPEED_NOT_AVAILABLE = 102.3
@@ -136,6 +138,11 @@ def token_term(c: Column | str) -> Column:
     return F.substring_index(_col(c), ":", 1)
 
 
+def token_terms(c: Column | str) -> Column:
+    """``token_term`` of all fields of a line, in one pass over the line."""
+    return F.regexp_extract_all(_col(c), F.lit(TERM_PATTERN), 1)
+
+
 def token_weight(c: Column | str) -> Column:
     """Weight of a vector token: the decimal after the first ':'; missing or unreadable is 0."""
     tok = _col(c)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.parsing import WHITE_SPACE, line_fields, token_term, token_weight, trim_space
+from keelson.functions.parsing import WHITE_SPACE, line_fields, token_term, token_terms, token_weight, trim_space
 from keelson.plans.storage import checkpointed
 
 TOPIC_QRELS = "topic_qrels"
@@ -90,6 +90,12 @@ def parse_stem_dictionary(stems: DataFrame) -> DataFrame:
     return _valid_fields(stems).select("file", "line_no", _field(1).alias("term_id"), _field(0).alias("stem"))
 
 
+def parsed_or_null(lines: DataFrame, **places: int) -> DataFrame:
+    """The fields of every line at the given places, named so; all NULL for a malformed line."""
+    fields = F.when(has_two_fields(F.col("line")), line_fields("line")).alias("fields")
+    return lines.select(fields).select(*[F.col("fields")[place].alias(name) for name, place in places.items()])
+
+
 def vector_lines(vectors: DataFrame) -> DataFrame:
     """(file, line_no, doc_id, n_tokens) per vector line with two or more fields."""
     return _valid_fields(vectors).select("file", "line_no", _field(0).alias("doc_id"),
@@ -119,12 +125,6 @@ def malformed_lines(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> D
     return malformed_in({TOPIC_QRELS: qrels, TERM_VECTORS: vectors, STEM_DICT: stems})
 
 
-def malformed_line_counts(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
-    """Number of skipped (malformed) lines per input table."""
-    return malformed_lines(qrels, vectors, stems).groupBy("source_table").agg(
-        F.count("*").alias("n_skipped"))
-
-
 # ----------------------------------------------------------- document sets
 
 def doc_categories(qrels: DataFrame) -> DataFrame:
@@ -162,42 +162,44 @@ def _cooccurrence(dc: DataFrame, dt: DataFrame) -> DataFrame:
     return dc.join(dt, "doc_id").groupBy("category", "term_id").agg(F.count("*").alias("n_both"))
 
 
-def doc_term_lists(vectors: DataFrame) -> DataFrame:
-    """(doc_id, terms): every term of a document is in exactly one of its rows.
+def store_term_lists(vectors: DataFrame) -> DataFrame:
+    """(doc_id, terms) per vector line: its document and distinct terms, both NULL for a malformed line.
+
+    The lines are parsed once and the lists stored, so whatever is asked of them later never
+    reads the text again. Input of few large splits is dealt out to all cores on the way.
+    """
+    spark, line = vectors.sparkSession, F.col("line")
+    spaced = F.translate(trim_space(line), WHITE_SPACE, " " * len(WHITE_SPACE))
+    terms = token_terms(line)
+    valid = has_two_fields(line)
+    lists = vectors.select(F.when(valid, F.substring_index(spaced, " ", 1)).alias("doc_id"),
+                           F.when(valid, F.array_distinct(F.slice(terms, 2, F.size(terms)))).alias("terms"))
+    cores = spark.sparkContext.defaultParallelism
+    return checkpointed(spark, lists.repartition(cores) if vectors.rdd.getNumPartitions() < cores else lists)
+
+
+def doc_term_lists(stored: DataFrame) -> DataFrame:
+    """(doc_id, terms) from ``store_term_lists``: every term of a document is in exactly one of its rows.
 
     Nearly all documents have one line, which gives one row, so documents are shuffled
     and not their tokens. Only the terms of documents with several lines are
     de-duplicated one by one, however many lines such a document has.
     """
-    # The id alone is cheap to read, so each line is split into fields just once.
-    spaced = F.translate(trim_space("line"), WHITE_SPACE, " " * len(WHITE_SPACE))
-    lines = vectors.filter(has_two_fields(F.col("line"))).select(F.substring_index(spaced, " ", 1).alias("doc_id"), "line")
-    several = lines.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    fields = line_fields("line")
-    tokens = F.slice(fields, 2, F.size(fields))
-    terms = F.array_distinct(F.transform(tokens, lambda t: F.coalesce(token_term(t), F.lit(""))))
-    single = lines.join(several, "doc_id", "left_anti").select("doc_id", terms.alias("terms"))
-    merged = (lines.join(several, "doc_id", "left_semi").select("doc_id", F.explode(tokens).alias("token"))
-              .select("doc_id", F.coalesce(token_term("token"), F.lit("")).alias("term")).distinct())
-    return single.unionByName(merged.select("doc_id", F.array("term").alias("terms")))
-
-
-def _pair_counts(dc: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(category, term_id, n): documents with both; a NULL category stands for all documents."""
-    categories = dc.groupBy("doc_id").agg(F.collect_list("category").alias("categories"))
-    everything = F.array(F.lit(None).cast("string"))
-    return (doc_term_lists(vectors).join(categories, "doc_id", "left")
-            .select("terms", F.explode(F.concat(F.coalesce("categories", F.array().cast("array<string>")), everything))
-                    .alias("category"))
-            .select("category", F.explode("terms").alias("term_id"))
-            .groupBy("category", "term_id").agg(F.count("*").alias("n")))
+    lists = stored.filter("doc_id is not null")
+    several = lists.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    merged = (lists.join(several, "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term")).distinct()
+              .select("doc_id", F.array("term").alias("terms")))
+    return lists.join(several, "doc_id", "left_anti").unionByName(merged)
+
+
+def _category_term_counts(dc: DataFrame, lists: DataFrame) -> DataFrame:
+    return (lists.join(dc, "doc_id").select("category", F.explode("terms").alias("term_id"))
+            .groupBy("category", "term_id").agg(F.count("*").alias("n_both")))
 
 
 def category_term_cooccurrence(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
     """Documents having both the category and a token of the term, per pair sharing one."""
-    return (doc_term_lists(vectors).join(doc_categories(qrels), "doc_id")
-            .select("category", F.explode("terms").alias("term_id"))
-            .groupBy("category", "term_id").agg(F.count("*").alias("n_both")))
+    return _category_term_counts(doc_categories(qrels), doc_term_lists(store_term_lists(vectors)))
 
 
 def jaccard(n_both: str = "n_both", n_a: str = "n_category", n_b: str = "n_term"):
@@ -210,15 +212,17 @@ def term_category_relevance(qrels: DataFrame, vectors: DataFrame, stems: DataFra
 
     Sizes come from the whole inputs, so a document missing from the other
     input still enlarges the union. Ids without a stem give no row; an id
-    with two stems gives two. One pass over the documents counts the pairs and
-    the terms; a term then has one row per category at most, and one for its size.
+    with two stems gives two.
     """
-    dc = doc_categories(qrels)
+    return relevance_of_lists(doc_categories(qrels), store_term_lists(vectors), stem_pairs(stems))
+
+
+def relevance_of_lists(dc: DataFrame, stored: DataFrame, stems: DataFrame) -> DataFrame:
+    """``term_category_relevance`` from distinct (doc_id, category), stored term lists and distinct (term_id, stem)."""
+    lists = doc_term_lists(stored)
     n_category = dc.groupBy("category").agg(F.count("*").alias("n_category"))
-    size = F.max(F.when(F.col("category").isNull(), F.col("n"))).over(Window.partitionBy("term_id"))
-    both = (_pair_counts(dc, vectors).withColumn("n_term", size).filter(F.col("category").isNotNull())
-            .withColumnRenamed("n", "n_both"))
-    return (both.join(n_category, "category").join(stem_pairs(stems), "term_id")
+    n_term = (lists.select(F.explode("terms").alias("term_id")).groupBy("term_id").agg(F.count("*").alias("n_term")))
+    return (_category_term_counts(dc, lists).join(n_category, "category").join(n_term, "term_id").join(stems, "term_id")
             .select("category", "term_id", "stem", "n_both", "n_category", "n_term",
                     jaccard().cast("float").alias("jaccard")))
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date
 
 import pytest
 
 from examples import CATEGORY_LINES, EXPECTED_QUESTIONS, RELEVANCE_LINES, STEM_LINES, VECTOR_LINES, positions
-from keelson.plans import jobs
+from keelson.__main__ import main
+from keelson.operators import corpus
+from keelson.plans import corpus_tables, jobs
 from keelson.plans.tracking_report import QUESTIONS, run_vessel_tracking_report
 from keelson.sources.tables import read_line_files, read_position_csv
 
@@ -107,3 +110,30 @@ def test_ingest_and_quarantine_tables(spark, scratch):
     assert spark.read.parquet(typed_out).count() == 9
     bad = spark.read.parquet(bad_out).collect()
     assert [r["reasons"] for r in bad] == [["timestamp", "courseoverground"]]
+
+
+def test_questions_from_the_stored_log(spark, scratch):
+    _, csv = positions(spark, scratch)
+    typed = os.path.join(scratch, "typed")
+    jobs.run_ingest(spark, csv, typed, os.path.join(scratch, "bad"))
+    out = os.path.join(scratch, "all")
+    main(["station-daily-traffic", "--log", typed, "--format", "stored", "--out", out])
+    assert _read_text(out) == EXPECTED_QUESTIONS["Question1"]
+    day = next(line.split(",")[1] for line in EXPECTED_QUESTIONS["Question1"] if "null" not in line)
+    for fmt, log in (("stored", typed), ("csv", csv)):
+        out = os.path.join(scratch, fmt)
+        main(["station-daily-traffic", "--log", log, "--format", fmt, "--days", day, "--out", out])
+        assert _read_text(out) == [line for line in EXPECTED_QUESTIONS["Question1"] if day in line]
+        main(["tracking-report", "--log", log, "--format", fmt, "--days", day, "--out", os.path.join(scratch, fmt + "5")])
+        assert _read_text(os.path.join(scratch, fmt + "5", "Question1")) == _read_text(out)
+    plan = jobs.read_log(spark, typed, "stored", [date.fromisoformat(day)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_relevance_reads_the_vector_text_once(spark, sf0001):
+    vectors = corpus_tables._vectors(spark, sf0001)
+    stored = corpus.store_term_lists(vectors)
+    result = corpus.relevance_of_lists(corpus.doc_categories(corpus_tables._qrels(spark, sf0001)), stored,
+                                       corpus.stem_pairs(corpus_tables._stems(spark, sf0001)))
+    assert "term_vectors" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("term_vectors" in f for f in result.inputFiles())
