@@ -120,11 +120,11 @@ def _passes(benchmark: DataFrame, bytes_per_pass: int) -> Iterator[list[tuple]]:
 
 
 def _stored_hits(docs: DataFrame, items: list[tuple], size: int) -> DataFrame:
-    """(_text, found): passages of ``items`` by the hash of the text that has them, as a stored table."""
+    """(hash, found): passages of ``items`` by the hash of the text that has them, as a stored table."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     text = F.col("text").cast("binary")
     found = _searcher(shared, size)(text, F.lit(None).cast(_PASSAGES))
-    hits = checkpointed(docs.sparkSession, docs.select(F.md5(text).alias("_text"), found.alias("found"))
+    hits = checkpointed(docs.sparkSession, docs.select(F.md5(text).alias("hash"), found.alias("found"))
                         .where("size(found.spans) > 0"))
     shared.destroy()
     return hits
@@ -148,12 +148,13 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
         last = items
     search, text = _searcher(docs.sparkSession.sparkContext.broadcast(last), size), F.col("text").cast("binary")
     if not hits:
-        return docs.withColumn("passages", search(text, F.lit(None).cast(_PASSAGES)))
-    known = reduce(DataFrame.unionByName, hits).groupBy("_text").agg(F.struct(
+        return docs.drop("passages").withColumn("passages", search(text, F.lit(None).cast(_PASSAGES)))
+    known = reduce(DataFrame.unionByName, hits).groupBy("hash").agg(F.struct(
         F.lit(None).cast("long").alias("n_words"), F.flatten(F.collect_set("found.spans")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_set("found.items"))).alias("items")).alias("_known"))
-    return (docs.withColumn("_text", F.md5(text)).join(known, "_text", "left")
-            .withColumn("passages", search(text, F.col("_known"))).drop("_text", "_known"))
+        F.array_distinct(F.flatten(F.collect_set("found.items"))).alias("items")).alias("known"))
+    kept = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "passages"))
+    return (docs.select(kept.alias("doc"), text.alias("text"), F.md5(text).alias("hash")).join(known, "hash", "left")
+            .select("doc", search(F.col("text"), F.col("known")).alias("passages")).select("doc.*", "passages"))
 
 
 _PASSAGES = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
@@ -177,4 +178,5 @@ def _searcher(items, size: int):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a window of the benchmark."""
-    return (mark_benchmark_passages(docs, benchmark, size).where("size(passages.spans) = 0").select(docs.columns))
+    marked = mark_benchmark_passages(docs.select(F.struct("*").alias("doc"), "text"), benchmark, size)
+    return marked.where("size(passages.spans) = 0").select("doc.*")

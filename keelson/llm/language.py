@@ -36,8 +36,13 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     text = (text or "").lower()
-    for start in range(0, len(text), _CHARS_AT_ONCE):  # n-grams across such a cut don't matter
-        raw = text[start:start + _CHARS_AT_ONCE].encode("utf-32-le", "replace")
+    start = 0
+    while start < len(text):
+        # A part ends after a character that is no letter, so no n-gram is cut.
+        end = start + _CHARS_AT_ONCE
+        while end < len(text) and text[end - 1].isalpha():
+            end += 1
+        raw, start = text[start:end].encode("utf-32-le", "replace"), end
         chars = np.concatenate(([32], _letters()[np.frombuffer(raw, np.uint32)], [32])).astype(np.int64)
         chars = chars[(chars != 32) | np.concatenate(([True], chars[:-1] != 32))]
         found, code = [chars[chars != 32]], chars
@@ -119,5 +124,5 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], size: i
             yield pa.array([dict(zip(("lang_pred", "score"), matcher.match(x.as_py()))) for x in batch], result)
 
     found = F.arrow_udf(match, "struct<lang_pred:string,score:double>").asNondeterministic()
-    return (docs.drop("lang_pred", "score").withColumn("_found", found("text"))
-            .select("*", "_found.lang_pred", "_found.score").drop("_found"))
+    kept = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")))
+    return docs.select(kept.alias("doc"), found("text").alias("found")).select("doc.*", "found.*")

@@ -155,10 +155,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPI
 
 def take_mixture(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it: left out, once, or repeated."""
-    mix = mix_sources(docs, weights, most).groupBy("row").agg(F.collect_list("copies").alias("each"))
-    # Wholly equal rows share a hash; the n-th of them takes the n-th number of copies.
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text", "source"))
-    marked = marked.withColumn("_nth", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
-    taken = marked.join(mix.withColumnRenamed("row", "_row"), "_row")
-    copies = F.array_repeat(F.lit(1), F.element_at("each", F.col("_nth")))
-    return taken.withColumn("_copy", F.explode(copies)).select(docs.columns)
+    def numbered(rows: DataFrame) -> DataFrame:
+        # Wholly equal rows share a hash; the n-th of them takes the n-th number of copies.
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("hash").orderBy("hash")))
+
+    mix = numbered(mix_sources(docs, weights, most).select(F.col("row").alias("hash"), "copies"))
+    marked = numbered(docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text", "source").alias("hash")))
+    return (marked.join(mix.where("copies > 0"), ["hash", "nth"])
+            .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*"))

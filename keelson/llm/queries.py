@@ -55,9 +55,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that a document is good, from its text, its source and its source's language section."""
+    """The probability that a document is good, from its text and from its source's other documents."""
     return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).select(
-        "doc_id", "evidence", "host_rate", "path_rate", "good", (F.col("good") >= quality.THRESHOLD).alias("keep"))
+        "doc_id", "evidence", "host_rate", "good", (F.col("good") >= quality.THRESHOLD).alias("keep"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,14 +214,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     without a doc_id can't be told apart from others of their group and stay.
     """
     # A doc_id may have texts in several groups, so the text's hash is part of a document's name.
-    row = F.xxhash64("doc_id", "text")
-    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", row.alias("row")))
-    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, radius)
-    first = checkpointed(docs.sparkSession, groups.where("doc_id = component_id").groupBy("doc_id").count()
-                         .select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.row").alias("_row"), "count"))
-    this = (F.col("doc_id") == F.col("_id")) & (row == F.col("_row"))
-    kept = docs.join(first.select("_id", "_row"), this, "left_semi")
-    repeated = first.where("count > 1").select("_id", "_row")
-    return (kept.join(repeated, this, "left_anti")
-            .unionByName(kept.join(repeated, this, "left_semi").dropDuplicates(["doc_id", "text"]))
-            .unionByName(docs.where("doc_id is null")).select(docs.columns))
+    named = docs.select(F.struct("*").alias("doc"), F.when(F.col("doc_id").isNotNull(), F.struct(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"))).alias("name"))
+    groups = near_duplicate_groups(named.select(F.col("name").alias("doc_id"), "doc.text"), shingle_words, radius)
+    first = checkpointed(docs.sparkSession, groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("name"))
+                         .agg(F.count("*").alias("n")))
+    once, several = first.where("n = 1").select("name"), first.where("n > 1").select("name")
+    return (named.join(once, "name", "left_semi")
+            .unionByName(named.join(several, "name", "left_semi").dropDuplicates(["name"]))
+            .unionByName(named.where("name is null")).select("doc.*"))

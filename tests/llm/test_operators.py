@@ -224,6 +224,67 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert language.learn_profiles(docs.limit(0)) == {}
 
 
+def test_columns_of_any_name_come_back(spark):
+    """Columns that are called like what the operators compute on the way keep their values."""
+    names = ["each", "_row", "row", "_id", "_nth", "nth", "_copy", "hash", "_text", "_known", "known", "_found", "found", "name", "host", "doc"]
+    rows = [(i, _words(i, 40 + i), "en", "a", *(f"{n} {i}" for n in names)) for i in range(40)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in ("doc_id", "text", "lang", "source", *names)).replace("doc_id string", "doc_id long"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(i, _words(100 + i, 30)) for i in range(3)], "item_id long, text string")
+    marked = decontaminate.mark_benchmark_passages(docs, benchmark, 10, 50).drop("passages")
+    results = [quality.drop_low_quality(docs, labels, 0.0), simhash.drop_near_duplicates(docs), marked,
+               decontaminate.drop_contaminated(docs, benchmark),
+               language.identify_languages(docs, {"en": language.profile(*language.ngrams("w1"))}).drop("lang_pred", "score")]
+    for result in results:
+        assert result.columns == docs.columns
+        assert sorted(tuple(r) for r in result.collect()) == rows
+    taken = [tuple(r) for r in mixture.take_mixture(docs, (1,)).collect()]
+    assert taken and set(taken) <= set(rows)
+
+
+def test_junk_in_ordinary_words(spark):
+    random = np.random.default_rng(2)
+    good = [" ".join(f"w{x}" for x in random.integers(0, 300, 60)) for _ in range(200)]
+    bad = [" ".join(f"w{x}" for x in random.integers(150, 450, 60)) for _ in range(100)]
+    docs = _docs(spark, good + bad)
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(300) if i % 2], "doc_id long, quality int")
+    rows = quality.judge_quality(docs, labels).where("doc_id % 2 = 0").collect()
+    assert sum((r["good"] >= 0.5) == (r["doc_id"] < 200) for r in rows) >= 0.97 * len(rows)
+
+
+def test_site_rates_equal_a_plain_calculation(spark):
+    random = np.random.default_rng(3)
+    marks = random.random(400) < np.repeat([0.05, 0.3, 0.6, 0.5], [200, 100, 96, 4])  # junk of four hosts
+    texts = [" ".join(("junk " if bad else "fine ") + w for w in _words(i, 12).split()) for i, bad in enumerate(marks)]
+    rows = [(i, t, "abcd"[int(np.searchsorted([200, 300, 396], i, "right"))], "xy"[i % 2]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(not marks[i])) for i in range(0, 400, 3)], "doc_id long, quality int")
+    got = {r["doc_id"]: r for r in quality.judge_quality(docs, labels, "host", "path").collect()}
+    base = np.mean([not marks[i] for i in range(0, 400, 3)])
+    odds = lambda p: np.log(p / (1 - p))
+    chance = {i: 1 / (1 + np.exp(-(got[i]["evidence"] + odds(base)))) for i in got}
+    whole = np.mean([*chance.values()])
+
+    def strength(sites):
+        n = np.array([len(s) for s in sites], float)
+        spread = (n * (np.array([np.mean([chance[i] for i in s]) for s in sites]) - whole) ** 2).sum()
+        between = (spread - (len(n) - 1) * whole * (1 - whole)) / (n.sum() - (n ** 2).sum() / n.sum())
+        return np.clip(whole * (1 - whole) / between - 1 if between > 0 else 1000, 1, 1000)
+
+    hosts, paths = {}, {}
+    for i, _, host, path in rows:
+        hosts.setdefault(host, []).append(i)
+        paths.setdefault((host, path), []).append(i)
+    by_host, by_path = strength([*hosts.values()]), strength([*paths.values()])
+    for i, _, host, path in rows:
+        others = [chance[j] for j in hosts[host] if j != i]
+        host_rate = (sum(others) + by_host * whole) / (len(others) + by_host)
+        others = [chance[j] for j in paths[host, path] if j != i]
+        path_rate = (sum(others) + by_path * host_rate) / (len(others) + by_path)
+        good = 1 / (1 + np.exp(-(got[i]["evidence"] + odds(path_rate))))
+        assert [got[i][c] for c in ("host_rate", "path_rate", "good")] == pytest.approx([host_rate, path_rate, good])
+
+
 def test_quality_of_held_out_documents(spark):
     good = [_words(i, 50) for i in range(150)]
     bad = [" ".join(f"{w}###" for w in _words(i, 50).split()) for i in range(50)]
