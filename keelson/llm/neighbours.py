@@ -1,23 +1,31 @@
 """Nearest neighbours by inner product, with one vantage-point tree per shard of the vectors.
 
+Vectors near the same one of a few chosen vectors, the pivots, share a shard. A sample of all vectors tells at once how
+near a query's neighbours must be at least; a shard that lies further from the query than that is skipped.
+
 A vantage-point tree splits its vectors by their distance to one of them: an inner and an
 outer half. By the triangle inequality, a search can skip a half that lies further from
 the query than its worst neighbour so far. ``factor`` scales how far away a half seems: with
-1 the search is exact, and with more it skips halves that could still hold a neighbour.
+1 the search is exact, and with more it skips halves that could still hold a neighbour. Shards are always skipped exactly.
 
 Inner products turn into distances by one more component, which gives all vectors the same length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of one tree, and queries that search a tree together.
-SHARD_ROWS, QUERY_ROWS = 8192, 8192
-_LEAF = 256
+from keelson.plans.storage import checkpointed
+
+#: Vectors of one tree, and vectors that every task knows: pivots, and rivals that neighbours must beat.
+SHARD_ROWS, SAMPLE = 8192, 4096
+_LEAF, _ROWS_AT_ONCE = 256, 1024
 
 
 class VantageTree:
@@ -40,9 +48,9 @@ class VantageTree:
             todo += [(start, start + half), (start + half, stop)]
         self.sorted = points[self.order]
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> list[np.ndarray]:
-        """For each query the numbers of the nearest ``k`` points found, and of all that tie up to rounding."""
-        best = np.full((len(queries), k), np.inf)
+    def search(self, queries: np.ndarray, k: int, factor: float, within: np.ndarray) -> list[np.ndarray]:
+        """For each query the numbers of the nearest ``k`` points found ``within`` a distance, and of all that tie up to rounding."""
+        best = np.repeat(within[:, None], k, axis=1)
         found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in queries]
         length = (queries ** 2).sum(axis=1)
 
@@ -78,43 +86,85 @@ class VantageTree:
 _SLACK = 1e-6
 
 
-def _vectors(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy()
-    return flat.reshape(len(column), -1).astype(np.float64)
-
-
-def nearest_in_shard(vectors: pa.Table, queries: pa.Table, longest: float, k: int, factor: float) -> pa.Table:
-    """The ``k`` nearest found in one shard for each query, by exact inner product, ties to smaller ids."""
-    schema = pa.schema([("query_id", pa.int64()), ("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    if not len(vectors) or not len(queries):
-        return schema.empty_table()
-    vectors = vectors.sort_by("vec_id")
-    ids, points = vectors["vec_id"].to_numpy(), _vectors(vectors["embedding"])
-    wanted, own_ids, names = _vectors(queries["embedding"]), queries["vec_id"].to_numpy(), queries["query"].to_numpy()
-    # Of equal vectors, only the k + 1 smallest ids can be among the nearest k besides the query's own.
-    _, first, same = np.unique(points.view(f"V{points.shape[1] * 8}")[:, 0], return_index=True, return_inverse=True)
-    by_value = np.argsort(same, kind="stable")
-    starts = np.searchsorted(same[by_value], np.arange(len(first) + 1))
-    distinct = points[first]
-    scale = np.sqrt((wanted ** 2).sum(axis=1))[:, None]
-    lift = np.sqrt(np.maximum(longest ** 2 - (distinct ** 2).sum(axis=1), 0))
-    tree = VantageTree(np.column_stack([distinct, lift]) / longest)
-    found = tree.search(np.column_stack([wanted / scale, np.zeros(len(wanted))]), k + 1, factor)
-    out: list[tuple[np.ndarray, ...]] = []
-    for query, own_id, name, near in zip(wanted, own_ids, names, found):
-        scores = (distinct[near] * query).sum(axis=1)
-        members = [by_value[starts[i]:min(starts[i + 1], starts[i] + k + 1)] for i in near]
-        rows = np.concatenate(members)
-        scores = np.repeat(scores, [len(x) for x in members])
-        others = ids[rows] != own_id
-        rows, scores = rows[others], scores[others]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        out.append((np.full(len(best), own_id), np.full(len(best), name), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(x) for x in zip(*out)], schema=schema)
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+
+
+class Pivots:
+    """The sample that every task knows, in the space where all vectors have the length of the ``longest``."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, n_pivots: int, longest: float):
+        self.ids, self.longest, self.n_pivots = ids, longest, n_pivots
+        self.points = self.lifted(points)
+
+    def lifted(self, points: np.ndarray) -> np.ndarray:
+        rest = np.sqrt(np.maximum(self.longest ** 2 - (points ** 2).sum(axis=1), 0))
+        return np.column_stack([points, rest]) / self.longest
+
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Of points of length 1 to the sample."""
+        return np.sqrt(np.maximum(2 - 2 * points @ self.points.T, 0))
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest pivot of each vector, and how far it is."""
+        far = np.concatenate([self.distances(self.lifted(vectors[i:i + _ROWS_AT_ONCE]))[:, :self.n_pivots]
+                              for i in range(0, len(vectors), _ROWS_AT_ONCE)])
+        nearest = far.argmin(axis=1)
+        return nearest, far[np.arange(len(far)), nearest]
+
+    def reach(self, ids: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """For each query, how near its ``k`` neighbours are at least, and the pivots whose vectors may be that near."""
+        for start in range(0, len(ids), _ROWS_AT_ONCE):
+            part = queries[start:start + _ROWS_AT_ONCE]
+            far = self.distances(np.column_stack([part / np.sqrt((part ** 2).sum(axis=1))[:, None], np.zeros(len(part))]))
+            gaps = far[:, :self.n_pivots] - radius
+            far[ids[start:start + _ROWS_AT_ONCE, None] == self.ids] = np.inf
+            within = np.partition(far, k - 1, axis=1)[:, k - 1] if k <= far.shape[1] else np.full(len(part), np.inf)
+            for row, bound in zip(gaps, within.tolist()):
+                yield bound, np.flatnonzero(row <= bound + _SLACK)
+
+
+class Shard:
+    """The tree of one shard, with the ids and number of copies of each distinct vector."""
+
+    def __init__(self, parts: list[pa.RecordBatch], pivots: Pivots):
+        table = pa.Table.from_batches(parts).sort_by("vec_id")
+        points = _vectors(table["embedding"].combine_chunks())
+        _, first, same = np.unique(points.view(f"V{points.shape[1] * 8}")[:, 0], return_index=True, return_inverse=True)
+        order = np.argsort(same, kind="stable")
+        self.ids, self.copies = table["vec_id"].to_numpy()[order], table["copies"].to_numpy()[order]
+        self.starts = np.searchsorted(same[order], np.arange(len(first) + 1))
+        self.points, self.point_of = points[first], same[order]
+        self.by_id = np.argsort(self.ids, kind="stable")
+        self.tree = VantageTree(pivots.lifted(self.points))
+
+    def nearest(self, ids: np.ndarray, queries: np.ndarray, within: np.ndarray, k: int, factor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and inner products of the best ``k`` vectors found for each query, without those of its own id."""
+        unit = np.column_stack([queries / np.sqrt((queries ** 2).sum(axis=1))[:, None], np.zeros(len(queries))])
+        # As many points as hold the query's own id may drop out, so that many more are searched for.
+        own = np.searchsorted(self.ids[self.by_id], ids, "right") - np.searchsorted(self.ids[self.by_id], ids, "left")
+        found: list = [None] * len(ids)
+        for more in np.unique(own):
+            who = np.flatnonzero(own == more)
+            for q, near in zip(who.tolist(), self.tree.search(unit[who], k + int(more), factor, within[who])):
+                found[q] = near
+        for query, own_id, near in zip(queries, ids, found):
+            scores = (self.points[near] * query).sum(axis=1)
+            rows = _ranges(self.starts[near], np.minimum(self.starts[near + 1], self.starts[near] + k + 1))
+            scores = np.repeat(scores, np.minimum(self.starts[near + 1] - self.starts[near], k + 1))
+            others = self.ids[rows] != own_id
+            rows, scores = rows[others], scores[others]
+            rows, scores = np.repeat(rows, self.copies[rows]), np.repeat(scores, self.copies[rows])
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            yield self.ids[rows[best]], scores[best]
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.arange(a, b) for a, b in zip(starts.tolist(), stops.tolist())] or [np.empty(0, np.int64)])
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0,
-                       shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
+                       shard_rows: int = SHARD_ROWS, sample: int = SAMPLE) -> DataFrame:
     """(query_id, rank from 1, vec_id, score): for each query the ``k`` vectors of largest inner product.
 
     Both tables have vec_id and embedding. A query's own vec_id is no neighbour of it; ties go
@@ -123,8 +173,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
     ``factor`` over 1 makes the search faster and inexact. Of repeated vectors each counts; a repeated query is
     answered once, and different queries of one vec_id are ranked apart.
 
-    Every shard of vectors meets every block of queries in a task of bounded size.
+    Each shard's tree is built once, and queries pass by it as a stream. Of equal vectors only those with the
+    ``k + 1`` smallest ids can be neighbours, so however many there are, few are searched.
     """
+    spark = vectors.sparkSession
+
     def usable(df: DataFrame) -> DataFrame:
         x = F.col("embedding").cast("array<double>")
         bad = F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
@@ -132,23 +185,76 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
                 .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
                 .where(~bad & F.exists("embedding", lambda c: c != 0)))
 
-    vectors = usable(vectors)
-    queries = usable(queries).distinct().withColumn("query", F.xxhash64("embedding"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, c: a + c * c))
-    known = vectors.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
-    shards, blocks = -(-known["n"] // shard_rows) or 1, -(-queries.count() // query_rows) or 1
-    # Both sides need keys of one type, or equal keys would meet in different tasks.
-    place = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int").alias("shard")
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
-    left = vectors.select("*", place).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    right = queries.select("*", block).select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    longest = known["longest"] or 1.0
-
-    def search(own: pa.Table, asked: pa.Table) -> pa.Table:
-        return nearest_in_shard(own, asked, longest, k, factor)
-
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
+    among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    own = checkpointed(spark, usable(vectors).groupBy("vec_id", "embedding").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
+                       .withColumn("place", among_equals).where(F.col("place") <= k + 1).drop("place"))
+    known = own.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
+    names = "query_id long, rank int, vec_id long, score double"
+    if not known["n"]:
+        return spark.createDataFrame([], names)
+    chosen = own.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", "embedding"), "vec_id").limit(sample).toArrow()
+    pivots = Pivots(chosen["vec_id"].to_numpy(), _vectors(chosen["embedding"].combine_chunks()),
+                    min(len(chosen), -(-known["n"] // shard_rows)), known["longest"])
+    shared = spark.sparkContext.broadcast(pivots)
+
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            pivot, far = shared.value.place(_vectors(batch)) if len(batch) else (np.empty(0, int), np.empty(0))
+            yield pa.StructArray.from_arrays([pa.array(pivot, pa.int32()), pa.array(far, pa.float64())], ["pivot", "far"])
+
+    placed = checkpointed(spark, own.withColumn(
+        "at", F.arrow_udf(place, "struct<pivot:int,far:double>").asNondeterministic()("embedding")).select("vec_id", "embedding", "copies", "at.*"))
+    spread = {r["pivot"]: r for r in placed.groupBy("pivot").agg(F.count("*").alias("n"), F.max("far").alias("radius")).collect()}
+    radius = np.array([spread[p]["radius"] if p in spread else -np.inf for p in range(pivots.n_pivots)])
+    # A crowded pivot has several shards.
+    parts = [-(-spread[p]["n"] // shard_rows) if p in spread else 0 for p in range(pivots.n_pivots)]
+    starts = np.concatenate(([0], np.cumsum(parts)))
+    table = F.broadcast(spark.createDataFrame([(p, int(starts[p]), n) for p, n in enumerate(parts)], "pivot int, start int, parts int"))
+
+    def reach(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, points in columns:
+            found = shared.value.reach(ids.to_numpy(), _vectors(points), k, radius) if len(ids) else ()
+            yield pa.array([{"within": bound, "shards": _ranges(starts[near], starts[near + 1])} for bound, near in found],
+                           pa.struct([("within", pa.float64()), ("shards", pa.list_(pa.int32()))]))
+
+    asked = usable(queries).distinct().withColumn("at", F.arrow_udf(reach, "struct<within:double,shards:array<int>>").asNondeterministic()(
+        "vec_id", "embedding"))
+    # A shard's vectors come first, then the queries, which need not be held.
+    rows = placed.join(table, "pivot").select(
+        (F.col("start") + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))).cast("int").alias("shard"), F.lit(0).alias("kind"),
+        "vec_id", "embedding", "copies", F.lit(0.0).alias("within")).unionByName(asked.select(
+            F.explode("at.shards").alias("shard"), F.lit(1).alias("kind"), "vec_id", "embedding", F.lit(0).cast("long").alias("copies"), "at.within"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard, now = [], None, None
+        for batch in batches:
+            key = batch.column("shard").to_numpy() * 2 + batch.column("kind").to_numpy()
+            for part in np.split(np.arange(len(key)), np.flatnonzero(np.diff(key)) + 1):
+                if not len(part):
+                    continue
+                own, number, is_query = batch.slice(part[0], len(part)), *divmod(int(key[part[0]]), 2)
+                if number != now:
+                    held, shard, now = [], None, number
+                if not is_query:
+                    held.append(own)
+                    continue
+                if held:
+                    shard, held = Shard(held, shared.value), []
+                yield _answers(shard, own, k, factor)
+
+    found = rows.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(
         search, "query_id long, query long, vec_id long, score double")
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _answers(shard: Shard, asked: pa.RecordBatch, k: int, factor: float) -> pa.RecordBatch:
+    ids, queries = asked.column("vec_id").to_numpy(), _vectors(asked.column("embedding"))
+    names = np.array([xxhash.xxh64_intdigest(q.tobytes()) for q in queries], np.uint64).view(np.int64)
+    found = [*shard.nearest(ids, queries, asked.column("within").to_numpy(), k, factor)]
+    sizes = [len(near) for near, _ in found]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (
+        np.repeat(ids, sizes), np.repeat(names, sizes), np.concatenate([near for near, _ in found]),
+        np.concatenate([scores for _, scores in found]))], ["query_id", "query", "vec_id", "score"])

@@ -135,7 +135,7 @@ def test_nearest_neighbours(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300 + i, x[5].tolist()) for i in range(30)]
     odd = [(900, None), (901, [0.0] * 6), (902, [float("nan")] * 6), (903, [1.0] * 5 + [None]), (None, [1.0] * 6)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 7, shard_rows=50, query_rows=5)
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 7, shard_rows=50, sample=90)
     found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in got.collect()}
     points = np.array([v for _, v in rows])
     for q in range(0, 330, 20):
@@ -145,6 +145,43 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def _nearest(rows, query, k):
+    """Ids of the k rows of largest inner product with another id than the query's."""
+    scores = sorted((-float(np.dot(v, query[1])), i) for i, v in rows if i != query[0])
+    return [i for _, i in scores[:k]]
+
+
+def test_neighbours_with_repeated_ids(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, random.normal(size=3).round(2).tolist()) for i in range(40)]
+    rows += [(0, [9.0, 9.0, 9.0]), (0, [9.0, 9.0, 8.0])] + [(20, rows[20][1])] * 3 + [(50 + i, rows[20][1]) for i in range(9)] + [(7, [5.0, 5.0, 5.0])] * 4
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = [rows[0], rows[20], rows[5]]
+    for k in (3, 5, 60):
+        got = neighbours.nearest_neighbours(vectors, spark.createDataFrame(asked, vectors.schema), k, shard_rows=15, sample=20).collect()
+        for query in asked:
+            own = sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == query[0])
+            assert [i for _, i in own] == _nearest(rows, query, k)
+
+
+def test_shards_are_skipped_and_recall_stays_high(spark):
+    random = np.random.default_rng(6)
+    centres = random.normal(size=(12, 16)) * 4
+    rows = [(i, (centres[i % 12] + random.normal(size=16)).tolist()) for i in range(2400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id % 40 = 0")
+    exact = {q: set(_nearest(rows, rows[q], 10)) for q in range(0, 2400, 40)}
+    for factor, least in ((1.0, 1.0), (1.5, 0.9)):
+        got = neighbours.nearest_neighbours(vectors, asked, 10, factor, shard_rows=100, sample=400).collect()
+        assert sum(r["vec_id"] in exact[r["query_id"]] for r in got) >= least * 10 * len(exact)
+    points = np.array([v for _, v in rows])
+    pivots = neighbours.Pivots(np.arange(400), points[:400], 24, float(np.sqrt((points ** 2).sum(axis=1).max())))
+    nearest, far = pivots.place(points)
+    radius = np.array([far[nearest == p].max(initial=-np.inf) for p in range(24)])
+    reached = [len(near) for _, near in pivots.reach(np.arange(0, 2400, 40), points[::40], 10, radius)]
+    assert np.mean(reached) < 8  # of 24
+
+
 def test_repeated_queries_are_answered_once(spark):
     rows = [(i, [float(i), 1.0]) for i in range(1, 10)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
