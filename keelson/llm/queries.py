@@ -67,8 +67,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page is allowed or blocked, and by which site rule."""
-    junk = [urls.word_rule(word) for word in urls.JUNK_HOST_WORDS]
-    return urls.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES, junk).drop("url")
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, SITE_RULES, urls.junk_rules()).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

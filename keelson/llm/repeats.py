@@ -14,8 +14,8 @@ Three steps find those strings without comparing all suffixes of all texts:
    lengths of neighbours. Where one reaches ``length``, a repeat starts.
 3. The repeats of each document are joined to it, and what they cover is cut out.
 
-Rows meet by anchor, so the sorting is split over any number of tasks. An anchor with very many
-different contexts would overload one; for those, every string is told by a hash of its own instead.
+Rows meet by anchor, so the sorting is split over any number of tasks. A very common anchor
+would overload one; for those, every string is told by a hash of its own instead.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.plans.storage import checkpointed
 
 LENGTH = 200
-#: Contexts of one anchor that are sorted together at most.
+#: Occurrences of an anchor up to which its different contexts are sorted together.
 CROWD = 50_000
 #: Size of the bit map that tells which documents can be left out of a shuffle.
 FILTER_BITS = 1 << 25
@@ -159,8 +159,8 @@ def _joined(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start[new], stop[np.concatenate((new[1:], [True]))]
 
 
-def _likely(keys: DataFrame) -> Column:
-    """A test of the column ``key`` that holds for all of ``keys``, and for few others unless there are very many.
+def _likely(keys: DataFrame, column: str = "key") -> Column:
+    """A test of ``column`` that holds for every ``key`` of ``keys``, and for few others unless there are very many.
 
     It is a bit map of fixed size, so it can go to every task however large the corpus is.
     """
@@ -177,7 +177,7 @@ def _likely(keys: DataFrame) -> Column:
             own = batch.to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
             yield pa.array(shared.value[own >> 6] >> (own & 63) & 1 == 1)
 
-    return likely("key")
+    return likely(column)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
@@ -187,13 +187,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, crowd: int = CROWD) -
     """
     spark, reach = texts.sparkSession, length - length // 3
     places = checkpointed(spark, _occurrences(texts, length))
-    by_anchor = Window.partitionBy("anchor")
-    contexts = (places.where("stop < 0").repartition("anchor").groupBy("anchor", "context")
+    anchored = places.where("stop < 0")
+    # Most anchors occur once; what is known of the others is summed up before it moves, however common one is.
+    common = checkpointed(spark, anchored.groupBy("anchor").agg(
+        F.sum("n").alias("times"), (F.min("context") != F.max("context")).alias("rivals")).where("times > 1"))
+    contexts = (anchored.where(_likely(common.select(F.col("anchor").alias("key")), "anchor")).groupBy("anchor", "context")
                 .agg(F.sum("n").alias("n"), F.min_by(F.struct("key", "at"), "key").alias("owner"))
-                .withColumn("rivals", F.count("*").over(by_anchor)).where("n > 1 or rivals > 1"))
+                .join(common, "anchor").where("n > 1 or rivals"))
     contexts = checkpointed(spark, contexts)
-    wanted = contexts.where("rivals > 1").select(
-        "owner.key", F.struct("anchor", "n", "owner.at", (F.col("rivals") > crowd).alias("crowded")).alias("row"))
+    wanted = contexts.where("rivals").select(
+        "owner.key", F.struct("anchor", "n", "owner.at", (F.col("times") > crowd).alias("crowded")).alias("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"key": pa.int64(), "anchor": pa.int64(), "n": pa.int64(), "at": pa.int64(), "around": pa.binary()}

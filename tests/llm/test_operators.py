@@ -247,10 +247,38 @@ def test_url_verdicts(spark):
              "http://x.com": (None, "allow"), "http://notexample.com/en/": ("com/", "allow"), "http://x.org/en/": (None, "allow"),
              "http://casino.x.org/": (None, "block"), "example.com/en/": (None, "allow"), None: (None, "allow"), "": (None, "allow")}
     pages = spark.createDataFrame([(u, "mine") for u in cases], "url string, verdict string")
-    got = {r["url"]: (r["rule"], r["verdict"]) for r in urls.judge_urls(pages, rules, [urls.word_rule("casino")]).collect()}
+    got = {r["url"]: (r["rule"], r["verdict"]) for r in urls.judge_urls(pages, rules, urls.junk_rules()).collect()}
     assert got == cases
 
 
+@pytest.mark.parametrize("pattern, tokens", [
+    (r"^[^/]*\bcasinos?\b", set()), (r"^[^/]*\bcasino\b", {"casino"}), (r"/wp-login\.php$", {"wp", "login", "php"}), (r"a|/b/", set()),
+    (r"/x(?:/y/)?/z/", {"z"}), (r"/ab+/", set()), (r"/ab{2}c/", set()), (r"/[abc]d/e[/]", set()), (r"/Ab\d/CD/", {"cd"}), (r"(?x) /a b/", set()),
+    (r"/en[/]fr/.*/de/", {"de"}), (r"\.org/", set()), ("", set()), (r"/é/ü1/", {"1"})])
+def test_literal_tokens(pattern, tokens):
+    assert urls.literal_tokens(pattern) - {"org"} == tokens
+
+
+def test_thousands_of_rules_equal_running_each_on_every_address(spark):
+    random = np.random.default_rng(8)
+    word = lambda: "".join(random.choice(list("abc1"), random.integers(1, 4)))
+    forms = [lambda: rf"^[^/]*\b{word()}\b", lambda: rf"/{word()}/{word()}", lambda: rf"\.{word()}/.*{word()}$", lambda: rf"/{word()}(?:/|$)",
+             lambda: rf"{word()}{word()}{word()}", lambda: rf"/{word()}[0-9]?\.html", lambda: rf"/{word()}/|-{word()}-"]
+    others = [urls.Rule(f"{i} {p}", bool(i % 3 == 0), p) for i in range(3000) for p in [forms[i % len(forms)]()]]
+    sites = [urls.site_rule(f"{word()}.{word()}/{word()}{'/' * (i % 2)}", bool(i % 2)) for i in range(500)] + [urls.site_rule(word(), False)]
+    address = lambda: f"http{'s' * int(random.integers(2))}://{word()}.{word()}-{word()}.{word()}{random.choice(['', '/'])}"
+    rows = [address() + random.choice(["", f"{word()}/{word().upper()}/{word()}.html", f"/{word()}/?q=/{word()}/"]) for _ in range(150)] + [None, "", "a/b"]
+    pages = spark.createDataFrame([(u, "mine", "page") for u in rows], "url string, HOST string, page string")
+    for row in urls.judge_urls(pages, sites, others).collect():
+        after = (row["url"] or "").split("://", 1)[1:] or [""]
+        host, path = re.match(r"([^/?#]*)([^?#]*)", after[0]).groups()
+        assert (row["host"], row["path"], row["page"]) == (host.lower(), path, "page")
+        fits = lambda rules: max(((len(r.name), r.name, r.allow) for r in rules if (host or path) and re.search(r.pattern, host.lower() + path, re.A)), default=None)
+        site, other = fits(sites), fits(others)
+        assert row["rule"] == (site and site[1])
+        assert row["verdict"] == ("allow" if (site or other or (0, 0, True))[2] else "block")
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text", "lang")
     profiles = language.learn_profiles(docs.where("doc_id % 5 > 0"))
