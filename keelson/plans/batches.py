@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.reports import DECIMAL_FIELDS, type_reports
-from keelson.plans.state import VersionedStore
+from keelson.plans.state import VersionedStore, added_up
 from keelson.sources.tables import REPORT_COLUMNS
 
 STATION_DAY_SCHEMA = "station string, date date, n_positions bigint"
+STATION_DAY = ["station", "date"]
 STORED_REPORT_COLUMNS = [
     "timestamp", "ts", "date", "station", "mmsi", "lon", "lat",
     "speedoverground", "courseoverground", "heading", "status",
@@ -43,16 +44,15 @@ def merge_station_day_counts(spark: SparkSession, root: str, batch_id: str, raw:
     if store.has_batch(batch_id):
         return False
     version = store.last_version() + 1
-    merged = (store.snapshot("counts", STATION_DAY_SCHEMA).unionByName(station_day_counts(raw))
-              .groupBy("station", "date").agg(F.sum("n_positions").alias("n_positions")))
-    store.write("counts", version, merged)
+    counts = added_up(stored_station_day_counts(spark, root), station_day_counts(raw), STATION_DAY, "n_positions")
+    store.upsert("counts", version, counts, STATION_DAY)
     store.commit(version, batch_id)
     return True
 
 
 def stored_station_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """The stored per-(station, day) counts as of the last merged batch."""
-    return VersionedStore(spark, root).snapshot("counts", STATION_DAY_SCHEMA)
+    return VersionedStore(spark, root).current("counts", STATION_DAY_SCHEMA, STATION_DAY)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str], right_prefix: str = ""):

@@ -1,16 +1,15 @@
 """Keeping the term-category relevance table current as corpus files arrive.
 
 State kept under a root folder (see ``keelson.plans.state``): the distinct
-(doc, category) and (doc, term) pairs seen so far, stored as per-version
-deltas; the co-occurrence counts and the category and term sizes, stored as
-snapshots; the relevance table itself; and the names of processed files.
+(doc, category) and (doc, term) pairs seen so far, which only grow; the counts behind each
+relevance row, which are documents per category and term, per category, and per
+term; the dictionary; and the names of processed files.
 
-A new batch only touches what it changes. Its new pairs are found by an
+A new batch only reads and writes what it changes. Its new pairs are found by an
 anti-join with the stored pairs; co-occurrence grows by
 |new DC x all DT| + |old DC x new DT| per (category, term), which joins
-only the new pairs' documents; sizes grow by the new pairs' counts. The
-relevance snapshot is then rebuilt from counts, a join of small aggregates,
-never from the document fan-out.
+only the new pairs' documents; sizes grow by the new pairs' counts. A category's size is part of all its
+relevance rows, so scores aren't stored: reading the table joins its counts.
 """
 
 from __future__ import annotations
@@ -21,25 +20,21 @@ from pyspark.sql import functions as F
 from keelson.operators.corpus import (
     TERM_VECTORS, TOPIC_QRELS, doc_categories, doc_terms, jaccard, malformed_in, stem_pairs,
 )
-from keelson.plans.state import VersionedStore
+from keelson.plans.state import VersionedStore, added_up
 
 DC_SCHEMA = "doc_id string, category string"
 DT_SCHEMA = "doc_id string, term_id string"
-COOC_SCHEMA = "category string, term_id string, n_both bigint"
-CATEGORY_SIZES_SCHEMA = "category string, n_category bigint"
-TERM_SIZES_SCHEMA = "term_id string, n_term bigint"
+#: Schema and key of each table of counts; the count comes last.
+COUNTS = {"cooccurrence": ("category string, term_id string, n_both bigint", ["category", "term_id"]),
+          "category_sizes": ("category string, n_category bigint", ["category"]),
+          "term_sizes": ("term_id string, n_term bigint", ["term_id"])}
+STEMS_SCHEMA = "term_id string, stem string"
 MALFORMED_SCHEMA = "source_table string, file string, line_no bigint, line string, reason string"
-RELEVANCE_SCHEMA = ("category string, term_id string, stem string, n_both bigint, "
-                    "n_category bigint, n_term bigint, jaccard float")
-
-
-def _summed(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def merge_pairs(store: VersionedStore, version: int, new_dc: DataFrame, new_dt: DataFrame,
                 stems: DataFrame) -> None:
-    """Writes every table of ``version`` from already de-duplicated new pairs.
+    """Writes what ``version`` changes, from already de-duplicated new pairs.
 
     ``new_dc`` and ``new_dt`` must hold only pairs absent from the store.
     The caller commits the version afterwards.
@@ -47,30 +42,25 @@ def merge_pairs(store: VersionedStore, version: int, new_dc: DataFrame, new_dt:
     previous = version - 1
     store.write("doc_categories", version, new_dc)
     store.write("doc_terms", version, new_dt)
-    d_dc = store.snapshot("doc_categories", DC_SCHEMA, version)
-    d_dt = store.snapshot("doc_terms", DT_SCHEMA, version)
+    d_dc, d_dt = store.added("doc_categories", DC_SCHEMA, version), store.added("doc_terms", DT_SCHEMA, version)
     old_dc = store.deltas("doc_categories", DC_SCHEMA, previous)
     old_dt = store.deltas("doc_terms", DT_SCHEMA, previous)
 
     gained = (d_dc.join(old_dt.unionByName(d_dt), "doc_id")
               .unionByName(old_dc.join(d_dt, "doc_id").select("doc_id", "category", "term_id"))
               .groupBy("category", "term_id").agg(F.count("*").alias("n_both")))
-    cooc = _summed(store.snapshot("cooccurrence", COOC_SCHEMA, previous).unionByName(gained),
-                   ["category", "term_id"], "n_both")
-    n_category = _summed(store.snapshot("category_sizes", CATEGORY_SIZES_SCHEMA, previous).unionByName(
-        d_dc.groupBy("category").agg(F.count("*").alias("n_category"))), ["category"], "n_category")
-    n_term = _summed(store.snapshot("term_sizes", TERM_SIZES_SCHEMA, previous).unionByName(
-        d_dt.groupBy("term_id").agg(F.count("*").alias("n_term"))), ["term_id"], "n_term")
-    store.write("cooccurrence", version, cooc)
-    store.write("category_sizes", version, n_category)
-    store.write("term_sizes", version, n_term)
-
-    relevance = (store.snapshot("cooccurrence", COOC_SCHEMA, version)
-                 .join(store.snapshot("category_sizes", CATEGORY_SIZES_SCHEMA, version), "category")
-                 .join(store.snapshot("term_sizes", TERM_SIZES_SCHEMA, version).join(stems, "term_id"), "term_id")
-                 .select("category", "term_id", "stem", "n_both", "n_category", "n_term",
-                         jaccard().cast("float").alias("jaccard")))
-    store.write("relevance", version, relevance)
+    for name, new in (("cooccurrence", gained),
+                      ("category_sizes", d_dc.groupBy("category").agg(F.count("*").alias("n_category"))),
+                      ("term_sizes", d_dt.groupBy("term_id").agg(F.count("*").alias("n_term")))):
+        schema, keys = COUNTS[name]
+        stored = store.current(name, schema, keys, previous)
+        store.upsert(name, version, added_up(stored, new, keys, new.columns[-1]), keys)
+    if _signature(stems) != _signature(store.current("stems", STEMS_SCHEMA, ["term_id", "stem"], previous)):
+        store.replace("stems", version, stems)
+
+
+def _signature(stems: DataFrame) -> tuple:
+    return tuple(stems.agg(F.count("*"), F.bit_xor(F.xxhash64("term_id", "stem"))).first())
 
 
 def merge_corpus_lines(spark: SparkSession, root: str, batch_id: str, qrels: DataFrame,
@@ -121,4 +111,9 @@ def stored_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_relevance(spark: SparkSession, root: str) -> DataFrame:
     """The relevance table as of the last merged batch."""
-    return VersionedStore(spark, root).snapshot("relevance", RELEVANCE_SCHEMA)
+    store = VersionedStore(spark, root)
+    version = store.last_version()
+    both, n_category, n_term = (store.current(name, *COUNTS[name], version) for name in COUNTS)
+    stems = store.current("stems", STEMS_SCHEMA, ["term_id", "stem"], version)
+    return (both.join(n_category, "category").join(n_term.join(stems, "term_id"), "term_id")
+            .select("category", "term_id", "stem", "n_both", "n_category", "n_term", jaccard().cast("float").alias("jaccard")))

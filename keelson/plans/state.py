@@ -2,8 +2,10 @@
 
 Layout under a root folder:
 
-- ``<name>/v=<n>/``: the data a merge wrote for table ``name`` at version n;
-  either a full snapshot or the rows added by that version (a delta).
+- ``<name>/v=<n>/``: the rows that version n added to table ``name``, for tables that only grow.
+- ``<name>/v=<n>/whole=<0 or 1>/``: for tables with a key, the rows that version n added or
+  changed (0), or now and then the whole table (1), from which on older versions aren't read. So a small
+  batch writes few rows, and reads stay short.
 - ``_commits/``: one row per committed version: (version, batch_id, files).
 
 A merge writes all its folders for version n = last + 1 first and commits
@@ -16,16 +18,20 @@ must not run concurrently (version numbers are taken from the commit log).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.plans.storage import path_exists
+from keelson.plans.storage import checkpointed, path_exists
 
+#: Versions after which a table with a key is written as a whole again.
+WHOLE_AFTER = 20
 COMMITS_SCHEMA = "version bigint, batch_id string, files array<string>"
 
 
 class VersionedStore:
-    """Numbered snapshots and deltas of several tables with one commit log."""
+    """Numbered changes of several tables with one commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,13 +63,40 @@ class VersionedStore:
         """Writes table ``name`` at ``version`` (replacing an uncommitted earlier attempt)."""
         df.write.mode("overwrite").parquet(f"{self._path(name)}/v={version}")
 
-    def snapshot(self, name: str, schema: str, version: int | None = None) -> DataFrame:
-        """Table ``name`` as written at the given (default: last committed) version."""
-        v = self.last_version() if version is None else version
-        path = f"{self._path(name)}/v={v}"
-        if v == 0 or not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def _keyed(self, name: str, schema: str, upto: int) -> DataFrame:
+        """Rows of a table with a key that count at version ``upto``, with their version v."""
+        path = self._path(name)
+        if upto == 0 or not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], f"{schema}, v bigint")
+        rows = self.spark.read.schema(f"{schema}, v bigint, whole int").parquet(path).filter(F.col("v") <= upto)
+        whole = rows.filter("whole = 1").agg(F.max("v")).first()[0]
+        return (rows if whole is None else rows.filter(F.col("v") >= whole)).drop("whole")
+
+    def current(self, name: str, schema: str, keys: list[str], version: int | None = None) -> DataFrame:
+        """Table ``name`` at the given (default: last committed) version: the newest row of each key. NULL is a key."""
+        return _newest(self._keyed(name, schema, self.last_version() if version is None else version), keys)
+
+    def upsert(self, name: str, version: int, changed: DataFrame, keys: list[str]) -> None:
+        """Writes the rows of ``changed``, one per key, which replace older ones of their key."""
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in changed.schema.fields)
+        old = self._keyed(name, schema, version - 1)
+        first = old.agg(F.min("v")).first()[0]
+        whole = first is not None and version - first >= WHOLE_AFTER
+        if whole:
+            changed = _newest(old.unionByName(changed.withColumn("v", F.lit(version).cast("bigint"))), keys)
+        self._write_keyed(name, version, changed, whole)
+
+    def replace(self, name: str, version: int, rows: DataFrame) -> None:
+        """Writes ``rows`` as the whole of a table with a key."""
+        self._write_keyed(name, version, rows, True)
+
+    def _write_keyed(self, name: str, version: int, rows: DataFrame, whole: bool) -> None:
+        (rows.withColumn("whole", F.lit(int(whole))).write.mode("overwrite").partitionBy("whole")
+         .parquet(f"{self._path(name)}/v={version}"))
+
+    def added(self, name: str, schema: str, version: int) -> DataFrame:
+        """The rows that a table gained at ``version``, committed or not."""
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/v={version}")
 
     def deltas(self, name: str, schema: str, upto: int | None = None) -> DataFrame:
         """Union of the rows table ``name`` gained at each committed version up to ``upto``."""
@@ -79,3 +112,15 @@ class VersionedStore:
         """Records a version as committed."""
         row = self.spark.createDataFrame([(version, batch_id, files or [])], COMMITS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._path("_commits"))
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    columns = [c for c in rows.columns if c != "v"]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "v").alias("newest")).select("newest.*"))
+
+
+def added_up(stored: DataFrame, gained: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """The rows of ``gained`` with the stored counts of their keys added."""
+    gained = checkpointed(gained.sparkSession, gained)
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(gained[k]) for k in keys])
+    return stored.join(gained, same, "left_semi").unionByName(gained).groupBy(*keys).agg(F.sum(count).alias(count))

@@ -12,8 +12,6 @@ after a restart changes nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +30,9 @@ VESSEL_COUNTS_SCHEMA = "mmsi string, n_positions bigint"
 STATUS_HOURLY_SCHEMA = "window_start timestamp_ntz, status string, n_positions bigint"
 LATEST_POSITIONS_SCHEMA = ("mmsi string, ts timestamp_ntz, station string, lon double, lat double, speedoverground double, "
                            "courseoverground double, heading double, status string")
+#: The key of each published table.
+TABLE_KEYS = {"station_day_counts": ["station", "date"], "vessel_counts": ["mmsi"], "status_hourly": ["window_start", "status"],
+              "vessel_day_speed": ["mmsi", "date"], "latest_positions": ["mmsi"]}
 VESSEL_DAY_SPEED_SCHEMA = "mmsi string, date date, n_a bigint, s_a double, n_b bigint, s_b double"
 
 
@@ -77,38 +78,24 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 
 def publish_updates(store_root: str, table: str, keys: list[str]):
-    """A foreachBatch function replacing the keys of a micro-batch in a stored table.
+    """A foreachBatch function that writes the rows of a micro-batch into a stored table.
 
     In update mode each micro-batch holds the new totals of the keys it
-    touched; the stored snapshot keeps its other keys (NULL keys match NULL
-    keys) and takes the new rows. A micro-batch that is replayed after a crash
-    publishes its totals again: they replace themselves.
+    touched, which replace older ones; other keys are neither read nor written. A micro-batch
+    that is replayed after a crash publishes its totals again: they replace themselves.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = VersionedStore(spark, store_root)
-        # Spark fails to plan with the sort order that some cached aggregates have; dealing the rows anew drops it.
-        batch = batch.repartition(*keys).persist()
-        try:
-            version = store.last_version() + 1
-            current = store.snapshot(table, _schema_of(batch))
-            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
-            kept = current.join(batch, same_key, "left_anti")
-            store.write(table, version, kept.unionByName(batch))
-            store.commit(version, f"microbatch-{batch_id}")
-        finally:
-            batch.unpersist()
+        store = VersionedStore(batch.sparkSession, store_root)
+        version = store.last_version() + 1
+        # Spark fails to plan with the sort order that some aggregates have; dealing the rows anew drops it.
+        store.upsert(table, version, batch.repartition(*keys), keys)
+        store.commit(version, f"microbatch-{batch_id}")
     return publish
 
 
-def _schema_of(df: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def _start_aggregate(agg: DataFrame, store_root: str, table: str, keys: list[str], checkpoint: str,
-                     available_now: bool) -> StreamingQuery:
+def _start_aggregate(agg: DataFrame, store_root: str, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish_updates(store_root, table, keys)))
+              .foreachBatch(publish_updates(store_root, table, TABLE_KEYS[table])))
     return _trigger(writer, available_now).start()
 
 
@@ -117,8 +104,7 @@ def start_station_day_counts(spark: SparkSession, source: str, store_root: str,
     """Per (raw station, day) report counts kept current, late reports included."""
     typed = type_reports(read_report_stream(spark, source, fmt))
     agg = typed.groupBy("station", "date").agg(F.count("*").alias("n_positions"))
-    return _start_aggregate(agg, store_root, "station_day_counts", ["station", "date"], checkpoint,
-                            available_now)
+    return _start_aggregate(agg, store_root, "station_day_counts", checkpoint, available_now)
 
 
 def start_vessel_report_counts(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -126,7 +112,7 @@ def start_vessel_report_counts(spark: SparkSession, source: str, store_root: str
     """Per raw mmsi report counts kept current."""
     raw = read_report_stream(spark, source, fmt)
     agg = raw.groupBy("mmsi").agg(F.count("*").alias("n_positions"))
-    return _start_aggregate(agg, store_root, "vessel_counts", ["mmsi"], checkpoint, available_now)
+    return _start_aggregate(agg, store_root, "vessel_counts", checkpoint, available_now)
 
 
 def start_status_hourly_counts(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -135,8 +121,7 @@ def start_status_hourly_counts(spark: SparkSession, source: str, store_root: str
     typed = type_reports(read_report_stream(spark, source, fmt)).filter(F.col("ts").isNotNull())
     agg = (typed.groupBy(truncate_to_hour("ts").alias("window_start"), "status")
            .agg(F.count("*").alias("n_positions")))
-    return _start_aggregate(agg, store_root, "status_hourly", ["window_start", "status"], checkpoint,
-                            available_now)
+    return _start_aggregate(agg, store_root, "status_hourly", checkpoint, available_now)
 
 
 def start_two_station_speed(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -150,7 +135,7 @@ def start_two_station_speed(spark: SparkSession, source: str, store_root: str, c
     typed = (type_reports(read_report_stream(spark, source, fmt))
              .filter(F.col("mmsi").isNotNull() & F.col("date").isNotNull()))
     agg = speed_at_stations(typed.filter(station_number().isin(a, b)), a, b).groupBy("mmsi", "date").agg(*station_side_sums())
-    return _start_aggregate(agg, store_root, "vessel_day_speed", ["mmsi", "date"], checkpoint, available_now)
+    return _start_aggregate(agg, store_root, "vessel_day_speed", checkpoint, available_now)
 
 
 def start_latest_positions(spark: SparkSession, source: str, store_root: str, checkpoint: str,
@@ -170,12 +155,12 @@ def start_latest_positions(spark: SparkSession, source: str, store_root: str, ch
     age = F.lit("2100-01-01").cast("timestamp_ntz") - F.col("ts")
     newest = F.min(F.struct(age.alias("age"), "texts", "ts", *fields))
     latest = typed.groupBy("mmsi").agg(*(newest[c].alias(c) for c in ["ts", *fields]))
-    return _start_aggregate(latest, store_root, "latest_positions", ["mmsi"], checkpoint, available_now)
+    return _start_aggregate(latest, store_root, "latest_positions", checkpoint, available_now)
 
 
 def published(spark: SparkSession, store_root: str, table: str, schema: str) -> DataFrame:
-    """The latest published snapshot of a streaming aggregate."""
-    return VersionedStore(spark, store_root).snapshot(table, schema)
+    """The latest published rows of a streaming aggregate."""
+    return VersionedStore(spark, store_root).current(table, schema, TABLE_KEYS[table])
 
 
 def two_station_speed_result(spark: SparkSession, store_root: str) -> DataFrame:

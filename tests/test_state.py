@@ -10,7 +10,7 @@ from keelson.plans.batches import (
     append_reports_dedup, merge_station_day_counts, stored_reports, stored_station_day_counts,
 )
 from keelson.plans.incremental_relevance import merge_corpus_files, stored_malformed_lines, stored_relevance
-from keelson.plans.state import VersionedStore
+from keelson.plans.state import WHOLE_AFTER, VersionedStore
 from keelson.sources.tables import REPORT_COLUMNS
 from keelson.streaming import reports as report_stream
 from keelson.streaming.corpus import start_term_category_relevance
@@ -52,11 +52,34 @@ def test_uncommitted_merge_is_redone(spark, scratch):
     root = os.path.join(scratch, "counts")
     store = VersionedStore(spark, root)
     # A merge that wrote its snapshot but died before committing.
-    store.write("counts", 1, raw.select("station").limit(1))
+    store.replace("counts", 1, raw.select("station").limit(1))
     assert merge_station_day_counts(spark, root, "all", raw)
     assert _rows(stored_station_day_counts(spark, root)) == _counts(raw)
 
 
+def test_small_batches_write_few_rows(spark, scratch):
+    schema, keys, expected = "a string, b int, n bigint", ["a", "b"], {}
+    store = VersionedStore(spark, os.path.join(scratch, "store"))
+    written = {}
+    for version in range(1, 2 * WHOLE_AFTER + 3):
+        rows = [(None if version % 3 else "x", version % 7, version), ("y", None, -version)] if version > 1 else [("z", i, 0) for i in range(50)]
+        expected |= {r[:2]: r[2] for r in rows}
+        store.upsert("t", version, spark.createDataFrame(rows, schema).coalesce(1), keys)
+        store.commit(version, str(version))
+        written[version] = spark.read.parquet(f"{store.root}/t/v={version}").count()
+        if version % 15 == 1:
+            assert {tuple(r)[:2]: r["n"] for r in store.current("t", schema, keys).collect()} == expected
+    assert [v for v, n in written.items() if n > 2] == [1, 1 + WHOLE_AFTER, 1 + 2 * WHOLE_AFTER]
+    assert len(store._keyed("t", schema, version).select("v").distinct().collect()) == 2  # older ones aren't read
+
+
+def test_a_new_dictionary_relabels_all_rows(spark, scratch):
+    root, qrels = os.path.join(scratch, "relevance"), line_table(spark, CATEGORY_LINES, "q.qrels")
+    merge_corpus_files(spark, root, "1", qrels, line_table(spark, VECTOR_LINES[:3], "a.dat"), line_table(spark, ["old 1 0.5"], "s"))
+    merge_corpus_files(spark, root, "2", qrels, line_table(spark, VECTOR_LINES[3:], "b.dat"), line_table(spark, STEM_LINES, "s"))
+    assert {r[0] for r in corpus.relevance_lines(stored_relevance(spark, root)).collect()} == RELEVANCE_LINES
+
+
 def test_incremental_relevance_any_order(spark, scratch):
     q1 = line_table(spark, CATEGORY_LINES[:4], "topics_a.qrels")
     q2 = line_table(spark, CATEGORY_LINES[4:] + [""], "topics_b.qrels")
