@@ -118,6 +118,20 @@ def truncate_to_hour(c: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
+def micros(c: Column | str) -> Column:
+    """Microseconds of a timestamp without zone since the start of 1970, by its own wall-clock fields."""
+    t = _col(c)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def timestamp_of_micros(c: Column | str) -> Column:
+    """The timestamp without zone that ``micros`` gives this number for."""
+    days = F.floor(_col(c) / 86_400_000_000).cast("int")
+    seconds = ((_col(c) - days.cast("bigint") * 86_400_000_000) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.date_from_unix_date(days).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def wrap_angle(c: Column | str) -> Column:
     """Reduces an angle modulo 360 when it is 361 or more; other values stay.
 

@@ -166,3 +166,21 @@ STEM_DICTIONARY_CONFLICTS_SQL = WITH_CORPUS + (
     "FROM sp GROUP BY term_id HAVING count(*) >= 2 "
     "UNION ALL SELECT 'stem', stem, count(*), list_sort(list(term_id)) FROM sp GROUP BY stem HAVING count(*) >= 2"
 )
+
+SIMILAR_DOCUMENTS_SQL = WITH_CORPUS + (
+    ", z AS (SELECT doc_id, count(*) AS n FROM dt GROUP BY doc_id), "
+    "b AS (SELECT x.doc_id AS doc_a, y.doc_id AS doc_b, count(*) AS n_both FROM dt x JOIN dt y USING (term_id) "
+    "WHERE x.doc_id < y.doc_id GROUP BY ALL) "
+    "SELECT doc_a, doc_b, n_both, n_both / (za.n + zb.n - n_both) AS jaccard FROM b JOIN z za ON doc_a = za.doc_id "
+    "JOIN z zb ON doc_b = zb.doc_id WHERE 2 * n_both >= za.n + zb.n - n_both"
+)
+
+SEARCH_DOCUMENTS_SQL = WITH_CORPUS + (
+    ", top AS (SELECT DISTINCT category, term_id FROM (" + TOP_STEMS_PER_CATEGORY_SQL + ")), "
+    "w AS (SELECT doc_id, term_id, CAST(max(" + _WEIGHT + ") AS DECIMAL(28,18)) AS w FROM vectors GROUP BY ALL), "
+    "s AS (SELECT category, doc_id, sum(w) AS score, CAST(count(*) FILTER (w > 0) AS INTEGER) AS n_terms "
+    "FROM top JOIN w USING (term_id) GROUP BY ALL HAVING sum(w) > 0) "
+    "SELECT category, rank, doc_id, CAST(score AS DOUBLE) AS score, n_terms, "
+    "(category, doc_id) IN (SELECT (category, doc_id) FROM dc) AS assigned FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY category ORDER BY score DESC, doc_id) AS INTEGER) AS rank FROM s) WHERE rank <= 10"
+)

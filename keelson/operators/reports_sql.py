@@ -274,3 +274,25 @@ VESSEL_DENSITY_MAP_SQL = WITH_TYPED + (
 STORE_REPORTS_BY_DAY_SQL = WITH_TYPED + (
     "SELECT date, count(*) AS n_positions, min(ts) AS first_ts, max(ts) AS last_ts FROM typed GROUP BY date"
 )
+
+RESAMPLE_VESSEL_TRACKS_SQL = WITH_TYPED + (
+    ", p AS (SELECT mmsi, ts, avg(lon) AS lon, avg(lat) AS lat FROM (SELECT DISTINCT mmsi, ts, lon, lat FROM typed "
+    "WHERE mmsi IS NOT NULL AND ts IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90) GROUP BY ALL), "
+    "n AS (SELECT *, lead(ts) OVER w AS t2, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2, "
+    "time_bucket(INTERVAL 10 MINUTE, ts) AS b FROM p WINDOW w AS (PARTITION BY mmsi ORDER BY ts)), "
+    "m AS (SELECT *, b + INTERVAL 10 MINUTE * unnest([0, 1, 2, 3]) AS mark FROM n), "
+    "f AS (SELECT *, epoch_us(mark) - epoch_us(ts) AS x, epoch_us(t2) - epoch_us(ts) AS y FROM m) "
+    "SELECT mmsi, mark AS mark_ts, lon, lat, 0.0::DOUBLE AS gap_s FROM f WHERE x = 0 UNION ALL "
+    "SELECT mmsi, mark, lon + (lon2 - lon) * (x / y), lat + (lat2 - lat) * (x / y), y / 1e6 "
+    "FROM f WHERE x > 0 AND mark < t2 AND t2 <= ts + INTERVAL 30 MINUTE"
+)
+
+STATION_TIME_OFFSETS_SQL = WITH_TYPED + (
+    ", s AS (SELECT DISTINCT station_no AS st, mmsi, lon, lat, ts, epoch_us(ts) AS t FROM typed "
+    "WHERE station_no IS NOT NULL AND mmsi IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL AND ts IS NOT NULL), "
+    "o AS (SELECT a.st AS station_a, b.st AS station_b, CAST(a.ts AS DATE) AS date, (b.t - a.t) / 1e6 AS o, "
+    "row_number() OVER (PARTITION BY a.st, b.st, a.mmsi, a.lon, a.lat, a.t ORDER BY abs(b.t - a.t), b.t) AS r "
+    "FROM s a JOIN s b ON a.mmsi = b.mmsi AND a.lon = b.lon AND a.lat = b.lat AND a.st < b.st AND abs(b.t - a.t) <= 600000000) "
+    "SELECT station_a, station_b, date, count(*) AS n_matched, median(o) AS median_offset_s, max(abs(o)) AS max_abs_offset_s "
+    "FROM o WHERE r = 1 GROUP BY ALL"
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators import corpus as ops
-from keelson.operators import learning
+from keelson.operators import discovery, learning
 from keelson.sources.tables import STEM_DICT, TERM_VECTORS, TOPIC_QRELS, read_lines
 
 
@@ -144,3 +144,15 @@ def category_classifier_training(spark: SparkSession, data_dir: str) -> DataFram
 
 def document_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.document_kmeans_clusters(spark, _vectors(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.similar_documents(_vectors(spark, data_dir))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.search_documents(_qrels(spark, data_dir), _vectors(spark, data_dir), top_stems_per_category(spark, data_dir))
+
+
+def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.category_rules(_qrels(spark, data_dir))

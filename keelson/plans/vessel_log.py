@@ -1,13 +1,14 @@
 """Vessel-log queries bound to a data folder holding ``ais_reports.parquet``.
 
 Each function takes (spark, data_dir) and returns the lazy result of the
-matching operator in ``keelson.operators.reports`` over the whole log.
+matching operator in ``keelson.operators`` over the whole log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.operators import positions
 from keelson.operators import reports as ops
 from keelson.plans.storage import delete_on_exit, new_table_path
 from keelson.plans.tracking_report import vessel_tracking_report as _tracking_report
@@ -171,6 +172,14 @@ def vessel_close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vessel_close_encounters(read_reports(spark, data_dir))
 
 
+def resample_vessel_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.resample_vessel_tracks(read_reports(spark, data_dir))
+
+
+def station_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.station_time_offsets(read_reports(spark, data_dir))
+
+
 def approx_distinct_vessels_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_vessels_per_station_day(read_reports(spark, data_dir))
 
