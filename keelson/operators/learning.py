@@ -101,7 +101,7 @@ def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFr
 def _centroid_predictions(p: ParsedCorpus) -> DataFrame:
     profiles = _unit_profiles(_centroids(p), "category", "c")
     x = _unit_vectors(p.w)
-    scored = _cosines(x, profiles, "category")
+    scored = _cosines(_by_document(x), profiles, "category")
     # Categories with a non-zero centroid: those of training documents with a positive weight.
     tdc, _ = _training(p)
     weighted = p.w.filter(F.col("w") > 0).select("doc_id").distinct()
@@ -146,18 +146,24 @@ def _unit_vectors(w: DataFrame) -> DataFrame:
     return w.join(norms, "doc_id").select("doc_id", "term_id", (F.col("w") / F.col("norm")).alias("x"))
 
 
-def _cosines(x: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
+def _by_document(x: DataFrame) -> DataFrame:
+    """(doc_id, terms): ``x`` stored with one row per document, dealt out to as many files as a shuffle has partitions."""
+    spark = x.sparkSession
+    return checkpointed(spark, x.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+                        .groupBy("doc_id").agg(F.collect_list(F.struct("term_id", "x")).alias("terms")))
+
+
+def _cosines(docs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
     """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
 
-    Profiles are packed into one row per term and stored, so Spark knows their
+    ``docs`` comes from ``_by_document``. Profiles are packed into one row per term and stored, so Spark knows their
     true size: it sends a small table to every task, and else joins by term,
     splitting the documents of a term that occurs almost everywhere. The products
     of a document are summed where they arise before anything is shuffled.
     """
     spark = profiles.sparkSession
     packed = checkpointed(spark, profiles.groupBy("term_id").agg(F.collect_list(F.struct(key, "p")).alias("profiles")))
-    docs = x.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    return (docs.join(packed, "term_id").select("doc_id", "x", F.explode("profiles").alias("other"))
+    return (docs.select("doc_id", F.inline("terms")).join(packed, "term_id").select("doc_id", "x", F.explode("profiles").alias("other"))
             .groupBy("doc_id", F.col(f"other.{key}").alias(key)).agg(F.sum(F.col("x") * F.col("other.p")).alias("score")))
 
 
@@ -184,7 +190,7 @@ def _fit_rocchio(parsed: ParsedCorpus, train_docs: DataFrame,
     norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
     profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
 
-    scored = (_cosines(x, profiles, "category")
+    scored = (_cosines(_by_document(x), profiles, "category")
               .join(dc.withColumn("pos", F.lit(1)), ["doc_id", "category"], "left")
               .select("category", F.least(F.floor(F.col("score") * buckets), F.lit(buckets)).alias("bucket"),
                       F.coalesce("pos", F.lit(0)).alias("pos")))
@@ -208,7 +214,7 @@ def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: Data
 
 def _predict(w: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
     x = _unit_vectors(w)
-    return (_cosines(x, profiles, "category").join(thresholds, "category")
+    return (_cosines(_by_document(x), profiles, "category").join(thresholds, "category")
             .filter(F.col("score") >= F.col("threshold")).select("doc_id", "category", "score"))
 
 
@@ -255,26 +261,26 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
     deterministic sample). Each round assigns every document to the most
     cosine-similar centroid (ties to the smaller cluster; a document sharing
     no term with any centroid goes to cluster 0), then recomputes each
-    centroid as the normalised sum of its members. Centroids are
+    centroid as the normalised sum of its members. Documents are stored once, whole, so a
+    round moves sums and documents, never single terms. Centroids are
     checkpointed every round to keep the plan short. Returns (doc_id,
     cluster, similarity).
     """
-    x = checkpointed(spark, _unit_vectors(doc_term_weights(vectors)))
-    docs = x.select("doc_id").distinct()
-    seeds = (docs.withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
+    docs = _by_document(_unit_vectors(doc_term_weights(vectors)))
+    seeds = (docs.select("doc_id").withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
              .withColumn("cluster", F.row_number().over(Window.orderBy("h", "doc_id")).cast("int") - 1))
-    centroids = checkpointed(spark, x.join(seeds.select("doc_id", "cluster"), "doc_id")
+    centroids = checkpointed(spark, docs.join(seeds.select("doc_id", "cluster"), "doc_id").select("cluster", F.inline("terms"))
                              .select("cluster", "term_id", F.col("x").alias("p")))
     assignment = None
     for _ in range(iterations):
-        sims = _cosines(x, centroids, "cluster")
+        sims = _cosines(docs, centroids, "cluster")
         best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
         chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
                   .select("doc_id", "cluster", F.col("score").alias("similarity")))
-        assignment = checkpointed(spark, docs.join(chosen, "doc_id", "left").select(
+        assignment = checkpointed(spark, docs.select("doc_id").join(chosen, "doc_id", "left").select(
             "doc_id", F.coalesce("cluster", F.lit(0)).alias("cluster"),
             F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
-        sums = (x.join(assignment.select("doc_id", "cluster"), "doc_id")
+        sums = (docs.join(assignment.select("doc_id", "cluster"), "doc_id").select("cluster", F.inline("terms"))
                 .groupBy("cluster", "term_id").agg(F.sum("x").alias("s")))
         norm = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
         centroids = checkpointed(spark, sums.join(norm, "cluster")
