@@ -155,11 +155,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPI
 
 def take_mixture(docs: DataFrame, weights: Sequence[float], most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it: left out, once, or repeated."""
-    def numbered(rows: DataFrame) -> DataFrame:
-        # Wholly equal rows share a hash; the n-th of them takes the n-th number of copies.
-        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("hash").orderBy("hash")))
-
-    mix = numbered(mix_sources(docs, weights, most).select(F.col("row").alias("hash"), "copies"))
-    marked = numbered(docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text", "source").alias("hash")))
-    return (marked.join(mix.where("copies > 0"), ["hash", "nth"])
-            .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*"))
+    # Wholly equal rows share a hash. So many of them are taken at least once, twice and so on; the first ones most often.
+    least = [F.count_if(F.col("copies") >= times) for times in range(1, most + 1)]
+    mix = mix_sources(docs, weights, most).groupBy(F.col("row").alias("hash")).agg(F.array(*least).alias("least"))
+    marked = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text", "source").alias("hash"))
+    marked = marked.withColumn("nth", F.row_number().over(Window.partitionBy("hash").orderBy("hash")))
+    return (marked.join(mix, "hash").select("doc", F.explode(F.filter("least", lambda n: F.col("nth") <= n)))
+            .select("doc.*"))

@@ -160,9 +160,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     that its own text gives it. Without labels of both kinds nothing can be told, and every document is good
     with probability 1.
     """
+    return _judged(docs, labels, host, path, sample, F.lit(0)).drop("doc")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, host: str, path: str | None, sample: int, doc: Column) -> DataFrame:
+    """``judge_quality`` with ``doc``, a column of ``docs`` that is carried along, so that it needn't be joined again."""
     spark = docs.sparkSession
     site = F.lit(None).cast("string") if path is None else F.col(path)
-    own = docs.select("doc_id", "text", F.col(host).alias("host"), site.alias("path"), _row_hash(host, path).alias("row"))
+    own = docs.select("doc_id", "text", F.col(host).alias("host"), site.alias("path"), _row_hash(host, path).alias("row"),
+                      doc.alias("doc"))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
     chosen = (own.select("doc_id", "row").join(known, "doc_id").orderBy(F.xxhash64("row"), "row").limit(sample)
               .groupBy("row").agg(F.min("quality").alias("quality")))
@@ -171,7 +177,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     counts = count_buckets(labelled)
     if not counts[:, -1].all():
         one = F.lit(1.0)
-        return own.select("doc_id", "row", F.lit(0.0).alias("evidence"), one.alias("host_rate"),
+        return own.select("doc", "doc_id", "row", F.lit(0.0).alias("evidence"), one.alias("host_rate"),
                           one.alias("path_rate"), one.alias("good"))
     shape, worded = shape_features(F.col("text")), _wording(spark, counts)
     names = ["words", "pieces", *shape]
@@ -186,8 +192,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     *weights, constant = fit_logistic(rows[:, :-1], rows[:, -1]).tolist()
     base = float(rows[:, -1].mean())
     logit = sum((F.col(n) * w for n, w in zip(names, weights)), F.lit(constant))
-    scored = checkpointed(spark, measured(own, F.lit(None).cast("int"), "doc_id", "row", "host", "path").select(
-        "doc_id", "row", "host", "path", logit.alias("logit")))
+    scored = checkpointed(spark, measured(own, F.lit(None).cast("int"), "doc", "doc_id", "row", "host", "path").select(
+        "doc", "doc_id", "row", "host", "path", logit.alias("logit")))
     chance = 1 / (1 + F.exp(-F.col("logit")))
 
     paths = checkpointed(spark, scored.groupBy("host", "path").agg(F.sum(chance).alias("good"), F.count("*").alias("n")))
@@ -204,7 +210,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     return (scored.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")))
             .withColumn("host_rate", host_rate).withColumn("path_rate", F.col("host_rate") if path is None else path_rate)
             .withColumn("evidence", evidence).withColumn("good", 1 / (1 + F.exp(-(evidence + _odds(F.col("path_rate"))))))
-            .select("doc_id", "row", "evidence", "host_rate", "path_rate", "good"))
+            .select("doc", "doc_id", "row", "evidence", "host_rate", "path_rate", "good"))
 
 
 def _row_hash(host: str, path: str | None) -> Column:
@@ -214,6 +220,4 @@ def _row_hash(host: str, path: str | None) -> Column:
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
                      host: str = "source", path: str | None = None) -> DataFrame:
     """``docs`` without the rows that are good with a probability under ``threshold``."""
-    bad = checkpointed(docs.sparkSession, judge_quality(docs, labels, host, path)
-                       .where(F.col("good") < threshold).select("row").distinct())
-    return docs.select(F.struct("*").alias("doc"), _row_hash(host, path).alias("row")).join(bad, "row", "left_anti").select("doc.*")
+    return _judged(docs, labels, host, path, SAMPLE, F.struct("*")).where(F.col("good") >= threshold).select("doc.*")
