@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.operators import positions
+from keelson.operators import positions, proximity
 from keelson.operators import reports as ops
 from keelson.plans.storage import delete_on_exit, new_table_path
 from keelson.plans.tracking_report import vessel_tracking_report as _tracking_report
@@ -180,6 +180,14 @@ def station_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.station_time_offsets(read_reports(spark, data_dir))
 
 
+def vessel_anchorages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.vessel_anchorages(read_reports(spark, data_dir))
+
+
+def shared_vessel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.shared_vessel_ids(read_reports(spark, data_dir))
+
+
 def approx_distinct_vessels_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_vessels_per_station_day(read_reports(spark, data_dir))
 
