@@ -5,22 +5,30 @@ category. Each query parses the corpus once: the distinct (document,
 category) pairs and the per-(document, term) weights are materialised with a
 reliable checkpoint, and every branch of the model reads those instead of
 re-tokenizing the lines. Models are tables of per-(category, term)
-statistics, so fitting is a handful of aggregations with map-side combine,
-and scoring is a join of document terms with the model on term id followed
-by a per-document aggregate; nothing is collected to the driver except
-single scalars, which are planned as scalar subqueries.
+statistics, so fitting is a handful of aggregations with map-side combine.
+For scoring, documents are dealt out whole in tiles, and each tile gets the part
+of the model that belongs to its terms, so the products of terms and categories,
+far more than the input has rows, never leave a task. Nothing is collected to the driver except
+single scalars.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.corpus import doc_categories, doc_term_weights
 from keelson.plans.storage import checkpointed
 
+#: Terms of documents in a tile, terms multiplied at once, and profiles that are compared at once.
+TILE_TERMS, TERMS_AT_ONCE, PROFILES_AT_ONCE = 1 << 21, 1 << 15, 32
+
 
 class ParsedCorpus(NamedTuple):
     """A corpus parsed once: distinct (doc_id, category) and (doc_id, term_id, w)."""
@@ -100,14 +108,13 @@ def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFr
 
 def _centroid_predictions(p: ParsedCorpus) -> DataFrame:
     profiles = _unit_profiles(_centroids(p), "category", "c")
-    x = _unit_vectors(p.w)
-    scored = _cosines(_by_document(x), profiles, "category")
+    docs = _unit_documents(p.w)
+    scored = _cosines(docs, profiles, "category")
     # Categories with a non-zero centroid: those of training documents with a positive weight.
     tdc, _ = _training(p)
     weighted = p.w.filter(F.col("w") > 0).select("doc_id").distinct()
     smallest = tdc.join(weighted, "doc_id", "left_semi").agg(F.min("category")).scalar()
-    fallback = x.select("doc_id").distinct().select("doc_id", smallest.alias("category"),
-                                                    F.lit(0.0).alias("score"))
+    fallback = docs.whole.select("doc_id", smallest.alias("category"), F.lit(0.0).alias("score"))
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("category"))
     return (scored.unionByName(fallback).filter(F.col("category").isNotNull())
             .withColumn("r", F.row_number().over(best)).filter("r = 1")
@@ -139,32 +146,74 @@ def held_out(doc_id, folds: int = 5, fold: int = 0):
     return F.pmod(F.xxhash64(doc_id), F.lit(folds)) == fold
 
 
-def _unit_vectors(w: DataFrame) -> DataFrame:
-    """(doc_id, term_id, x): weights scaled to unit length; all-zero vectors dropped."""
-    norms = (w.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-             .filter(F.col("norm") > 0))
-    return w.join(norms, "doc_id").select("doc_id", "term_id", (F.col("w") / F.col("norm")).alias("x"))
-
-
-def _by_document(x: DataFrame) -> DataFrame:
-    """(doc_id, terms): ``x`` stored with one row per document, dealt out to as many files as a shuffle has partitions."""
-    spark = x.sparkSession
-    return checkpointed(spark, x.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-                        .groupBy("doc_id").agg(F.collect_list(F.struct("term_id", "x")).alias("terms")))
-
-
-def _cosines(docs: DataFrame, profiles: DataFrame, key: str) -> DataFrame:
-    """(doc_id, key, score): dot products of unit documents with unit profiles sharing a term.
-
-    ``docs`` comes from ``_by_document``. Profiles are packed into one row per term and stored, so Spark knows their
-    true size: it sends a small table to every task, and else joins by term,
-    splitting the documents of a term that occurs almost everywhere. The products
-    of a document are summed where they arise before anything is shuffled.
-    """
-    spark = profiles.sparkSession
-    packed = checkpointed(spark, profiles.groupBy("term_id").agg(F.collect_list(F.struct(key, "p")).alias("profiles")))
-    return (docs.select("doc_id", F.inline("terms")).join(packed, "term_id").select("doc_id", "x", F.explode("profiles").alias("other"))
-            .groupBy("doc_id", F.col(f"other.{key}").alias(key)).agg(F.sum(F.col("x") * F.col("other.p")).alias("score")))
+class Documents(NamedTuple):
+    """Stored unit vectors: ``whole`` (tile, doc_id, terms, x) and the distinct ``terms`` (tile, term_id) of each tile."""
+
+    whole: DataFrame
+    terms: DataFrame
+
+
+def _unit_documents(w: DataFrame) -> Documents:
+    """Documents scaled to unit length, one row each, in tiles that a task can hold; all-zero vectors are dropped."""
+    spark = w.sparkSession
+    # As many files as a shuffle has partitions, so that what reads them later runs on all cores.
+    lists = (w.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("term_id", "w")).alias("all"), F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+             .filter("norm > 0"))
+    stored = checkpointed(spark, lists.select("doc_id", F.col("all.term_id").alias("terms"),
+                                              F.transform("all", lambda t: t["w"] / F.col("norm")).alias("x")))
+    size = stored.agg(F.sum(F.size("terms"))).first()[0] or 0
+    tiles = max(spark.sparkContext.defaultParallelism, -(-size // TILE_TERMS))
+    whole = stored.select(F.pmod(F.xxhash64("doc_id"), F.lit(tiles)).alias("tile"), "doc_id", "terms", "x")
+    return Documents(whole, checkpointed(spark, whole.select("tile", F.explode("terms").alias("term_id")).distinct()))
+
+
+def _with_profiles(docs: Documents, profiles: DataFrame, key: str):
+    """Each tile of documents together with the profiles (key, term_id, p) of its own terms, one row per term."""
+    packed = (profiles.groupBy("term_id").agg(F.collect_list(F.struct(key, "p")).alias("all"))
+              .select("term_id", F.col(f"all.{key}").alias("keys"), F.col("all.p").alias("p")))
+    packed = checkpointed(profiles.sparkSession, packed)
+    needed = docs.terms.join(packed, "term_id").select("tile", "term_id", "keys", "p")
+    return docs.whole.groupBy("tile").cogroup(needed.groupBy("tile"))
+
+
+def _cosines(docs: Documents, profiles: DataFrame, key: str) -> DataFrame:
+    """(doc_id, key, score): dot products of unit documents with unit profiles (key, term_id, p) sharing a term."""
+    def score(of_docs: pa.Table, of_terms: pa.Table) -> pa.Table:
+        doc, found, scores = _dot_products(of_docs, of_terms)
+        return pa.table([of_docs["doc_id"].take(pa.array(doc)), found, pa.array(scores)], ["doc_id", key, "score"])
+
+    return _with_profiles(docs, profiles, key).applyInArrow(
+        score, f"doc_id string, {key} {profiles.schema[key].dataType.simpleString()}, score double")
+
+
+def _dot_products(docs: pa.Table, profiles: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row of a document (terms, x), key and score, for all that share a term; ``profiles`` has term_id, keys and p."""
+    terms, x = (docs[c].combine_chunks() for c in ("terms", "x"))
+    known, keys, p = (profiles[c].combine_chunks() for c in ("term_id", "keys", "p"))
+    place = pc.index_in(terms.flatten(), value_set=known)
+    found = pc.is_valid(place).to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy(zero_copy_only=False))[found]
+    place, x = place.drop_null().to_numpy(), x.flatten().to_numpy()[found]
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    cuts = [*np.flatnonzero(np.diff(starts // TERMS_AT_ONCE, prepend=-1)), len(starts)]
+    row = np.repeat(np.arange(len(known)), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
+    named, p = keys.flatten().dictionary_encode(), p.flatten().to_numpy()
+    column = named.indices.to_numpy()
+    out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for low in range(0, len(named.dictionary), PROFILES_AT_ONCE):
+        mine = (column >= low) & (column < low + PROFILES_AT_ONCE)
+        table = np.zeros((len(known), min(PROFILES_AT_ONCE, len(named.dictionary) - low)))
+        has = np.zeros(table.shape, bool)
+        table[row[mine], column[mine] - low], has[row[mine], column[mine] - low] = p[mine], True
+        for first, last in zip(cuts, cuts[1:]):
+            begin, end = starts[first], starts[last] if last < len(starts) else len(place)
+            at = starts[first:last] - begin
+            sums = np.add.reduceat(table[place[begin:end]] * x[begin:end, None], at)
+            doc, key = np.nonzero(np.logical_or.reduceat(has[place[begin:end]], at))
+            out.append((owner[starts[first:last]][doc], key + low, sums[doc, key]))
+    doc, key, score = (np.concatenate(c) for c in zip(*out))
+    return doc, named.dictionary.take(pa.array(key)), score
 
 
 def fit_rocchio(qrels: DataFrame, vectors: DataFrame, train_docs: DataFrame,
@@ -185,12 +234,12 @@ def _fit_rocchio(parsed: ParsedCorpus, train_docs: DataFrame,
     is ever sorted.
     """
     dc = parsed.dc.join(train_docs, "doc_id", "left_semi")
-    x = _unit_vectors(parsed.w).join(train_docs, "doc_id", "left_semi")
-    sums = dc.join(x, "doc_id").groupBy("category", "term_id").agg(F.sum("x").alias("s"))
+    docs = _unit_documents(parsed.w.join(train_docs, "doc_id", "left_semi"))
+    sums = dc.join(docs.whole, "doc_id").select("category", F.inline(F.arrays_zip("terms", "x")).alias("term_id", "x")).groupBy("category", "term_id").agg(F.sum("x").alias("s"))
     norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
     profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
 
-    scored = (_cosines(_by_document(x), profiles, "category")
+    scored = (_cosines(docs, profiles, "category")
               .join(dc.withColumn("pos", F.lit(1)), ["doc_id", "category"], "left")
               .select("category", F.least(F.floor(F.col("score") * buckets), F.lit(buckets)).alias("bucket"),
                       F.coalesce("pos", F.lit(0)).alias("pos")))
@@ -213,8 +262,7 @@ def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: Data
 
 
 def _predict(w: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
-    x = _unit_vectors(w)
-    return (_cosines(_by_document(x), profiles, "category").join(thresholds, "category")
+    return (_cosines(_unit_documents(w), profiles, "category").join(thresholds, "category")
             .filter(F.col("score") >= F.col("threshold")).select("doc_id", "category", "score"))
 
 
@@ -253,6 +301,34 @@ def category_classifier_training(qrels: DataFrame, vectors: DataFrame, folds: in
 
 # ---------------------------------------------------------------- k-means
 
+def _nearest(docs: pa.Table, centroids: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster and similarity of each document: the best score, then the smaller cluster; 0 and 0.0 where no term is shared."""
+    doc, cluster, score = _dot_products(docs, centroids)
+    cluster = cluster.to_numpy(zero_copy_only=False)
+    order = np.lexsort((cluster, -score, doc))
+    best = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
+    clusters, similarity = np.zeros(len(docs), np.int32), np.zeros(len(docs))
+    clusters[doc[best]], similarity[doc[best]] = cluster[best], score[best]
+    return clusters, similarity
+
+
+def _assigned(docs: pa.Table, centroids: pa.Table) -> pa.Table:
+    clusters, similarity = _nearest(docs, centroids)
+    return pa.table([docs["doc_id"], pa.array(clusters), pa.array(similarity)], ["doc_id", "cluster", "similarity"])
+
+
+def _member_sums(docs: pa.Table, centroids: pa.Table) -> pa.Table:
+    """(cluster, term_id, s): the sum of the documents that are nearest to each cluster."""
+    clusters, _ = _nearest(docs, centroids)
+    terms, x = (docs[c].combine_chunks() for c in ("terms", "x"))
+    named = terms.flatten().dictionary_encode()
+    of_term = np.repeat(clusters, pc.list_value_length(terms).to_numpy(zero_copy_only=False))
+    cells, at = np.unique(of_term.astype(np.int64) * len(named.dictionary) + named.indices.to_numpy(), return_inverse=True)
+    cluster, term = np.divmod(cells, max(len(named.dictionary), 1))
+    return pa.table([pa.array(cluster.astype(np.int32)), named.dictionary.take(pa.array(term)),
+                     pa.array(np.bincount(at, x.flatten().to_numpy()))], ["cluster", "term_id", "s"])
+
+
 def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations: int = 10,
                              seed: int = 42) -> DataFrame:
     """Spherical k-means over unit document vectors, by iterative refinement.
@@ -261,28 +337,26 @@ def document_kmeans_clusters(spark, vectors: DataFrame, k: int = 8, iterations:
     deterministic sample). Each round assigns every document to the most
     cosine-similar centroid (ties to the smaller cluster; a document sharing
     no term with any centroid goes to cluster 0), then recomputes each
-    centroid as the normalised sum of its members. Documents are stored once, whole, so a
-    round moves sums and documents, never single terms. Centroids are
+    centroid as the normalised sum of its members. Documents are dealt out once and
+    stay where they are; a round moves only centroids and the sums of each tile. Centroids are
     checkpointed every round to keep the plan short. Returns (doc_id,
     cluster, similarity).
     """
-    docs = _by_document(_unit_vectors(doc_term_weights(vectors)))
-    seeds = (docs.select("doc_id").withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
+    docs = _unit_documents(doc_term_weights(vectors))
+    dealt = docs.whole.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile").sortWithinPartitions("tile")
+    docs = docs._replace(whole=dealt.persist(StorageLevel.DISK_ONLY))
+    terms = F.inline(F.arrays_zip("terms", "x")).alias("term_id", "x")
+    seeds = (docs.whole.select("doc_id").withColumn("h", F.xxhash64("doc_id", F.lit(seed))).orderBy("h", "doc_id").limit(k)
              .withColumn("cluster", F.row_number().over(Window.orderBy("h", "doc_id")).cast("int") - 1))
-    centroids = checkpointed(spark, docs.join(seeds.select("doc_id", "cluster"), "doc_id").select("cluster", F.inline("terms"))
-                             .select("cluster", "term_id", F.col("x").alias("p")))
-    assignment = None
-    for _ in range(iterations):
-        sims = _cosines(docs, centroids, "cluster")
-        best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("cluster"))
-        chosen = (sims.withColumn("r", F.row_number().over(best)).filter("r = 1")
-                  .select("doc_id", "cluster", F.col("score").alias("similarity")))
-        assignment = checkpointed(spark, docs.select("doc_id").join(chosen, "doc_id", "left").select(
-            "doc_id", F.coalesce("cluster", F.lit(0)).alias("cluster"),
-            F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
-        sums = (docs.join(assignment.select("doc_id", "cluster"), "doc_id").select("cluster", F.inline("terms"))
-                .groupBy("cluster", "term_id").agg(F.sum("x").alias("s")))
+    centroids = checkpointed(spark, docs.whole.join(seeds.select("doc_id", "cluster"), "doc_id").select("cluster", terms)
+                             .withColumnRenamed("x", "p"))
+    for _ in range(iterations - 1):
+        sums = (_with_profiles(docs, centroids, "cluster").applyInArrow(_member_sums, "cluster int, term_id string, s double")
+                .groupBy("cluster", "term_id").agg(F.sum("s").alias("s")))
+        sums = checkpointed(spark, sums)
         norm = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
-        centroids = checkpointed(spark, sums.join(norm, "cluster")
-                                 .select("cluster", "term_id", (F.col("s") / F.col("n")).alias("p")))
+        centroids = sums.join(norm, "cluster").select("cluster", "term_id", (F.col("s") / F.col("n")).alias("p"))
+    assignment = checkpointed(spark, _with_profiles(docs, centroids, "cluster")
+                              .applyInArrow(_assigned, "doc_id string, cluster int, similarity double"))
+    docs.whole.unpersist()
     return assignment

@@ -6,9 +6,10 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from keelson.operators import corpus
+from keelson.operators import corpus, learning
 from keelson.plans import corpus_tables
 
 
@@ -137,3 +138,32 @@ def test_kmeans_matches_numpy(spark, sf0001):
     assert got.keys() == expected.keys()
     agree = sum(got[d] == expected[d] for d in got)
     assert agree >= 0.99 * len(got)
+
+
+def test_dot_products_match_plain_sums_in_any_portions(monkeypatch):
+    rng = np.random.default_rng(1)
+    docs = [{f"t{t}": float(rng.random()) for t in rng.choice(30, rng.integers(0, 9), replace=False)} for _ in range(40)]
+    profiles = {f"t{t}": {f"c{c}": float(rng.random()) for c in rng.choice(7, 3, replace=False)} for t in range(20)}
+    expected = defaultdict(float)
+    for d, terms in enumerate(docs):
+        for t, x in terms.items():
+            for c, p in profiles.get(t, {}).items():
+                expected[d, c] += x * p
+    of_docs = pa.table({"terms": pa.array([list(d) for d in docs], pa.list_(pa.string())),
+                        "x": pa.array([list(d.values()) for d in docs], pa.list_(pa.float64()))})
+    of_terms = pa.table({"term_id": list(profiles), "keys": [list(p) for p in profiles.values()], "p": [list(p.values()) for p in profiles.values()]})
+    for terms, at_once in ((1 << 15, 32), (5, 2), (1, 1)):
+        monkeypatch.setattr(learning, "TERMS_AT_ONCE", terms)
+        monkeypatch.setattr(learning, "PROFILES_AT_ONCE", at_once)
+        doc, key, score = learning._dot_products(of_docs, of_terms)
+        got = dict(zip(zip(doc.tolist(), key.to_pylist()), score.tolist()))
+        assert len(got) == len(doc) and got == pytest.approx(dict(expected))
+
+
+SCORING = ["centroid_category_prediction"]
+
+
+@pytest.mark.parametrize("name", SCORING)
+def test_products_of_terms_and_categories_are_summed_within_tiles(spark, sf0001, name):
+    plan = getattr(corpus_tables, name)(spark, sf0001)._jdf.queryExecution().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "explode(profiles" not in plan
