@@ -160,7 +160,7 @@ def test_dot_products_match_plain_sums_in_any_portions(monkeypatch):
         assert len(got) == len(doc) and got == pytest.approx(dict(expected))
 
 
-SCORING = ["centroid_category_prediction", "centroid_prediction_quality"]
+SCORING = ["centroid_category_prediction", "centroid_prediction_quality", "category_classifier_training"]
 
 
 @pytest.mark.parametrize("name", SCORING)
