@@ -167,3 +167,13 @@ SCORING = ["centroid_category_prediction", "centroid_prediction_quality", "categ
 def test_products_of_terms_and_categories_are_summed_within_tiles(spark, sf0001, name):
     plan = getattr(corpus_tables, name)(spark, sf0001)._jdf.queryExecution().toString()
     assert "FlatMapCoGroupsInArrow" in plan and "explode(profiles" not in plan
+
+
+def test_documents_without_a_known_term_join_the_first_cluster():
+    docs = pa.table({"doc_id": ["a", "b", "c"], "terms": [["t", "u"], ["v"], ["u"]], "x": [[0.6, 0.8], [1.0], [1.0]]})
+    centroids = pa.table({"term_id": ["t", "u"], "keys": pa.array([[2, 1], [1, 2]], pa.list_(pa.int32())), "p": [[1.0, 0.1], [0.5, 0.5]]})
+    assert learning._assigned(docs, centroids).to_pydict() == {
+        "doc_id": ["a", "b", "c"], "cluster": [2, 0, 1], "similarity": pytest.approx([1.0, 0.0, 0.5])}
+    sums = {(r["cluster"], r["term_id"]): r["s"] for r in learning._member_sums(docs, centroids).to_pylist()}
+    assert sums == {(2, "t"): 0.6, (2, "u"): 0.8, (0, "v"): 1.0, (1, "u"): 1.0}
+    assert learning._assigned(docs, centroids.slice(0, 0))["cluster"].to_pylist() == [0, 0, 0]
