@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import groupby
 from math import asin, cos, radians, sin, sqrt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,20 @@ def test_related_terms(spark):
     assert corpus.related_terms(vectors.limit(0), stems).count() == 0
 
 
+def test_related_terms_equal_counting_all_pairs(spark):
+    """Common and rare terms are counted in blocks of different width; each block must count all documents of its own terms only."""
+    random = np.random.default_rng(3)
+    docs = {f"d{i}": {str(int(x)) for x in 90 * random.random(int(random.integers(1, 30))) ** 3} for i in range(150)}
+    having = {t: {d for d in docs if t in docs[d]} for t in set().union(*docs.values())}
+    expected = set()
+    for t, own in having.items():
+        scores = sorted((-len(own & other) / len(own | other), u, len(own & other)) for u, other in having.items() if u != t and own & other)
+        expected |= {(t, rank, u, both) for rank, (_, u, both) in enumerate(scores[:10], 1)}
+    lines = [f"{d} " + " ".join(f"{t}:0.5" for t in own) for d, own in docs.items()]
+    rows = corpus.related_terms(line_table(spark, lines, "v"), line_table(spark, ["stem 1 1"], "s")).collect()
+    assert {(r["term_id"], r["rank"], r["related_term_id"], r["n_both"]) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_outages(spark):
     log = _log(spark, [("08:00:00", "8006", "1", "1"), ("09:00:00", "08006", "1", "1"), ("10:00:01", "8006 ", "1", "1"),
                        ("09:00:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1"), ("09:30:00", "10003", "1", "1")])
