@@ -409,10 +409,13 @@ def related_terms(vectors: DataFrame, stems: DataFrame, k: int = 10) -> DataFram
 def category_stem_jaccard(qrels: DataFrame, vectors: DataFrame, stems: DataFrame) -> DataFrame:
     """Jaccard index of categories and stems, a stem's documents merged over its term ids."""
     dc = doc_categories(qrels)
-    ds = doc_terms(vectors).join(stem_pairs(stems), "term_id").select("doc_id", "stem").distinct()
+    tokens = doc_term_lists(store_term_lists(vectors)).select("doc_id", F.explode("terms").alias("term_id"))
+    # Merged per document, so that no task keeps a table of all pairs of documents and stems.
+    ds = checkpointed(vectors.sparkSession, tokens.join(stem_pairs(stems), "term_id").groupBy("doc_id").agg(F.collect_set("stem").alias("stems")))
     n_category = dc.groupBy("category").agg(F.count("*").alias("n_category"))
-    n_stem = ds.groupBy("stem").agg(F.count("*").alias("n_stem"))
-    both = dc.join(ds, "doc_id").groupBy("category", "stem").agg(F.count("*").alias("n_both"))
+    n_stem = ds.select(F.explode("stems").alias("stem")).groupBy("stem").agg(F.count("*").alias("n_stem"))
+    both = (dc.join(ds, "doc_id").select("category", F.explode("stems").alias("stem"))
+            .groupBy("category", "stem").agg(F.count("*").alias("n_both")))
     return (both.join(n_category, "category").join(n_stem, "stem")
             .select("category", "stem", "n_both", "n_category", "n_stem",
                     jaccard("n_both", "n_category", "n_stem").alias("jaccard")))

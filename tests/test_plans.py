@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from keelson.plans import corpus_tables, vessel_log
@@ -46,3 +48,9 @@ def test_relevance_reuses_document_pairs(spark, sf0001):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("ReusedExchange") >= 2
+
+
+def test_stems_are_merged_per_document(spark, sf0001):
+    """No task may keep a table of all pairs of documents and stems, or documents and terms."""
+    plan = _plan(corpus_tables.category_stem_jaccard(spark, sf0001))
+    assert not re.search(r"keys=\[(doc_id#\d+, (stem|term_id)|(stem|term_id)#\d+, doc_id)#", plan)
