@@ -147,6 +147,11 @@ def line_fields(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(FIELD_PATTERN), 0)
 
 
+def first_field(c: Column | str) -> Column:
+    """The first of ``line_fields``, without looking at the others."""
+    return F.substring_index(F.translate(trim_space(c), WHITE_SPACE, " " * len(WHITE_SPACE)), " ", 1)
+
+
 def token_term(c: Column | str) -> Column:
     """Term id of a vector token: its text before the first ':' (all of it if none)."""
     return F.substring_index(_col(c), ":", 1)

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.parsing import WHITE_SPACE, line_fields, token_term, token_terms, token_weight, trim_space
+from keelson.functions.parsing import WHITE_SPACE, first_field, line_fields, token_term, token_terms, token_weight, trim_space
 from keelson.plans.storage import checkpointed
 
 TOPIC_QRELS = "topic_qrels"
@@ -176,10 +176,9 @@ def store_term_lists(vectors: DataFrame) -> DataFrame:
     reads the text again. Input of few large splits is dealt out to all cores on the way.
     """
     spark, line = vectors.sparkSession, F.col("line")
-    spaced = F.translate(trim_space(line), WHITE_SPACE, " " * len(WHITE_SPACE))
     terms = token_terms(line)
     valid = has_two_fields(line)
-    lists = vectors.select(F.when(valid, F.substring_index(spaced, " ", 1)).alias("doc_id"),
+    lists = vectors.select(F.when(valid, first_field(line)).alias("doc_id"),
                            F.when(valid, F.array_distinct(F.slice(terms, 2, F.size(terms)))).alias("terms"))
     cores = spark.sparkContext.defaultParallelism
     return checkpointed(spark, lists.repartition(cores) if vectors.rdd.getNumPartitions() < cores else lists)
@@ -450,8 +449,21 @@ def document_term_counts(qrels: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def doc_term_weights(vectors: DataFrame) -> DataFrame:
-    """w(d, T): the largest weight of term T over all tokens of document d."""
-    return weighted_term_tokens(vectors).groupBy("doc_id", "term_id").agg(F.max("weight").alias("w"))
+    """w(d, T): the largest weight of term T over all tokens of document d.
+
+    Nearly all documents have one line that names each term once, so their tokens are the
+    result as they are. Only the tokens of other documents are shuffled and grouped.
+    """
+    terms = token_terms("line")
+    lines = vectors.filter(has_two_fields(F.col("line"))).select(
+        F.coalesce(first_field("line"), F.lit("")).alias("doc_id"),
+        (F.size(F.array_distinct(F.slice(terms, 2, F.size(terms)))) < F.size(terms) - 1).alias("repeats"))
+    several = lines.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats")).filter("n > 1 or repeats").select("doc_id")
+    several = checkpointed(vectors.sparkSession, several)
+    named = vectors.withColumn("_doc", F.coalesce(first_field("line"), F.lit("")))
+    once = weighted_term_tokens(named.join(several, F.col("_doc") == several["doc_id"], "left_anti"))
+    others = weighted_term_tokens(named.join(several, F.col("_doc") == several["doc_id"], "left_semi"))
+    return once.withColumnRenamed("weight", "w").unionByName(others.groupBy("doc_id", "term_id").agg(F.max("weight").alias("w")))
 
 
 def category_weighted_terms(qrels: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:

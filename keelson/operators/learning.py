@@ -14,20 +14,21 @@ single scalars.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.corpus import doc_categories, doc_term_weights
 from keelson.plans.storage import checkpointed
 
 #: Terms of documents in a tile, terms multiplied at once, and profiles that are compared at once.
-TILE_TERMS, TERMS_AT_ONCE, PROFILES_AT_ONCE = 1 << 21, 1 << 15, 32
+TILE_TERMS, TERMS_AT_ONCE, PROFILES_AT_ONCE = 1 << 22, 1 << 15, 32
 
 
 class ParsedCorpus(NamedTuple):
@@ -109,7 +110,7 @@ def centroid_category_prediction(qrels: DataFrame, vectors: DataFrame) -> DataFr
 def _centroid_predictions(p: ParsedCorpus) -> DataFrame:
     profiles = _unit_profiles(_centroids(p), "category", "c")
     docs = _unit_documents(p.w)
-    scored = _cosines(docs, profiles, "category")
+    scored = _cosines(docs, profiles, _numbered(p.dc), _best)
     # Categories with a non-zero centroid: those of training documents with a positive weight.
     tdc, _ = _training(p)
     weighted = p.w.filter(F.col("w") > 0).select("doc_id").distinct()
@@ -147,10 +148,15 @@ def held_out(doc_id, folds: int = 5, fold: int = 0):
 
 
 class Documents(NamedTuple):
-    """Stored unit vectors: ``whole`` (tile, doc_id, terms, x) and the distinct ``terms`` (tile, term_id) of each tile."""
+    """Stored unit vectors: ``whole`` (tile, doc_id, terms, x) in ``tiles`` tiles, and the distinct ``terms`` (tile, term_id) of each tile."""
 
     whole: DataFrame
     terms: DataFrame
+    tiles: int
+
+
+def _tile(tiles: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(tiles)).alias("tile")
 
 
 def _unit_documents(w: DataFrame) -> Documents:
@@ -164,8 +170,14 @@ def _unit_documents(w: DataFrame) -> Documents:
                                               F.transform("all", lambda t: t["w"] / F.col("norm")).alias("x")))
     size = stored.agg(F.sum(F.size("terms"))).first()[0] or 0
     tiles = max(spark.sparkContext.defaultParallelism, -(-size // TILE_TERMS))
-    whole = stored.select(F.pmod(F.xxhash64("doc_id"), F.lit(tiles)).alias("tile"), "doc_id", "terms", "x")
-    return Documents(whole, checkpointed(spark, whole.select("tile", F.explode("terms").alias("term_id")).distinct()))
+    whole = stored.select(_tile(tiles), "doc_id", "terms", "x")
+    return Documents(whole, checkpointed(spark, whole.select("tile", F.explode("terms").alias("term_id")).distinct()), tiles)
+
+
+def _numbered(dc: DataFrame) -> DataFrame:
+    """(category, no): the categories of ``dc`` numbered in their order, so that profiles name them in few bytes."""
+    order = Window.orderBy("category")
+    return checkpointed(dc.sparkSession, dc.select("category").distinct().withColumn("no", F.row_number().over(order).cast("int")))
 
 
 def _with_profiles(docs: Documents, profiles: DataFrame, key: str):
@@ -177,14 +189,60 @@ def _with_profiles(docs: Documents, profiles: DataFrame, key: str):
     return docs.whole.groupBy("tile").cogroup(needed.groupBy("tile"))
 
 
-def _cosines(docs: Documents, profiles: DataFrame, key: str) -> DataFrame:
-    """(doc_id, key, score): dot products of unit documents with unit profiles (key, term_id, p) sharing a term."""
+def _all(doc: np.ndarray, key: np.ndarray, score: np.ndarray) -> slice:
+    return slice(None)
+
+
+def _best(doc: np.ndarray, key: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Where the best score of each document is; of equal ones, that of the smallest key."""
+    order = np.lexsort((key, -score, doc))
+    return order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
+
+
+def _cosines(docs: Documents, profiles: DataFrame, numbers: DataFrame, kept: Callable = _all) -> DataFrame:
+    """(doc_id, category, score): dot products of unit documents with unit profiles (category, term_id, p) sharing a term.
+
+    ``numbers`` has the number of each category. Only the scores that are ``kept`` leave their tile.
+    """
     def score(of_docs: pa.Table, of_terms: pa.Table) -> pa.Table:
         doc, found, scores = _dot_products(of_docs, of_terms)
-        return pa.table([of_docs["doc_id"].take(pa.array(doc)), found, pa.array(scores)], ["doc_id", key, "score"])
+        found = found.to_numpy(zero_copy_only=False)
+        at = kept(doc, found, scores)
+        return pa.table([of_docs["doc_id"].take(pa.array(doc[at])), pa.array(found[at], pa.int32()), pa.array(scores[at])], ["doc_id", "no", "score"])
+
+    scored = _with_profiles(docs, profiles.join(F.broadcast(numbers), "category"), "no").applyInArrow(score, "doc_id string, no int, score double")
+    return scored.join(F.broadcast(numbers), "no").select("doc_id", "category", "score")
 
-    return _with_profiles(docs, profiles, key).applyInArrow(
-        score, f"doc_id string, {key} {profiles.schema[key].dataType.simpleString()}, score double")
+
+def _score_counts(docs: Documents, profiles: DataFrame, dc: DataFrame, buckets: int) -> DataFrame:
+    """(category, bucket, tp, n): the scores in each bucket above 0, and how many belong to a category that ``dc`` gives the document.
+
+    Categories go to the tiles of their documents, so that scores are counted where they arise.
+    """
+    numbers = _numbered(dc)
+
+    def count(of_docs: pa.Table, of_terms: pa.Table) -> pa.Table:
+        given = pc.is_valid(of_docs["no"])
+        whole, given = of_docs.filter(pc.invert(given)), of_docs.filter(given)
+        doc, key, score = _dot_products(whole, of_terms)
+        bucket = np.minimum(np.floor(score * buckets), buckets).astype(np.int64)
+        doc, key, bucket = (c[bucket > 0] for c in (doc, key.to_numpy(zero_copy_only=False).astype(np.int64), bucket))
+        owner = pc.index_in(given["doc_id"], value_set=whole["doc_id"].combine_chunks())
+        right = (owner.to_numpy().astype(float), given["no"].to_numpy())
+        known = ~np.isnan(right[0])
+        width = 1 + max(key.max(initial=0), right[1].max(initial=0))
+        hit = np.isin(doc * width + key, right[0][known].astype(np.int64) * width + right[1][known])
+        cells, at, n = np.unique(key * (buckets + 1) + bucket, return_inverse=True, return_counts=True)
+        no, bucket = np.divmod(cells, buckets + 1)
+        tp = np.bincount(at, hit, len(cells)).astype(np.int64)
+        return pa.table([pa.array(no.astype(np.int32)), pa.array(bucket), pa.array(tp), pa.array(n.astype(np.int64))], ["no", "bucket", "tp", "n"])
+
+    given = dc.join(F.broadcast(numbers), "category").select(_tile(docs.tiles), "doc_id", "no")
+    labelled = docs._replace(whole=docs.whole.unionByName(given, allowMissingColumns=True))
+    counts = (_with_profiles(labelled, profiles.join(F.broadcast(numbers), "category"), "no")
+              .applyInArrow(count, "no int, bucket bigint, tp bigint, n bigint"))
+    return (counts.groupBy("no", "bucket").agg(F.sum("tp").alias("tp"), F.sum("n").alias("n"))
+            .join(F.broadcast(numbers), "no").drop("no"))
 
 
 def _dot_products(docs: pa.Table, profiles: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -197,7 +255,7 @@ def _dot_products(docs: pa.Table, profiles: pa.Table) -> tuple[np.ndarray, pa.Ar
     place, x = place.drop_null().to_numpy(), x.flatten().to_numpy()[found]
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     cuts = [*np.flatnonzero(np.diff(starts // TERMS_AT_ONCE, prepend=-1)), len(starts)]
-    row = np.repeat(np.arange(len(known)), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
+    row = np.repeat(np.arange(len(known), dtype=np.int32), pc.list_value_length(keys).to_numpy(zero_copy_only=False))
     named, p = keys.flatten().dictionary_encode(), p.flatten().to_numpy()
     column = named.indices.to_numpy()
     out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
@@ -237,23 +295,20 @@ def _fit_rocchio(parsed: ParsedCorpus, train_docs: DataFrame,
     docs = _unit_documents(parsed.w.join(train_docs, "doc_id", "left_semi"))
     sums = dc.join(docs.whole, "doc_id").select("category", F.inline(F.arrays_zip("terms", "x")).alias("term_id", "x")).groupBy("category", "term_id").agg(F.sum("x").alias("s"))
     norm = sums.groupBy("category").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("n")).filter("n > 0")
-    profiles = sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p"))
+    spark = parsed.w.sparkSession
+    profiles = checkpointed(spark, sums.join(norm, "category").select("category", "term_id", (F.col("s") / F.col("n")).alias("p")))
 
-    scored = (_cosines(docs, profiles, "category")
-              .join(dc.withColumn("pos", F.lit(1)), ["doc_id", "category"], "left")
-              .select("category", F.least(F.floor(F.col("score") * buckets), F.lit(buckets)).alias("bucket"),
-                      F.coalesce("pos", F.lit(0)).alias("pos")))
-    per_bucket = scored.groupBy("category", "bucket").agg(F.sum("pos").alias("tp"), F.count("*").alias("n"))
+    per_bucket = _score_counts(docs, profiles, dc, buckets)
     positives = dc.groupBy("category").agg(F.count("*").alias("n_pos"))
     down = Window.partitionBy("category").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
-    curve = (per_bucket.filter(F.col("bucket") > 0)
+    curve = (per_bucket
              .withColumn("tp_at", F.sum("tp").over(down)).withColumn("n_at", F.sum("n").over(down))
              .join(positives, "category")
              .withColumn("f1", 2 * F.col("tp_at") / (F.col("n_at") + F.col("n_pos"))))
     best = Window.partitionBy("category").orderBy(F.desc("f1"), F.desc("bucket"))
     thresholds = (curve.withColumn("r", F.row_number().over(best)).filter("r = 1")
                   .select("category", (F.col("bucket") / buckets).alias("threshold")))
-    return profiles, thresholds
+    return profiles, checkpointed(spark, thresholds)
 
 
 def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -262,7 +317,7 @@ def predict_categories(vectors: DataFrame, profiles: DataFrame, thresholds: Data
 
 
 def _predict(w: DataFrame, profiles: DataFrame, thresholds: DataFrame) -> DataFrame:
-    return (_cosines(_unit_documents(w), profiles, "category").join(thresholds, "category")
+    return (_cosines(_unit_documents(w), profiles, _numbered(profiles)).join(F.broadcast(thresholds), "category")
             .filter(F.col("score") >= F.col("threshold")).select("doc_id", "category", "score"))
 
 
@@ -305,8 +360,7 @@ def _nearest(docs: pa.Table, centroids: pa.Table) -> tuple[np.ndarray, np.ndarra
     """Cluster and similarity of each document: the best score, then the smaller cluster; 0 and 0.0 where no term is shared."""
     doc, cluster, score = _dot_products(docs, centroids)
     cluster = cluster.to_numpy(zero_copy_only=False)
-    order = np.lexsort((cluster, -score, doc))
-    best = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
+    best = _best(doc, cluster, score)
     clusters, similarity = np.zeros(len(docs), np.int32), np.zeros(len(docs))
     clusters[doc[best]], similarity[doc[best]] = cluster[best], score[best]
     return clusters, similarity

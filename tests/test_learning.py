@@ -177,3 +177,8 @@ def test_documents_without_a_known_term_join_the_first_cluster():
     sums = {(r["cluster"], r["term_id"]): r["s"] for r in learning._member_sums(docs, centroids).to_pylist()}
     assert sums == {(2, "t"): 0.6, (2, "u"): 0.8, (0, "v"): 1.0, (1, "u"): 1.0}
     assert learning._assigned(docs, centroids.slice(0, 0))["cluster"].to_pylist() == [0, 0, 0]
+
+
+def test_of_each_document_only_the_best_score_leaves_its_tile():
+    doc, key, score = np.array([0, 0, 0, 2, 2]), np.array([3, 2, 1, 5, 4]), np.array([0.5, 0.5, 0.1, 0.2, 0.9])
+    assert learning._best(doc, key, score).tolist() == [1, 4]
