@@ -182,3 +182,13 @@ def test_documents_without_a_known_term_join_the_first_cluster():
 def test_of_each_document_only_the_best_score_leaves_its_tile():
     doc, key, score = np.array([0, 0, 0, 2, 2]), np.array([3, 2, 1, 5, 4]), np.array([0.5, 0.5, 0.1, 0.2, 0.9])
     assert learning._best(doc, key, score).tolist() == [1, 4]
+
+
+def test_scores_are_counted_by_bucket_and_given_category(spark):
+    dc = spark.createDataFrame([("a", "X"), ("a", "Y"), ("b", "Y"), ("no vector", "X")], "doc_id string, category string")
+    w = spark.createDataFrame([("a", "t", 3.0), ("a", "u", 4.0), ("b", "t", 2.0), ("c", "u", 1.0), ("d", "u", 0.0)], "doc_id string, term_id string, w double")
+    profiles = spark.createDataFrame([("X", "t", 1.0), ("Y", "u", 1.0)], "category string, term_id string, p double")
+    counts = learning._score_counts(learning._unit_documents(w), profiles, dc, 10)
+    assert "doc_id" not in counts.columns
+    assert {tuple(r) for r in counts.select("category", "bucket", "tp", "n").collect()} == {
+        ("X", 6, 1, 1), ("X", 10, 0, 1), ("Y", 8, 1, 1), ("Y", 10, 0, 1)}
