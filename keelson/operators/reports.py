@@ -114,9 +114,18 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     return out
 
 
+def _dealt_distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a log that mostly has different ones.
+
+    Rows are dealt out before they are compared. Comparing them where they are read first would hardly
+    drop any, yet keep all rows of a file's part in the memory of its task.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def dedupe_reports(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of the nine raw columns (NULL equals NULL)."""
-    return raw.select(*REPORT_COLUMNS).distinct()
+    return _dealt_distinct(raw.select(*REPORT_COLUMNS))
 
 
 def duplicate_reports_by_station(raw: DataFrame) -> DataFrame:

@@ -54,3 +54,9 @@ def test_stems_are_merged_per_document(spark, sf0001):
     """No task may keep a table of all pairs of documents and stems, or documents and terms."""
     plan = _plan(corpus_tables.category_stem_jaccard(spark, sf0001))
     assert not re.search(r"keys=\[(doc_id#\d+, (stem|term_id)|(stem|term_id)#\d+, doc_id)#", plan)
+
+
+@pytest.mark.parametrize("name", ["dedupe_ais_reports"])
+def test_reports_are_dealt_out_before_repeats_are_dropped(spark, sf0001, name):
+    plan = _plan(getattr(vessel_log, name)(spark, sf0001))
+    assert "HashAggregate" in plan and plan.rindex("HashAggregate") < plan.rindex("Exchange")
