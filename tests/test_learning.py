@@ -192,3 +192,13 @@ def test_scores_are_counted_by_bucket_and_given_category(spark):
     assert "doc_id" not in counts.columns
     assert {tuple(r) for r in counts.select("category", "bucket", "tp", "n").collect()} == {
         ("X", 6, 1, 1), ("X", 10, 0, 1), ("Y", 8, 1, 1), ("Y", 10, 0, 1)}
+
+
+def test_tokens_of_documents_with_one_plain_line_are_not_grouped(spark):
+    lines = ["a t:0.5 u:0.25", "b t:0.5 t:0.75 u", "c t:0.1", " c\tt:0.2 v:x", "alone"]
+    vectors = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no int, line string")
+    weights = corpus.doc_term_weights(vectors)
+    assert {tuple(r) for r in weights.collect()} == {
+        ("a", "t", 0.5), ("a", "u", 0.25), ("b", "t", 0.75), ("b", "u", 0.0), ("c", "t", 0.2), ("c", "v", 0.0)}
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Aggregate") == 1
