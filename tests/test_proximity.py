@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 from math import cos, radians
@@ -120,3 +121,11 @@ def test_whole_tables(spark, request, folder):
 def test_no_reports(spark):
     empty = log(spark, [])
     assert proximity.vessel_anchorages(empty).count() == proximity.shared_vessel_ids(empty).count() == 0
+
+
+def test_a_long_track_stays_one_group_though_each_cell_is_filed_in_few_blocks(spark):
+    reach = proximity.Reach(50_000.0, 30 * proximity.MINUTE)
+    edge = {"t": proximity.TIME_BLOCK, **dict.fromkeys(proximity.SPACE, proximity.KEY_BLOCK)}
+    assert math.prod(1 + 2 * apart / edge[c] for c, apart in reach.cells_apart.items()) < 2
+    track = spark.createDataFrame([("v", i * 29 * proximity.MINUTE, i * 0.44, 0.0) for i in range(-150, 150)], "mmsi string, t bigint, lon double, lat double")
+    assert proximity.near_groups(proximity._on_globe(track), ["mmsi"], reach).select("group").distinct().count() == 1
