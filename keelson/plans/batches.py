@@ -6,8 +6,6 @@ merged batch, and merging a committed batch again does nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +53,6 @@ def stored_station_day_counts(spark: SparkSession, root: str) -> DataFrame:
     return VersionedStore(spark, root).current("counts", STATION_DAY_SCHEMA, STATION_DAY)
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str], right_prefix: str = ""):
-    return reduce(lambda a, b: a & b,
-                  [left[c].eqNullSafe(right[f"{right_prefix}{c}"]) for c in cols])
-
-
 def append_reports_dedup(spark: SparkSession, root: str, batch_id: str, raw: DataFrame) -> bool:
     """Appends a batch's unseen rows, typed, to the stored report table under ``root``.
 
@@ -74,8 +67,10 @@ def append_reports_dedup(spark: SparkSession, root: str, batch_id: str, raw: Dat
         return False
     version = store.last_version() + 1
     stored = stored_raw_rows(spark, root)
-    fresh = raw.select(*REPORT_COLUMNS).distinct()
-    unseen = fresh.join(stored, _null_safe_keys(fresh, stored, REPORT_COLUMNS, "s_"), "left_anti")
+    # Batch and stored rows meet in one shuffle, which also drops the batch's own repeats.
+    rows = raw.select(*REPORT_COLUMNS, F.lit(False).alias("known")).unionByName(
+        stored.select(*(F.col(f"s_{c}").alias(c) for c in REPORT_COLUMNS), F.lit(True).alias("known")))
+    unseen = rows.repartition(*REPORT_COLUMNS).groupBy(*REPORT_COLUMNS).agg(F.max("known").alias("known")).filter("not known")
     store.write("rows", version, _typed_keeping_raw(unseen))
     store.commit(version, batch_id)
     return True
