@@ -227,3 +227,15 @@ def test_close_encounters(spark, odd, sf0001):
         found = _rows(reports.vessel_close_encounters(log))
         assert [r[:5] for r in found] == [r[:5] for r in expected]
         assert [r[5] for r in found] == pytest.approx([r[5] for r in expected], abs=0.01)
+
+
+def test_close_encounters_read_the_log_once(spark, odd):
+    plan = reports.vessel_close_encounters(read_reports(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    assert "speedoverground" not in plan
+
+
+def test_density_deals_reports_to_more_tasks_as_the_log_grows(spark, odd, monkeypatch):
+    monkeypatch.setattr(reports, "REPORTS_AT_ONCE", 1)
+    log = read_reports(spark, odd)
+    plan = reports.vessel_density_map(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and f", {max(8, log.count())}" in plan
